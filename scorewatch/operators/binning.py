@@ -244,3 +244,58 @@ def quantile_bins(
 ) -> DataFrame:
     """Equal-frequency bins with interval labels such as '[18,29]' and '(29,38]'."""
     return apply_quantile_bins(df, fit_quantile_bins(df, cols, n, approx, accuracy))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for tests: breaks of the 2019 rows, bands and grades
+# --------------------------------------------------------------------------
+
+_DECILE_LIST = "[0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]"
+
+DEV_QUANTILES_CTE = f"""
+dev_q AS (
+  SELECT list_transform(quantile_cont(score1, {_DECILE_LIST}), lambda x: round(x, 6)) AS q1,
+         list_transform(quantile_cont(score2, {_DECILE_LIST}), lambda x: round(x, 6)) AS q2
+  FROM loan_months WHERE period >= DATE '2019-01-01' AND period < DATE '2020-01-01'
+)"""
+
+
+def band_sql(score: str, q: str) -> str:
+    """SQL CASE giving the band 1..10 of ``score`` under inner breaks list ``q``."""
+    whens = " ".join(f"WHEN {score} <= {q}[{k}] THEN {k}" for k in range(1, 10))
+    return f"(CASE WHEN {score} IS NULL OR {score} <= 0 OR {score} > 1000 THEN NULL {whens} ELSE 10 END)"
+
+
+def grade_sql(score: str, q: str) -> str:
+    """SQL CASE giving the risk grade of ``score`` under inner breaks list ``q``."""
+    return (
+        f"(CASE WHEN {score} IS NULL OR {score} < 0 OR {score} > 1000 THEN NULL "
+        f"WHEN {score} <= {q}[2] THEN 'A' WHEN {score} <= {q}[6] THEN 'B' "
+        f"WHEN {score} <= {q}[7] THEN 'C' WHEN {score} <= {q}[9] THEN 'D' ELSE 'E' END)"
+    )
+
+
+SCORE_BREAKS_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()},
+lists AS (
+  SELECT 'score1' AS model, [0.0] || q1 || [1000.0] AS b FROM dev_q
+  UNION ALL SELECT 'score2', [0.0] || q2 || [1000.0] FROM dev_q
+)
+SELECT model, (i - 1)::INT AS position, b[i]::DOUBLE AS brk
+FROM lists, range(1, 12) r(i)
+"""
+
+SCORE_BINS_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()}
+SELECT loan_id, period, score1, {band_sql('score1', 'q1')} AS score1_bin,
+       score2, {band_sql('score2', 'q2')} AS score2_bin
+FROM loan_months JOIN dev_q ON TRUE
+"""
+
+RISK_GRADE_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()}
+SELECT loan_id, period, score1, {grade_sql('score1', 'q1')} AS risk_grade
+FROM loan_months JOIN dev_q ON TRUE
+"""
+
+GRADE_COUNTS_SQL = f"SELECT risk_grade, count(*) AS n FROM ({RISK_GRADE_SQL}) GROUP BY risk_grade"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewatch.operators.binning import DEV_QUANTILES_CTE, grade_sql
 from scorewatch.functions.expressions import (
     is_binary_target,
     money_label,
@@ -288,3 +289,105 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.col("__n").alias("n_rows"),
         (F.col("__n") - F.col("n_values")).alias("n_nulls"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the whole portfolio, for tests
+# --------------------------------------------------------------------------
+
+_PROVISION_SQL_EXPR = "balance::DOUBLE * lgd * (score1 + score2)::DOUBLE / 2000.0"
+
+PROVISION_SQL = f"""
+SELECT loan_id, period, balance, lgd, score1, score2, {_PROVISION_SQL_EXPR} AS provision
+FROM loan_months
+"""
+
+MONTHLY_FIGURES_SQL = f"""
+SELECT period,
+       (epoch(period::TIMESTAMP) * 1000)::BIGINT AS period_ms,
+       count(*) AS n,
+       round_even(coalesce(sum(balance), 0)::DOUBLE / 1e6, 2) AS balance_mm,
+       CASE WHEN count(*) FILTER (WHERE is_sale) > 0
+            THEN round_even(coalesce(sum(balance) FILTER (WHERE is_sale), 0)::DOUBLE / 1e6, 2) END AS sales_mm,
+       round_even(coalesce(sum({_PROVISION_SQL_EXPR}), 0) / 1e6, 2) AS provision_mm,
+       CASE WHEN coalesce(sum(balance), 0) <> 0
+            THEN round_even(100.0 * coalesce(sum({_PROVISION_SQL_EXPR}), 0) / sum(balance)::DOUBLE, 0) END AS risk_index
+FROM loan_months GROUP BY period
+"""
+
+MONTHLY_BALANCE_SQL = f"SELECT period, period_ms, balance_mm FROM ({MONTHLY_FIGURES_SQL})"
+MONTHLY_PROVISION_SQL = f"SELECT period, period_ms, provision_mm FROM ({MONTHLY_FIGURES_SQL})"
+MONTHLY_RISK_INDEX_SQL = f"SELECT period, period_ms, risk_index FROM ({MONTHLY_FIGURES_SQL})"
+MONTHLY_SALES_SQL = f"SELECT period, period_ms, sales_mm FROM ({MONTHLY_FIGURES_SQL}) WHERE sales_mm IS NOT NULL"
+PORTFOLIO_KPI_SUMMARY_SQL = (
+    f"SELECT period, n, balance_mm, sales_mm, provision_mm, risk_index FROM ({MONTHLY_FIGURES_SQL})"
+)
+
+LATEST_KPIS_SQL = f"""
+WITH f AS ({MONTHLY_FIGURES_SQL}),
+long AS (
+  SELECT 'balance_mm' AS kpi, period, balance_mm AS value FROM f
+  UNION ALL SELECT 'sales_mm', period, sales_mm FROM f
+  UNION ALL SELECT 'provision_mm', period, provision_mm FROM f
+  UNION ALL SELECT 'risk_index', period, risk_index FROM f
+),
+latest AS (SELECT kpi, max(period) AS period, arg_max(value, period) AS value
+           FROM long WHERE value IS NOT NULL GROUP BY kpi)
+SELECT kpi, period, value,
+       CASE WHEN kpi = 'risk_index' THEN format('{{:,.0f}}', value) || ' %'
+            ELSE '$' || format('{{:,.2f}}', value) || 'mm' END AS label
+FROM latest
+"""
+
+BALANCE_BY_PRODUCT_SQL = """
+SELECT period, product, round_even(coalesce(sum(balance), 0)::DOUBLE / 1e6, 0) AS balance_mm
+FROM loan_months GROUP BY period, product
+"""
+
+DEFAULT_RATE_BY_PERIOD_SQL = """
+SELECT period, 'score1' AS model, count(*) AS n, avg(score1) AS mean_score,
+       avg(bad) FILTER (WHERE bad IN (0, 1)) AS bad_rate
+FROM loan_months GROUP BY period
+"""
+
+VALIDATE_TARGET_SQL = """
+WITH c AS (
+  SELECT period,
+         count(*) FILTER (WHERE bad = 0) AS n_good,
+         count(*) FILTER (WHERE bad = 1) AS n_bad,
+         count(*) FILTER (WHERE bad IS NULL) AS n_null,
+         count(*) FILTER (WHERE bad NOT IN (0, 1)) AS n_other
+  FROM loan_months GROUP BY period)
+SELECT *, n_good > 0 AND n_bad > 0 AND n_other = 0 AS valid,
+       CASE WHEN n_good > 0 AND n_bad > 0 AND n_other = 0 THEN NULL
+            WHEN n_other > 0 THEN 'invalid values' ELSE 'one class' END AS reason
+FROM c
+"""
+
+WEIGHTED_COUNT_SQL = """
+SELECT period, coalesce(sum(n), 0.0) AS n_total FROM scenarios GROUP BY period
+"""
+
+WEIGHTED_BAD_RATE_SQL = """
+SELECT period,
+       CASE WHEN sum(n) FILTER (WHERE n IS NOT NULL AND bad_rate IS NOT NULL) <> 0 THEN
+         round_even(sum(bad_rate * n) FILTER (WHERE n IS NOT NULL AND bad_rate IS NOT NULL), 0)
+         / sum(n) FILTER (WHERE n IS NOT NULL AND bad_rate IS NOT NULL) END AS bad_rate_w
+FROM scenarios GROUP BY period
+"""
+
+SALES_BY_GRADE_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()}
+SELECT product, {grade_sql('score1', 'q1')} AS risk_grade,
+       round_even(coalesce(sum(balance), 0)::DOUBLE / 1e6, 0) AS sales_mm
+FROM loan_months JOIN dev_q ON TRUE WHERE is_sale GROUP BY ALL
+"""
+
+CALIBRATION_BY_GRADE_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()},
+g AS (SELECT *, {grade_sql('score1', 'q1')} AS risk_grade FROM loan_months JOIN dev_q ON TRUE)
+SELECT period, risk_grade, count(*) AS n, avg(score1) / 1000.0 AS pd,
+       avg(bad) FILTER (WHERE bad IN (0, 1)) AS default_rate,
+       avg(bad) FILTER (WHERE bad IN (0, 1)) - avg(score1) / 1000.0 AS gap
+FROM g WHERE risk_grade IS NOT NULL GROUP BY period, risk_grade
+"""

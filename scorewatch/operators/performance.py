@@ -267,3 +267,116 @@ def backtest(slice_df: DataFrame, lag: int = 13) -> DataFrame:
         round_half_even("default_rate", 2).alias("value"),
     )
     return pd_rows.unionByName(dr_rows)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for tests. AUC uses the rank-sum (Mann-Whitney)
+# form with mid-ranks for ties, an independent route to the same number.
+# --------------------------------------------------------------------------
+
+
+def _discrimination_sql(rows: str, by: str) -> str:
+    """KS and AUC per (by) group over a relation with columns by..., score, bad."""
+    part = f"PARTITION BY {by}" if by else ""
+    group = f"GROUP BY {by}" if by else ""
+    sel = f"{by}," if by else ""
+    keys = [c.strip() for c in by.split(",")] if by else []
+    on = " AND ".join(f"auc.{c} IS NOT DISTINCT FROM ks.{c}" for c in keys) or "TRUE"
+    return f"""
+    WITH q AS (SELECT * FROM ({rows}) WHERE bad IN (0, 1) AND score IS NOT NULL),
+    ranked AS (
+      SELECT *, rank() OVER ({part} ORDER BY score)
+                + (count(*) OVER ({part}{',' if by else ''} score) - 1) / 2.0 AS mid_rank
+      FROM q),
+    hist AS (SELECT {sel} score, count(*) FILTER (WHERE bad = 1) AS b, count(*) FILTER (WHERE bad = 0) AS g
+             FROM q GROUP BY {by}{',' if by else ''} score),
+    cum AS (SELECT *, sum(b) OVER ({part} ORDER BY score) AS cb, sum(g) OVER ({part} ORDER BY score) AS cg,
+                   sum(b) OVER ({part}) AS tb, sum(g) OVER ({part}) AS tg FROM hist),
+    ks AS (SELECT {sel} max(abs(cb * tg - cg * tb))::DOUBLE / (max(tb) * max(tg))::DOUBLE AS ks
+           FROM cum WHERE tb > 0 AND tg > 0 {group}),
+    auc AS (SELECT {sel} count(*) FILTER (WHERE bad = 1) AS n_bad, count(*) FILTER (WHERE bad = 0) AS n_good,
+                   CASE WHEN count(*) FILTER (WHERE bad = 1) > 0 AND count(*) FILTER (WHERE bad = 0) > 0 THEN
+                     (sum(mid_rank) FILTER (WHERE bad = 1)
+                      - count(*) FILTER (WHERE bad = 1) * (count(*) FILTER (WHERE bad = 1) + 1) / 2.0)
+                     / (count(*) FILTER (WHERE bad = 1) * count(*) FILTER (WHERE bad = 0)) END AS auc
+            FROM ranked {group})
+    SELECT {', '.join('auc.' + c.strip() for c in by.split(',')) + ',' if by else ''}
+           auc.n_bad, auc.n_good, ks.ks, auc.auc
+    FROM auc LEFT JOIN ks ON {on}
+    """
+
+
+_STACKED_SQL = """
+SELECT 'score1' AS model, period, product, score1 AS score, bad FROM loan_months
+UNION ALL SELECT 'score2', period, product, score2, bad FROM loan_months
+"""
+
+KS_STATISTIC_SQL = f"SELECT model, n_bad, n_good, ks FROM ({_discrimination_sql(_STACKED_SQL, 'model')})"
+AUC_STATISTIC_SQL = f"SELECT model, n_bad, n_good, auc FROM ({_discrimination_sql(_STACKED_SQL, 'model')})"
+
+_PERIOD_DISC_SQL = _discrimination_sql("SELECT period, score1 AS score, bad FROM loan_months", "period")
+
+KS_BY_PERIOD_SQL = f"""
+SELECT p.period, round_even(100.0 * d.ks, 2) AS ks
+FROM (SELECT DISTINCT period FROM loan_months) p LEFT JOIN ({_PERIOD_DISC_SQL}) d USING (period)
+"""
+
+AUC_BY_PERIOD_SQL = f"""
+SELECT p.period, round_even(100.0 * d.auc, 2) AS auc
+FROM (SELECT DISTINCT period FROM loan_months) p LEFT JOIN ({_PERIOD_DISC_SQL}) d USING (period)
+"""
+
+DISCRIMINATION_BY_PRODUCT_SQL = f"""
+WITH g AS (SELECT DISTINCT product, period, model FROM ({_STACKED_SQL})),
+d AS ({_discrimination_sql(_STACKED_SQL, 'product, period, model')})
+SELECT g.product, g.period, g.model, coalesce(d.n_bad, 0) AS n_bad, coalesce(d.n_good, 0) AS n_good,
+       round_even(100.0 * d.ks, 2) AS ks, round_even(100.0 * d.auc, 2) AS auc
+FROM g LEFT JOIN d ON g.product IS NOT DISTINCT FROM d.product AND g.period = d.period AND g.model = d.model
+"""
+
+_BOTH_SQL = """
+SELECT 'score1' AS model, period, score1 AS score, bad FROM loan_months WHERE score1 IS NOT NULL AND score2 IS NOT NULL
+UNION ALL
+SELECT 'score2', period, score2, bad FROM loan_months WHERE score1 IS NOT NULL AND score2 IS NOT NULL
+"""
+
+CHAMPION_CHALLENGER_SQL = f"""
+WITH d AS ({_discrimination_sql(_BOTH_SQL, 'period, model')}),
+w AS (
+  SELECT p.period,
+         coalesce(max(d.n_bad + d.n_good) FILTER (WHERE d.model = 'score1'), 0) AS n,
+         round_even(100.0 * max(d.ks) FILTER (WHERE d.model = 'score1'), 2) AS ks1,
+         round_even(100.0 * max(d.ks) FILTER (WHERE d.model = 'score2'), 2) AS ks2,
+         round_even(100.0 * max(d.auc) FILTER (WHERE d.model = 'score1'), 2) AS auc1,
+         round_even(100.0 * max(d.auc) FILTER (WHERE d.model = 'score2'), 2) AS auc2
+  FROM (SELECT DISTINCT period FROM loan_months) p LEFT JOIN d USING (period) GROUP BY p.period)
+SELECT *, CASE WHEN auc1 IS NULL OR auc2 IS NULL THEN NULL WHEN auc1 > auc2 THEN 'score1'
+               WHEN auc2 > auc1 THEN 'score2' ELSE 'tie' END AS winner
+FROM w
+"""
+
+ROC_CURVE_SQL = """
+WITH h AS (
+  SELECT period, score1 AS t, count(*) FILTER (WHERE bad = 1) AS b, count(*) FILTER (WHERE bad = 0) AS g
+  FROM loan_months WHERE bad IN (0, 1) AND score1 IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, sum(b) OVER (PARTITION BY period ORDER BY t DESC) AS cb,
+             sum(g) OVER (PARTITION BY period ORDER BY t DESC) AS cg,
+             sum(b) OVER (PARTITION BY period) AS tb, sum(g) OVER (PARTITION BY period) AS tg FROM h)
+SELECT period, 'score1' AS model, t::INT AS threshold, cb / tb AS tpr, cg / tg AS fpr FROM c WHERE tb > 0 AND tg > 0
+UNION ALL
+SELECT DISTINCT period, 'score1', NULL::INT, 0.0, 0.0 FROM c WHERE tb > 0 AND tg > 0
+"""
+
+_SERIES_SQL = """
+SELECT period, avg(score1) / 1000.0 AS pd, avg(bad) FILTER (WHERE bad IN (0, 1)) AS default_rate,
+       row_number() OVER (ORDER BY period DESC) AS rn
+FROM loan_months GROUP BY period
+"""
+
+BACKTEST_SQL = f"""
+SELECT period, 'pd' AS series, round_even(pd, 2) AS value FROM ({_SERIES_SQL})
+UNION ALL
+SELECT period, 'default_rate', round_even(default_rate, 2) FROM ({_SERIES_SQL}) WHERE rn > 13
+"""
+
+MATURE_PERIODS_SQL = f"SELECT period, default_rate FROM ({_SERIES_SQL}) WHERE rn > 13"

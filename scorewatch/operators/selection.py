@@ -17,7 +17,15 @@ from pyspark.sql.window import Window
 
 from scorewatch import config
 from scorewatch.functions.expressions import as_text
-from scorewatch.operators.binning import band, collect_breaks, score_breaks, risk_grade
+from scorewatch.operators.binning import (
+    DEV_QUANTILES_CTE,
+    band,
+    band_sql,
+    collect_breaks,
+    grade_sql,
+    risk_grade,
+    score_breaks,
+)
 
 
 def filter_products(df: DataFrame, products: Sequence[str | None] | None) -> DataFrame:
@@ -221,3 +229,55 @@ def product_domain(df: DataFrame) -> DataFrame:
     return out.withColumn(
         "is_default", (F.col("kind") == "product") & (F.col("ordinal") == 1)
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for tests
+# --------------------------------------------------------------------------
+
+FILTER_PRODUCTS_SQL = "SELECT * FROM loan_months WHERE product IN ('consumer', 'card')"
+
+LAST_N_PERIODS_SQL = """
+SELECT * FROM loan_months WHERE period IN (
+  SELECT DISTINCT period FROM loan_months WHERE period IS NOT NULL ORDER BY period DESC LIMIT 12)
+"""
+
+PRODUCT_DOMAIN_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'product' AS kind, product AS value FROM loan_months WHERE product IS NOT NULL
+  UNION
+  SELECT DISTINCT 'period', strftime(period, '%Y-%m-%d') FROM loan_months WHERE period IS NOT NULL
+)
+SELECT kind, value, ordinal, kind = 'product' AND ordinal = 1 AS is_default
+FROM (SELECT *, (row_number() OVER (PARTITION BY kind ORDER BY value))::INT AS ordinal FROM v)
+"""
+
+UNPIVOT_VARIABLES_SQL = """
+SELECT loan_id, period, 'sex' AS variable, sex AS value FROM loan_months
+UNION ALL SELECT loan_id, period, 'age', age::VARCHAR FROM loan_months
+UNION ALL SELECT loan_id, period, 'months_in_residence', months_in_residence::VARCHAR FROM loan_months
+UNION ALL SELECT loan_id, period, 'months_in_the_job', months_in_the_job::VARCHAR FROM loan_months
+UNION ALL SELECT loan_id, period, 'marital_status', marital_status FROM loan_months
+UNION ALL SELECT loan_id, period, 'flag_res_phone', flag_res_phone FROM loan_months
+UNION ALL SELECT loan_id, period, 'quant_add_cards', quant_add_cards::VARCHAR FROM loan_months
+UNION ALL SELECT loan_id, period, 'profession_code', profession_code FROM loan_months
+"""
+
+MODEL_LEVELS_SQL = """
+SELECT DISTINCT model, variable, level,
+       CASE WHEN low IS NOT NULL AND high IS NOT NULL THEN 'binned' ELSE 'categorical' END AS kind
+FROM scorecard_terms WHERE variable <> '(intercept)'
+"""
+
+PORTFOLIO_SLICE_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()}
+SELECT loan_id, period, product, balance, lgd, is_sale, bad, score1 AS score,
+       {band_sql('score1', 'q1')} AS score_bin, score1
+FROM loan_months JOIN dev_q ON TRUE
+"""
+
+UNGRADED_LOANS_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()}
+SELECT loan_id, period, product, score1 FROM loan_months JOIN dev_q ON TRUE
+WHERE {grade_sql('score1', 'q1')} IS NULL
+"""

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from scorewatch import config
 from scorewatch.functions.expressions import psi_shift, round_half_even
-from scorewatch.operators.binning import band, development_rows
+from scorewatch.operators.binning import DEV_QUANTILES_CTE, band, band_sql, development_rows
 from scorewatch.operators.scorecard import Scorecard
 
 
@@ -244,3 +244,111 @@ def variable_drift_alerts(
     return out.where(F.col("psi") >= F.lit(config.PSI_MINOR)).withColumn(
         "shift", psi_shift("psi", config.PSI_MINOR, config.PSI_MAJOR)
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for tests, over the whole portfolio and score1
+# --------------------------------------------------------------------------
+
+SCORE_BASELINE_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()},
+dev AS (SELECT l.*, q1, q2 FROM loan_months l JOIN dev_q ON TRUE
+        WHERE period >= DATE '2019-01-01' AND period < DATE '2020-01-01'),
+c AS (
+  SELECT 'score1' AS model, {band_sql('score1', 'q1')} AS score_bin, count(*) AS n FROM dev GROUP BY 2
+  UNION ALL
+  SELECT 'score2', {band_sql('score2', 'q2')}, count(*) FROM dev GROUP BY 2
+),
+grid AS (SELECT m.model, r.k::INT AS score_bin FROM (VALUES ('score1'), ('score2')) m(model), range(1, 11) r(k))
+SELECT g.model, g.score_bin, coalesce(c.n, 0) AS n_dev,
+       coalesce(c.n, 0) / sum(coalesce(c.n, 0)) OVER (PARTITION BY g.model) AS p_dev
+FROM grid g LEFT JOIN c ON g.model = c.model AND g.score_bin = c.score_bin
+"""
+
+PSI_TERMS_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()},
+base AS (SELECT score_bin, p_dev FROM ({SCORE_BASELINE_SQL}) WHERE model = 'score1'),
+c AS (SELECT period, {band_sql('score1', 'q1')} AS score_bin, count(*) AS n
+      FROM loan_months JOIN dev_q ON TRUE GROUP BY ALL),
+p AS (SELECT *, n / sum(n) OVER (PARTITION BY period) AS p FROM c)
+SELECT p.period, p.score_bin, p.n, p.p, b.p_dev,
+       CASE WHEN b.p_dev IS NULL THEN NULL WHEN b.p_dev = 0 THEN 'Infinity'::DOUBLE
+            ELSE (p.p - b.p_dev) * ln(p.p / b.p_dev) END AS term
+FROM p LEFT JOIN base b ON p.score_bin = b.score_bin
+"""
+
+SCORE_PSI_SQL = f"""
+SELECT period, round_even(100.0 * coalesce(sum(term), 0), 2) AS psi FROM ({PSI_TERMS_SQL}) GROUP BY period
+"""
+
+PSI_ALERTS_SQL = f"""
+SELECT period, psi, CASE WHEN psi < 10 THEN 'stable' WHEN psi < 25 THEN 'minor' ELSE 'major' END AS shift
+FROM ({SCORE_PSI_SQL})
+"""
+
+SCORE_DISTRIBUTION_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()},
+c AS (SELECT {band_sql('score1', 'q1')} AS score_bin, count(*) AS n FROM loan_months JOIN dev_q ON TRUE GROUP BY 1)
+SELECT 'production' AS population, score_bin, n, n / sum(n) OVER () AS p FROM c
+UNION ALL
+SELECT 'development', score_bin, n_dev, p_dev FROM ({SCORE_BASELINE_SQL}) WHERE model = 'score1'
+"""
+
+BIN_SHARE_BY_PERIOD_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()},
+c AS (SELECT period, {band_sql('score1', 'q1')} AS score_bin, count(*) AS n
+      FROM loan_months JOIN dev_q ON TRUE GROUP BY ALL)
+SELECT period, score_bin, n, n / sum(n) OVER (PARTITION BY period) AS p FROM c
+"""
+
+# Model variables: a binned variable takes the level of its matching term,
+# a categorical one its text.
+_VARIABLE_VALUES_CTE = """
+t AS (SELECT DISTINCT model, variable, level, low, high FROM scorecard_terms WHERE variable <> '(intercept)'),
+vars AS (SELECT model, variable, bool_and(low IS NOT NULL AND high IS NOT NULL) AS binned, min(low) AS minlow
+         FROM t GROUP BY model, variable),
+numbered AS (SELECT row_number() OVER () AS rid, * FROM loan_months),
+long AS (
+  SELECT rid, period, 'sex' AS variable, NULL::DOUBLE AS x, sex AS txt FROM numbered
+  UNION ALL SELECT rid, period, 'age', age, age::VARCHAR FROM numbered
+  UNION ALL SELECT rid, period, 'months_in_residence', months_in_residence, months_in_residence::VARCHAR FROM numbered
+  UNION ALL SELECT rid, period, 'months_in_the_job', months_in_the_job, months_in_the_job::VARCHAR FROM numbered
+  UNION ALL SELECT rid, period, 'marital_status', NULL, marital_status FROM numbered
+  UNION ALL SELECT rid, period, 'flag_res_phone', NULL, flag_res_phone FROM numbered
+  UNION ALL SELECT rid, period, 'quant_add_cards', quant_add_cards, quant_add_cards::VARCHAR FROM numbered
+  UNION ALL SELECT rid, period, 'profession_code', NULL, profession_code FROM numbered
+),
+mv AS (
+  SELECT v.model, l.rid, l.period, l.variable,
+         CASE WHEN v.binned THEN (
+                SELECT t.level FROM t
+                WHERE t.model = v.model AND t.variable = l.variable AND l.x <= t.high
+                  AND (l.x > t.low OR (t.low = v.minlow AND l.x = t.low)))
+              ELSE l.txt END AS value
+  FROM long l JOIN vars v ON l.variable = v.variable
+)"""
+
+VARIABLE_BASELINE_SQL = f"""
+WITH {_VARIABLE_VALUES_CTE.strip()},
+dev AS (SELECT * FROM mv WHERE period >= DATE '2019-01-01' AND period < DATE '2020-01-01')
+SELECT model, variable, value, count(*) AS n_dev,
+       count(*) / sum(count(*)) OVER (PARTITION BY model, variable) AS p_dev
+FROM dev GROUP BY model, variable, value
+"""
+
+VARIABLES_PSI_SQL = f"""
+WITH {_VARIABLE_VALUES_CTE.strip()},
+base AS (
+  SELECT model, variable, value, count(*) / sum(count(*)) OVER (PARTITION BY model, variable) AS p_dev
+  FROM mv WHERE period >= DATE '2019-01-01' AND period < DATE '2020-01-01'
+  GROUP BY model, variable, value),
+c AS (SELECT model, period, variable, value, count(*) AS n FROM mv WHERE model = 'score1' GROUP BY ALL),
+p AS (SELECT *, n / sum(n) OVER (PARTITION BY model, period, variable) AS p FROM c)
+SELECT p.period, p.variable,
+       round_even(100.0 * coalesce(sum((p.p - b.p_dev) * ln(p.p / b.p_dev)), 0), 2) AS psi
+FROM p LEFT JOIN base b
+  ON p.model = b.model AND p.variable = b.variable AND p.value IS NOT DISTINCT FROM b.value
+GROUP BY p.period, p.variable
+"""
+
+VARIABLE_PSI_SQL = f"SELECT period, psi FROM ({VARIABLES_PSI_SQL}) WHERE variable = 'age'"
