@@ -44,7 +44,9 @@ READ_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": _TS,
         "dateFormat": "yyyy-MM-dd",
-        "nullValue": "",
+        # An unquoted empty field is null and a quoted one an empty string;
+        # the null marker is a string that no text contains.
+        "nullValue": "\u0000null\u0000",
         "emptyValue": "",
         "mode": "FAILFAST",
         "encoding": "UTF-8",
