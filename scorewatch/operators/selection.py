@@ -170,6 +170,24 @@ def ungraded_loans(portfolio: Portfolio) -> DataFrame:
     )
 
 
+def period_calendar(df: DataFrame, as_of=None) -> DataFrame:
+    """period_index (1-based), period: every month from the first period of
+    ``df`` to the last complete month before ``as_of``.
+
+    ``as_of`` defaults to the month after the panel's last period, so the
+    calendar ends at that period. Months without rows are listed too.
+    """
+    bounds = df.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
+    end = F.add_months(F.trunc(F.lit(as_of), "month"), -1) if as_of is not None else F.col("hi")
+    months = F.when(
+        F.trunc("lo", "month") <= end,
+        F.sequence(F.trunc("lo", "month"), end, F.expr("INTERVAL 1 MONTH")),
+    ).otherwise(F.array().cast("array<date>"))
+    return bounds.select(F.posexplode(months).alias("pos", "period")).select(
+        (F.col("pos") + 1).cast("int").alias("period_index"), "period"
+    )
+
+
 _SCORE_NAME = re.compile(r"score[0-9]+\Z")
 
 
@@ -281,3 +299,8 @@ WITH {DEV_QUANTILES_CTE.strip()}
 SELECT loan_id, period, product, score1 FROM loan_months JOIN dev_q ON TRUE
 WHERE {grade_sql('score1', 'q1')} IS NULL
 """
+
+PERIOD_CALENDAR_SQL = """
+SELECT (row_number() OVER (ORDER BY period))::INT AS period_index, period
+FROM (SELECT unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH))::DATE AS period FROM loan_months)
+"""

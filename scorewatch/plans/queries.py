@@ -86,22 +86,12 @@ def scorecard_roundtrip(spark, data_dir):
 
 
 def ingest_loan_snapshots(spark, data_dir):
-    res = ingest.ingest_loan_snapshots(
-        spark,
-        _path(data_dir, "loan_months"),
-        output_root(spark, "loan_panel"),
-        output_root(spark, "loan_panel_quarantine"),
-    )
+    res = ingest.ingest_loan_snapshots(spark, _path(data_dir, "loan_months"), output_root(spark, "loan_panel"))
     return res.table
 
 
 def ingest_applicants(spark, data_dir):
-    res = ingest.ingest_applicants(
-        spark,
-        _path(data_dir, "applicants"),
-        output_root(spark, "applicants"),
-        output_root(spark, "applicants_quarantine"),
-    )
+    res = ingest.ingest_applicants(spark, _path(data_dir, "applicants"), output_root(spark, "applicants"))
     return res.table
 
 
@@ -120,6 +110,10 @@ def portfolio_slice(spark, data_dir):
     return _monitor(spark, data_dir).slice(None, None, "score1")
 
 
+def period_calendar(spark, data_dir):
+    return selection.period_calendar(_panel(spark, data_dir))
+
+
 def ungraded_loans(spark, data_dir):
     return selection.ungraded_loans(_monitor(spark, data_dir).portfolio)
 

@@ -21,14 +21,45 @@ from scorewatch.sources.tables import load_table, read_version, write_version
 
 @dataclass
 class IngestResult:
-    """Paths of the written versions and the tables read back from them."""
+    """The written version and the two tables read back from it."""
 
-    table_path: str
-    quarantine_path: str
+    path: str
     table: DataFrame
     quarantine: DataFrame
 
 
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
+
+def _write_staged(
+    spark: SparkSession, clean: DataFrame, quarantine: DataFrame, root: str, schema, partition_by
+) -> IngestResult:
+    """Write clean rows and quarantined rows (with reason) in one job.
+
+    Both come from the same plan, so its shuffles run once (Spark reuses the
+    identical exchange); they land under ``status=clean`` and
+    ``status=quarantine`` of one new version of ``root``.
+    """
+    staged = clean.withColumn("reason", F.lit(None).cast("string")).withColumn(
+        "status", F.lit(CLEAN)
+    ).unionByName(quarantine.withColumn("status", F.lit(QUARANTINE)))
+    path = write_version(staged, root, ["status", *partition_by])
+    return IngestResult(path, read_clean(spark, path, schema), read_quarantine(spark, path, schema))
+
+
+def read_clean(spark: SparkSession, version_path: str, schema) -> DataFrame:
+    """The clean table of an ingest version, at its declared schema."""
+    return read_version(spark, f"{version_path}/status={CLEAN}", None).select(*schema.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, version_path: str, schema) -> DataFrame:
+    """The rejected rows of an ingest version, each with its reason."""
+    return read_version(spark, f"{version_path}/status={QUARANTINE}", None).select(
+        *schema.fieldNames(), "reason"
+    )
+
+
 def snapshot_reason(df: DataFrame) -> Column:
     """Why a raw loan snapshot row is unusable; null for a good row."""
     s1, s2 = F.col("score1"), F.col("score2")
@@ -80,25 +111,17 @@ def resolve_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, bad.unionByName(conflicts)
 
 
-def ingest_loan_snapshots(
-    spark: SparkSession, source: str, table_root: str, quarantine_root: str
-) -> IngestResult:
+def ingest_loan_snapshots(spark: SparkSession, source: str, table_root: str) -> IngestResult:
     """Typed read, validation, quarantine, latest version per loan-month.
 
-    The panel is written as a new version of ``table_root``, partitioned by
-    period; rerunning on the same files gives the same table, and a run that
-    stops before committing leaves the previous version current.
+    Writes a new version of ``table_root`` holding the panel (partitioned by
+    period) and the quarantine with reasons. Rerunning on the same files gives
+    the same table, and a run that stops before committing leaves the
+    previous version current.
     """
     raw = load_table(spark, source, schemas.LOAN_MONTHS)
     panel, quarantine = resolve_snapshots(raw)
-    table_path = write_version(panel, table_root, ["period"])
-    q_path = write_version(quarantine, quarantine_root)
-    return IngestResult(
-        table_path,
-        q_path,
-        read_version(spark, table_path, schemas.LOAN_MONTHS),
-        spark.read.parquet(q_path),
-    )
+    return _write_staged(spark, panel, quarantine, table_root, schemas.LOAN_MONTHS, ["period"])
 
 
 def applicant_reason() -> Column:
@@ -122,17 +145,8 @@ def resolve_applicants(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, bad.unionByName(conflicts)
 
 
-def ingest_applicants(
-    spark: SparkSession, source: str, table_root: str, quarantine_root: str
-) -> IngestResult:
+def ingest_applicants(spark: SparkSession, source: str, table_root: str) -> IngestResult:
     """Load applicants with their schema, quarantine unusable rows, write the table."""
     raw = load_table(spark, source, schemas.APPLICANTS)
     table, quarantine = resolve_applicants(raw)
-    table_path = write_version(table, table_root)
-    q_path = write_version(quarantine, quarantine_root)
-    return IngestResult(
-        table_path,
-        q_path,
-        read_version(spark, table_path, schemas.APPLICANTS),
-        spark.read.parquet(q_path),
-    )
+    return _write_staged(spark, table, quarantine, table_root, schemas.APPLICANTS, [])

@@ -141,6 +141,10 @@ def write_version(
 ) -> str:
     """Write ``df`` as a new version of the table at ``root``; return its path."""
     path = new_version_path(root)
+    if partition_by:
+        # One shuffle by the partition columns so each folder gets few files;
+        # adaptive execution splits a large folder over several tasks.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.format(fmt).mode("errorifexists")
     if options:
         w = w.options(**options)

@@ -11,6 +11,7 @@ CASES = {
     "filter_products": (q.filter_products, selection.FILTER_PRODUCTS_SQL),
     "last_n_periods": (q.last_n_periods, selection.LAST_N_PERIODS_SQL),
     "portfolio_slice": (q.portfolio_slice, selection.PORTFOLIO_SLICE_SQL),
+    "period_calendar": (q.period_calendar, selection.PERIOD_CALENDAR_SQL),
     "ungraded_loans": (q.ungraded_loans, selection.UNGRADED_LOANS_SQL),
     "unpivot_variables": (q.unpivot_variables, selection.UNPIVOT_VARIABLES_SQL),
     "product_domain": (q.product_domain, selection.PRODUCT_DOMAIN_SQL),
