@@ -400,39 +400,31 @@ def dashboard_refresh(
     requests: DataFrame,
     out_root: str,
 ) -> DataFrame:
-    """For every valid request, build the slice and write all fourteen reports.
+    """For every valid request, produce all fourteen reports and write each as a table.
 
     Each report is one table under ``out_root/<report>`` holding the rows of
-    every request, tagged with request_id; requests with the same parameters
-    share one computation. Development breaks and baselines are computed
-    once and shared by all requests. Returns the resolved requests with the
-    path of each report table.
+    every valid request, keyed by request_id, computed for all requests at
+    once from pre-aggregated cells (see :mod:`scorewatch.plans.dashboard`).
+    Development breaks and baselines are computed once and shared. Returns
+    one row per report with the path of its table.
     """
+    from scorewatch.plans.dashboard import dashboard_tables
+
     resolved = resolve_report_requests(requests, panel, terms)
-    params = (
-        requests.join(resolved.where("valid"), "request_id", "left_semi")
-        .select("request_id", "products", "last_n", "model", "variable")
-        .collect()  # the saved requests: a few parameter rows
-    )
+    valid = requests.join(resolved.where("valid"), "request_id", "left_semi")
     mon = Monitor(panel, terms)
     mon._score_baseline = mon.score_baseline.persist()
     mon._variable_baseline = mon.variable_baseline.persist()
-    groups: dict[tuple, list[int]] = {}
-    for r in params:
-        k = (tuple(r["products"]) if r["products"] is not None else None, r["last_n"], r["model"], r["variable"])
-        groups.setdefault(k, []).append(r["request_id"])
-    tables: dict[str, DataFrame] = {}
-    for (products, last_n, model, variable), ids in groups.items():
-        reps = dashboard_reports(mon, list(products) if products is not None else None, last_n, model, variable)
-        tag = F.explode(F.array(*[F.lit(int(i)).cast("long") for i in ids])).alias("request_id")
-        for name, df in reps.items():
-            tagged = df.select(tag, "*")
-            tables[name] = tagged if name not in tables else tables[name].unionByName(tagged)
-    paths = {}
-    for name in DASHBOARD_REPORTS:
-        if name in tables:
-            paths[name] = write_version(tables[name], f"{out_root.rstrip('/')}/{name}")
-    mon._score_baseline.unpersist()
-    mon._variable_baseline.unpersist()
-    path_rows = spark.createDataFrame(list(paths.items()), "report string, path string")
-    return path_rows
+    cached: list[DataFrame] = []
+    try:
+        tables = dashboard_tables(mon, valid, cached=cached)
+        paths = [
+            (name, write_version(tables[name], f"{out_root.rstrip('/')}/{name}"))
+            for name in DASHBOARD_REPORTS
+        ]
+    finally:
+        for df in cached:
+            df.unpersist()
+        mon._score_baseline.unpersist()
+        mon._variable_baseline.unpersist()
+    return spark.createDataFrame(paths, "report string, path string")
