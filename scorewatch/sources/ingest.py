@@ -91,9 +91,13 @@ def latest_versions(
         "__hi", F.max(F.when(is_top, row)).over(w)
     )
     conflict = ~F.col("__lo").eqNullSafe(F.col("__hi"))
+    # The latest rows of a kept key are identical copies: number them within
+    # the same partitioning (no new shuffle) and keep the first.
+    first = F.row_number().over(w.orderBy(*[F.col(c) for c in version]))
     kept = (
         marked.where(is_top & ~conflict)
-        .dropDuplicates(list(key))
+        .withColumn("__rn", first)
+        .where(F.col("__rn") == 1)
         .select(*cols)
     )
     conflicts = marked.where(conflict).select(
@@ -140,7 +144,8 @@ def resolve_applicants(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     row = F.struct(*[F.col(f"`{c}`") for c in cols])
     marked = good.withColumn("__lo", F.min(row).over(w)).withColumn("__hi", F.max(row).over(w))
     same = F.col("__lo").eqNullSafe(F.col("__hi"))
-    kept = marked.where(same).dropDuplicates(["applicant_id"]).select(*cols)
+    first = F.row_number().over(w.orderBy("applicant_id"))
+    kept = marked.where(same).withColumn("__rn", first).where(F.col("__rn") == 1).select(*cols)
     conflicts = marked.where(~same).select(*cols, F.lit("conflicting rows").alias("reason"))
     return kept, bad.unionByName(conflicts)
 
