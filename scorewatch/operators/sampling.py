@@ -34,15 +34,43 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return max(64, 4 * parts)
 
 
-def with_copy_number(df: DataFrame, key: Sequence[str], name: str = "__copy") -> DataFrame:
-    """Number the rows sharing ``key`` 1, 2, ... (copies of one stored row).
-
-    Rows with equal keys are ordered by all their columns, so the numbering
-    is the same on every run.
+def with_copy_number(
+    df: DataFrame, key: Sequence[str] = (), name: str = "__copy", chunk: int = 10_000
+) -> DataFrame:
+    """Number the copies of each stored row 1, 2, ... and add a row hash.
+
+    Exact copies are first collapsed with a partially aggregated group-by (a
+    row stored a billion times costs one row per map task in the shuffle),
+    then expanded again with their copy number; a row with more than
+    ``chunk`` copies is expanded chunk by chunk across tasks. ``__row``, a
+    hash of the whole row, tells apart different rows that share ``key``.
+    The numbering is the same on every run.
     """
-    order = [F.col(f"`{c}`") for c in df.columns if c not in key]
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__k")).withColumn(
+        "__row", F.xxhash64(*cols)
+    )
+    few = counted.where(F.col("__k") <= chunk).select(
+        *cols, "__row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__k"))).alias(name)
+    )
+    many = (
+        counted.where(F.col("__k") > chunk)
+        .select(
+            *cols,
+            "__row",
+            "__k",
+            F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("__k") / F.lit(chunk)).cast("long") - 1)).alias("__c"),
+        )
+        .repartition("__row", "__c")
+        .select(
+            *cols,
+            "__row",
+            F.explode(
+                F.sequence(F.col("__c") * F.lit(chunk) + 1, F.least((F.col("__c") + 1) * F.lit(chunk), F.col("__k")))
+            ).alias(name),
+        )
+    )
+    return few.unionByName(many)
 
 
 def dense_index(
@@ -93,7 +121,7 @@ def development_sample(
     cand = df.where(condition)
     if copies:
         cand = with_copy_number(cand, key)
-        keys = [*key, "__copy"]
+        keys = [*key, "__row", "__copy"]
     else:
         keys = list(key)
     have = cand.count()
@@ -152,7 +180,7 @@ def assign_groups(
         raise ValueError("group weights must be positive")
     total = sum(w)
     base = with_copy_number(df, key) if copies else df
-    keys = [*key, "__copy"] if copies else list(key)
+    keys = [*key, "__row", "__copy"] if copies else list(key)
     u = keyed_uniform(seed, "group", *keys)
     e = None
     acc = 0.0

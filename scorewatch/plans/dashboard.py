@@ -5,7 +5,7 @@ aggregated into small *cells* keyed by (period, product, ...): money sums,
 score histograms, band counts and variable-value counts. Their size is set by
 the number of distinct periods, products, scores and levels, never by the
 number of loans. Each request's scope (its periods and products) is a small
-broadcast table; joining the cells to it and re-aggregating by request_id
+table; joining the cells to it and re-aggregating by request_id
 gives every request's reports in one plan per report, with no replication of
 loan rows and one scan of the panel per cell table.
 
@@ -68,7 +68,7 @@ def request_scope(panel: DataFrame, requests: DataFrame) -> Scope:
             F.when(want >= 1, F.sequence(F.lit(1), want)).otherwise(F.array().cast("array<int>"))
         ).alias("__rank"),
     )
-    req_periods = ranks.join(F.broadcast(ranked), "__rank").drop("__rank")
+    req_periods = ranks.join(ranked, "__rank").drop("__rank")
     listed = req_periods.where(F.col("products").isNotNull()).select(
         RID, "period", F.explode("products").alias("product")
     ).where(F.col("product").isNotNull()).distinct()
@@ -80,10 +80,12 @@ def request_scope(panel: DataFrame, requests: DataFrame) -> Scope:
 def per_request(cells: DataFrame, scope: Scope, keys: Sequence[str] = ()) -> DataFrame:
     """Cells of each request: cells joined to its scope (and ``keys`` of its params)."""
     p = scope.params.select(RID, *keys)
-    listed = scope.listed.join(F.broadcast(p), RID) if keys else scope.listed
-    everything = scope.everything.join(F.broadcast(p), RID) if keys else scope.everything
-    a = cells.join(F.broadcast(listed), ["period", "product", *keys])
-    b = cells.join(F.broadcast(everything), ["period", *keys])
+    listed = scope.listed.join(p, RID) if keys else scope.listed
+    everything = scope.everything.join(p, RID) if keys else scope.everything
+    # Scope tables grow with the number of requests, so no broadcast is forced:
+    # adaptive execution broadcasts them when their measured size is small.
+    a = cells.join(listed, ["period", "product", *keys])
+    b = cells.join(everything, ["period", *keys])
     return a.unionByName(b)
 
 
@@ -274,7 +276,7 @@ def dashboard_tables(
         RID, F.lit("production").alias("population"), "score_bin", "n", "p"
     )
     dev = scope.params.join(
-        F.broadcast(mon.score_baseline), "model"
+        mon.score_baseline, "model"
     ).select(RID, F.lit("development").alias("population"), "score_bin", F.col("n_dev").alias("n"), F.col("p_dev").alias("p"))
     out["score_distribution"] = prod.unionByName(dev)
 
@@ -286,14 +288,14 @@ def dashboard_tables(
     vpsi = _psi(vcounts, vbase, [RID, "period", "model", "variable"], ["model", "variable", "value"])
     out["variables_psi"] = vpsi.select(RID, "period", "variable", "psi")
     chosen = scope.params.select(RID, "variable")
-    out["variable_psi"] = vpsi.join(F.broadcast(chosen), [RID, "variable"]).select(RID, "period", "psi")
+    out["variable_psi"] = vpsi.join(chosen, [RID, "variable"]).select(RID, "period", "psi")
 
-    vpool = variables.join(F.broadcast(chosen), [RID, "variable"]).groupBy(RID, "value").agg(F.sum("n").alias("n"))
+    vpool = variables.join(chosen, [RID, "variable"]).groupBy(RID, "value").agg(F.sum("n").alias("n"))
     vprod = vpool.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy(RID))).select(
         RID, F.lit("production").alias("population"), "value", "n", "p"
     )
     vdev = scope.params.join(
-        F.broadcast(mon.variable_baseline), ["model", "variable"]
+        mon.variable_baseline, ["model", "variable"]
     ).select(RID, F.lit("development").alias("population"), "value", F.col("n_dev").alias("n"), F.col("p_dev").alias("p"))
     out["variable_distribution"] = vprod.unionByName(vdev)
     return out

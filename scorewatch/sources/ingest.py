@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from scorewatch.sources import schemas
 from scorewatch.sources.tables import load_table, read_version, write_version
@@ -74,33 +73,43 @@ def snapshot_reason(df: DataFrame) -> Column:
     )
 
 
+def _row_hash(cols) -> list[Column]:
+    """Two independent hashes of the whole row (96 bits), non-negative."""
+    c = [F.col(f"`{x}`") for x in cols]
+    return [
+        F.shiftright(F.xxhash64(*c), 1).alias("h1"),
+        (F.hash(*c).cast("long") + F.lit(2**31)).alias("h2"),
+    ]
+
+
 def latest_versions(
     good: DataFrame,
     key: tuple[str, ...] = ("loan_id", "period"),
     version: tuple[str, ...] = ("loaded_at", "source_file"),
 ) -> tuple[DataFrame, DataFrame]:
-    """(kept, conflicts): the latest version per key, and keys whose tied
-    latest versions differ (all rows of such keys, with reason 'conflict')."""
+    """(kept, conflicts): the latest version per key, and the rows of keys
+    whose tied latest versions differ (reason 'conflicting versions').
+
+    One grouped aggregate with map-side partial aggregation: per key, the
+    maximum of (version, row) gives the latest version and a row of it, and
+    the maximum and minimum of a 96-bit row hash among the latest rows tell
+    whether they are all copies. A key holding a large share of the rows is
+    reduced in every map task before the shuffle, so it does not overload one
+    task. Conflicting keys are few; their rows are fetched with a semi-join.
+    """
     cols = good.columns
-    w = Window.partitionBy(*key)
-    v = F.struct(*[F.col(c) for c in version])
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    marked = good.withColumn("__top", F.max(v).over(w))
-    is_top = v == F.col("__top")
-    marked = marked.withColumn("__lo", F.min(F.when(is_top, row)).over(w)).withColumn(
-        "__hi", F.max(F.when(is_top, row)).over(w)
-    )
-    conflict = ~F.col("__lo").eqNullSafe(F.col("__hi"))
-    # The latest rows of a kept key are identical copies: number them within
-    # the same partitioning (no new shuffle) and keep the first.
-    first = F.row_number().over(w.orderBy(*[F.col(c) for c in version]))
-    kept = (
-        marked.where(is_top & ~conflict)
-        .withColumn("__rn", first)
-        .where(F.col("__rn") == 1)
-        .select(*cols)
+    v = [F.col(c) for c in version]
+    h = good.select(*[F.col(f"`{c}`") for c in cols], *_row_hash(cols))
+    agg = h.groupBy(*key).agg(
+        F.max(F.struct(*v, F.struct(*[F.col(f"`{c}`") for c in cols]).alias("row"))).alias("top"),
+        F.max(F.struct(*v, F.col("h1"), F.col("h2"))).alias("hi"),
+        F.max(F.struct(*v, (-F.col("h1")).alias("n1"), (-F.col("h2")).alias("n2"))).alias("lo"),
     )
-    conflicts = marked.where(conflict).select(
+    # hi holds the largest hash among the latest rows, lo the negated smallest
+    same = (F.col("hi.h1") == -F.col("lo.n1")) & (F.col("hi.h2") == -F.col("lo.n2"))
+    kept = agg.where(same).select("top.row.*").select(*cols)
+    conflict_keys = agg.where(~same).select(*key)
+    conflicts = good.join(conflict_keys, list(key), "left_semi").select(
         *cols, F.lit("conflicting versions").alias("reason")
     )
     return kept, conflicts
@@ -135,18 +144,26 @@ def applicant_reason() -> Column:
 
 
 def resolve_applicants(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(applicants, quarantine): one row per applicant_id, conflicts quarantined."""
+    """(applicants, quarantine): one row per applicant_id, conflicts quarantined.
+
+    Exact copies count once; an id with differing rows is a conflict. As in
+    :func:`latest_versions`, one partially aggregated group-by decides it.
+    """
     checked = raw.withColumn("reason", applicant_reason())
     bad = checked.where(F.col("reason").isNotNull())
     good = checked.where(F.col("reason").isNull()).drop("reason")
     cols = good.columns
-    w = Window.partitionBy("applicant_id")
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    marked = good.withColumn("__lo", F.min(row).over(w)).withColumn("__hi", F.max(row).over(w))
-    same = F.col("__lo").eqNullSafe(F.col("__hi"))
-    first = F.row_number().over(w.orderBy("applicant_id"))
-    kept = marked.where(same).withColumn("__rn", first).where(F.col("__rn") == 1).select(*cols)
-    conflicts = marked.where(~same).select(*cols, F.lit("conflicting rows").alias("reason"))
+    h = good.select(*[F.col(f"`{c}`") for c in cols], *_row_hash(cols))
+    agg = h.groupBy("applicant_id").agg(
+        F.max(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("row"),
+        F.max(F.struct("h1", "h2")).alias("hi"),
+        F.min(F.struct("h1", "h2")).alias("lo"),
+    )
+    same = F.col("hi").eqNullSafe(F.col("lo"))
+    kept = agg.where(same).select("row.*").select(*cols)
+    conflicts = good.join(agg.where(~same).select("applicant_id"), "applicant_id", "left_semi").select(
+        *cols, F.lit("conflicting rows").alias("reason")
+    )
     return kept, bad.unionByName(conflicts)
 
 

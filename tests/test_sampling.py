@@ -120,3 +120,16 @@ def test_scenario_panel_counts(spark, rows):
     for p, k, noise in [(dt.date(2020, 1, 1), 1000, 0.05), (dt.date(2020, 2, 1), 3500, 0.3)]:
         flips = out.where((F.col("period") == p) & (F.col("bad") != F.col("bad_drawn"))).count()
         assert abs(flips - k * noise) <= 4 * math.sqrt(k * noise * (1 - noise)) + 1
+
+
+def test_hot_group_of_copies(spark):
+    """A third of the rows are copies of one row; each copy still draws on its own."""
+    one = [(0, JAN, "F", 50, 0)] * 3000
+    rest = [(i, JAN, "M", i % 150, i % 2) for i in range(1, 6001)]
+    df = spark.createDataFrame(one + rest, "loan_id long, period date, sex string, months int, bad int")
+    out = sampling.assign_groups(df, {"a": 1.0, "b": 1.0}, 5, ["loan_id", "period"], copies=True)
+    assert out.count() == 9000
+    hot = {r.group: r["count"] for r in out.where("loan_id = 0").groupBy("group").count().collect()}
+    assert abs(hot.get("a", 0) - 1500) <= 4 * (3000 * 0.25) ** 0.5 + 1
+    small = sampling.with_copy_number(df, ["loan_id"], chunk=100)
+    assert sorted(r["__copy"] for r in small.where("loan_id = 0").collect()) == list(range(1, 3001))

@@ -120,3 +120,12 @@ def test_applicant_resolution(spark):
         (0, "missing applicant_id"), (2, "conflicting rows"), (2, "conflicting rows"), (3, "bad not 0 or 1")
     ]
     assert kept.columns == cols
+
+
+def test_hot_loan_month_of_copies(spark):
+    """One loan-month delivered thousands of times, plus a later restatement."""
+    rows = [panel_row(loan_id=1)] * 4000 + [panel_row(loan_id=1, balance=9, loaded_at=T0 + dt.timedelta(days=1))]
+    rows += [panel_row(loan_id=i) for i in range(2, 4002)]
+    kept, quarantine = ingest.resolve_snapshots(spark.createDataFrame(rows, schemas.LOAN_MONTHS))
+    got = {r.loan_id: r.balance for r in kept.collect()}
+    assert len(got) == 4001 and got[1] == 9 and quarantine.count() == 0
