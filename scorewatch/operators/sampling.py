@@ -110,7 +110,7 @@ def development_sample(
     seed: int,
     key: Sequence[str],
     copies: bool = True,
-    small: int = 200_000,
+    small: int = 1_000_000,
 ) -> DataFrame:
     """Exactly n rows satisfying ``condition``, without replacement.
 
@@ -129,7 +129,14 @@ def development_sample(
         raise SampleError(f"the segment has {have} rows, fewer than the {n} requested")
     cand = cand.withColumn("__u", keyed_uniform(seed, "development", *keys))
     if n <= small:
-        picked = cand.orderBy("__u", *keys).limit(int(n))
+        # The n smallest uniforms lie below a threshold that keeps about
+        # n + 6 sqrt(n) rows; filtering first means the final top-n merge
+        # sees about n rows however many partitions the segment has.
+        t = min(1.0, (n + 6 * n**0.5 + 50) / max(have, 1))
+        below = cand.where(F.col("__u") <= F.lit(t))
+        if t < 1.0 and below.count() < n:
+            below = cand
+        picked = below.orderBy("__u", *keys).limit(int(n))
     else:
         nb = _buckets(df, None)
         ranked = dense_index(
