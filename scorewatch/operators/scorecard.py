@@ -70,17 +70,38 @@ class Variable:
         return as_text(x)
 
     def coefficient(self, c: str | Column | None = None) -> Column:
-        """Coefficient of the matching term; null when none matches."""
+        """Coefficient of the term the row's value matches; null when none does.
+
+        Each term matches on its own: a term with both bounds when
+        low < x <= high (x = low too for the variable's smallest low), a term
+        without them when its level equals the value as text.
+        """
         x = F.col(self.name) if c is None else (F.col(c) if isinstance(c, str) else c)
-        if self.binned:
-            return self._bin_chain(x, lambda t: F.lit(float(t.coefficient))).cast("double")
+        ranged = sorted(
+            [t for t in self.terms if t.low is not None and t.high is not None],
+            key=lambda t: (t.low, t.high),
+        )
+        exact = [t for t in self.terms if not (t.low is not None and t.high is not None)]
+        parts = []
+        if ranged:
+            xd = x.try_cast("double")
+            lowest = ranged[0].low
+            e = None
+            for t in ranged:
+                lower = (xd > F.lit(t.low)) | ((xd == F.lit(t.low)) if t.low == lowest else F.lit(False))
+                cond = xd.isNotNull() & lower & (xd <= F.lit(t.high))
+                val = F.lit(float(t.coefficient))
+                e = F.when(cond, val) if e is None else e.when(cond, val)
+            parts.append(e)
         pairs = []
-        for t in self.terms:
+        for t in exact:
             if t.level is not None:
                 pairs += [F.lit(t.level), F.lit(float(t.coefficient))]
-        if not pairs:
+        if pairs:
+            parts.append(F.try_element_at(F.create_map(*pairs), as_text(x)))
+        if not parts:
             return F.lit(None).cast("double")
-        return F.try_element_at(F.create_map(*pairs), as_text(x))
+        return (parts[0] if len(parts) == 1 else F.coalesce(*parts)).cast("double")
 
 
 @dataclass
@@ -312,3 +333,30 @@ def terms_frame(spark: SparkSession, card: Scorecard) -> DataFrame:
     )
     rows = [(r[1], r[2], r[5]) for r in card.terms_rows()]
     return spark.createDataFrame(rows, schema)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for tests: score1's stored card applied to every row
+# --------------------------------------------------------------------------
+
+SCORE_LOANS_SQL = """
+WITH t AS (SELECT DISTINCT model, variable, level, low, high, coefficient FROM scorecard_terms WHERE model = 'score1'),
+lo AS (SELECT variable, min(low) AS minlow FROM t WHERE low IS NOT NULL GROUP BY variable),
+bins AS (SELECT t.*, lo.minlow FROM t JOIN lo USING (variable)),
+numbered AS (SELECT row_number() OVER () AS rid, * FROM loan_months),
+terms AS (
+  SELECT n.rid,
+    (SELECT coefficient FROM t WHERE variable = '(intercept)') AS c0,
+    (SELECT b.coefficient FROM bins b WHERE b.variable = 'age' AND n.age <= b.high
+       AND (n.age > b.low OR (b.low = b.minlow AND n.age = b.low))) AS c_age,
+    (SELECT b.coefficient FROM bins b WHERE b.variable = 'months_in_the_job' AND n.months_in_the_job <= b.high
+       AND (n.months_in_the_job > b.low OR (b.low = b.minlow AND n.months_in_the_job = b.low))) AS c_job,
+    (SELECT coefficient FROM t WHERE variable = 'marital_status' AND level = n.marital_status) AS c_ms,
+    (SELECT coefficient FROM t WHERE variable = 'flag_res_phone' AND level = n.flag_res_phone) AS c_ph,
+    (SELECT coefficient FROM t WHERE variable = 'quant_add_cards' AND level = n.quant_add_cards::VARCHAR) AS c_qc
+  FROM numbered n
+)
+SELECT n.loan_id, n.period, 'score1' AS model,
+       round_even(1000.0 / (1.0 + exp(-(c0 + c_age + c_job + c_ms + c_ph + c_qc))), 0)::INT AS score
+FROM numbered n JOIN terms USING (rid)
+"""

@@ -428,3 +428,20 @@ def dashboard_refresh(
         mon._score_baseline.unpersist()
         mon._variable_baseline.unpersist()
     return spark.createDataFrame(paths, "report string, path string")
+
+
+# Reference SQL (DuckDB) for tests: requests checked against the data and cards.
+RESOLVE_REPORT_REQUESTS_SQL = """
+WITH n AS (SELECT count(DISTINCT period) AS n_all FROM loan_months),
+v AS (SELECT DISTINCT model, variable FROM scorecard_terms WHERE variable <> '(intercept)'),
+r AS (
+  SELECT q.request_id, q.last_n,
+         CASE WHEN q.model IS NULL OR q.model NOT IN ('score1', 'score2') THEN 'unknown model'
+              WHEN q.last_n IS NOT NULL AND q.last_n < 1 THEN 'bad last_n'
+              WHEN q.variable IS NULL OR NOT EXISTS (SELECT 1 FROM v WHERE v.model = q.model AND v.variable = q.variable)
+                THEN 'unknown variable' END AS reason
+  FROM report_requests q)
+SELECT request_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN least(coalesce(last_n, n_all), n_all)::INT END AS n_periods
+FROM r JOIN n ON TRUE
+"""

@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from scorewatch import config
 from scorewatch.functions.expressions import psi_shift, round_half_even
 from scorewatch.operators import kpis, performance, stability
+from scorewatch.operators.binning import DEV_QUANTILES_CTE, band_sql
 from scorewatch.operators.scorecard import Scorecard, load_scorecards
 from scorewatch.operators.selection import Portfolio
 
@@ -230,3 +231,38 @@ class Monitor:
 
     def bin_share_by_period(self, model="score1") -> DataFrame:
         return stability.bin_share_by_period(self.panel, model, self.breaks[model])
+
+
+# Reference SQL (DuckDB) for tests: the monitoring summary of both models.
+MODEL_MONITORING_SUMMARY_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()},
+stacked AS (
+  SELECT 'score1' AS model, period, score1 AS score, bad, {band_sql('score1', 'q1')} AS score_bin
+  FROM loan_months JOIN dev_q ON TRUE
+  UNION ALL
+  SELECT 'score2', period, score2, bad, {band_sql('score2', 'q2')} FROM loan_months JOIN dev_q ON TRUE
+),
+dev AS (SELECT model, score_bin, count(*) AS n FROM stacked
+        WHERE period >= DATE '2019-01-01' AND period < DATE '2020-01-01' AND score_bin IS NOT NULL GROUP BY ALL),
+base AS (SELECT model, score_bin, n / sum(n) OVER (PARTITION BY model) AS p_dev FROM dev),
+c AS (SELECT model, period, score_bin, count(*) AS n FROM stacked GROUP BY ALL),
+p AS (SELECT *, n / sum(n) OVER (PARTITION BY model, period) AS p FROM c),
+psi AS (
+  SELECT p.model, p.period, sum(p.n) AS n,
+         round_even(100.0 * coalesce(sum(CASE WHEN b.p_dev IS NULL THEN NULL WHEN b.p_dev = 0 THEN 'Infinity'::DOUBLE
+                                           ELSE (p.p - b.p_dev) * ln(p.p / b.p_dev) END), 0), 2) AS psi
+  FROM p LEFT JOIN base b ON p.model = b.model AND p.score_bin = b.score_bin
+  GROUP BY p.model, p.period),
+h AS (SELECT model, period, score, count(*) FILTER (WHERE bad = 1) AS b, count(*) FILTER (WHERE bad = 0) AS g
+      FROM stacked WHERE bad IN (0, 1) AND score IS NOT NULL GROUP BY ALL),
+cum AS (SELECT *, sum(b) OVER (PARTITION BY model, period ORDER BY score) AS cb,
+               sum(g) OVER (PARTITION BY model, period ORDER BY score) AS cg,
+               sum(b) OVER (PARTITION BY model, period) AS tb, sum(g) OVER (PARTITION BY model, period) AS tg FROM h),
+d AS (SELECT model, period,
+             CASE WHEN max(tb) > 0 AND max(tg) > 0 THEN max(abs(cb * tg - cg * tb))::DOUBLE / (max(tb) * max(tg))::DOUBLE END AS ks,
+             CASE WHEN max(tb) > 0 AND max(tg) > 0 THEN sum(b * (2 * cg - g))::DOUBLE / (2.0 * max(tb) * max(tg)) END AS auc
+      FROM cum GROUP BY model, period)
+SELECT psi.model, psi.period, psi.n, round_even(100.0 * d.ks, 2) AS ks, round_even(100.0 * d.auc, 2) AS auc, psi.psi,
+       CASE WHEN psi.psi < 10 THEN 'stable' WHEN psi.psi < 25 THEN 'minor' ELSE 'major' END AS shift
+FROM psi LEFT JOIN d ON psi.model = d.model AND psi.period = d.period
+"""

@@ -3,7 +3,8 @@
 import pytest
 
 from compare import assert_same_rows, duck
-from scorewatch.operators import binning, kpis, performance, selection, stability
+from scorewatch.operators import binning, kpis, performance, scorecard, selection, stability
+from scorewatch.plans import jobs, reports
 from scorewatch.plans import queries as q
 
 CASES = {
@@ -52,6 +53,9 @@ CASES = {
     "roc_curve": (q.roc_curve, performance.ROC_CURVE_SQL),
     "backtest": (q.backtest, performance.BACKTEST_SQL),
     "mature_periods": (q.mature_periods, performance.MATURE_PERIODS_SQL),
+    "score_loans": (q.score_loans, scorecard.SCORE_LOANS_SQL),
+    "model_monitoring_summary": (q.model_monitoring_summary, reports.MODEL_MONITORING_SUMMARY_SQL),
+    "resolve_report_requests": (q.resolve_report_requests, jobs.RESOLVE_REPORT_REQUESTS_SQL),
 }
 
 
