@@ -299,3 +299,35 @@ FROM loan_months JOIN dev_q ON TRUE
 """
 
 GRADE_COUNTS_SQL = f"SELECT risk_grade, count(*) AS n FROM ({RISK_GRADE_SQL}) GROUP BY risk_grade"
+
+
+def _quartile_label_sql(c: str) -> str:
+    """SQL CASE labelling ``c`` by its quartile bin, bounds written as %.3g."""
+    q = f"q_{c}"
+    b = [f"{q}.lo", f"{q}.q[1]", f"{q}.q[2]", f"{q}.q[3]", f"{q}.hi"]
+    f = [f"printf('%.3g', {x})" for x in b]
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL "
+        f"WHEN {c} <= {b[1]} THEN '[' || {f[0]} || ',' || {f[1]} || ']' "
+        f"WHEN {c} <= {b[2]} THEN '(' || {f[1]} || ',' || {f[2]} || ']' "
+        f"WHEN {c} <= {b[3]} THEN '(' || {f[2]} || ',' || {f[3]} || ']' "
+        f"ELSE '(' || {f[3]} || ',' || {f[4]} || ']' END"
+    )
+
+
+QUANTILE_BINS_SQL = (
+    "WITH "
+    + ", ".join(
+        f"q_{c} AS (SELECT min({c})::DOUBLE AS lo, quantile_cont({c}, [0.25, 0.5, 0.75]) AS q, "
+        f"max({c})::DOUBLE AS hi FROM applicants)"
+        for c in config.BINNED_APPLICANT_COLUMNS
+    )
+    + """
+SELECT applicant_id, applied_on, sex, """
+    + f"{_quartile_label_sql('age')} AS age, "
+    + f"{_quartile_label_sql('months_in_residence')} AS months_in_residence, "
+    + f"{_quartile_label_sql('months_in_the_job')} AS months_in_the_job, "
+    + """marital_status, flag_res_phone, quant_add_cards, profession_code, bad, notes
+FROM applicants, """
+    + ", ".join(f"q_{c}" for c in config.BINNED_APPLICANT_COLUMNS)
+)

@@ -31,6 +31,7 @@ CASES = {
     "validate_target": (q.validate_target, kpis.VALIDATE_TARGET_SQL),
     "weighted_count": (q.weighted_count, kpis.WEIGHTED_COUNT_SQL),
     "weighted_bad_rate": (q.weighted_bad_rate, kpis.WEIGHTED_BAD_RATE_SQL),
+    "quantile_bins": (q.quantile_bins, binning.QUANTILE_BINS_SQL),
     "score_breaks": (q.score_breaks, binning.SCORE_BREAKS_SQL),
     "score_bins": (q.score_bins, binning.SCORE_BINS_SQL),
     "risk_grade": (q.risk_grade, binning.RISK_GRADE_SQL),
