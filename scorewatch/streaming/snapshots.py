@@ -12,7 +12,10 @@ of each loan-month wins, an earlier-loaded row that arrives later changes
 nothing, and tied versions that differ are a conflict, exactly as in the
 batch ingest. The rule is applied when the panel is read (merge on read), so
 late rows months after their period only append to the log, and a reader of
-recent months prunes the log to those period partitions.
+recent months prunes the log to those period partitions. :func:`compact`
+folds the log into a snapshot of the rows that can still win (every row at
+its loan-month's latest version, ties included), after which readers resolve
+only the snapshot and the batches written since.
 """
 
 from __future__ import annotations
@@ -61,10 +64,6 @@ def _append_batch(df: DataFrame, root: str, batch_id: int, partition_by=("period
     w.parquet(_batch_dir(root, batch_id))
 
 
-def _log_schema(base: T.StructType, extra: list[T.StructField]) -> T.StructType:
-    return T.StructType([*base.fields, *extra, T.StructField("batch", T.StringType())])
-
-
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All committed batches of a log (one attempt per batch id)."""
     paths = list(committed_batches(spark, root).values())
@@ -75,10 +74,75 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+def _snapshots(spark: SparkSession, table_root: str) -> tuple[str | None, int]:
+    """Newest committed compacted snapshot and the last batch id it includes."""
+    root = f"{table_root.rstrip('/')}/snapshot"
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None, -1
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    names = sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(p)
+        if st.isDirectory()
+        and st.getPath().getName().startswith("upto=")
+        and fs.exists(Path(st.getPath(), "_SUCCESS"))
+    )
+    if not names:
+        return None, -1
+    return f"{root}/{names[-1]}", int(names[-1][len("upto="):].split("-")[0])
+
+
+def _candidates(spark: SparkSession, table_root: str) -> tuple[DataFrame, int]:
+    """Snapshot candidates plus every log batch after the snapshot."""
+    snap, upto = _snapshots(spark, table_root)
+    log_root = f"{table_root.rstrip('/')}/log"
+    batches = committed_batches(spark, log_root)  # one listing: what is read is what is counted
+    later = [p for bid, p in batches.items() if bid > upto]
+    schema = schemas.LOAN_MONTHS
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.schema(schema).option("basePath", snap).parquet(snap).select(*schema.fieldNames()))
+    if later:
+        full = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+        parts.append(spark.read.schema(full).option("basePath", log_root).parquet(*later).select(*schema.fieldNames()))
+    if not parts:
+        return spark.createDataFrame([], schema), upto
+    out = parts[0]
+    for x in parts[1:]:
+        out = out.unionByName(x)
+    last = max([upto, *batches.keys()])
+    return out, last
+
+
+def compact(spark: SparkSession, table_root: str) -> str | None:
+    """Fold the log into a snapshot of the rows that can still win.
+
+    Per loan-month only the rows at its latest version are kept (distinct),
+    ties included, so the conflict rule still sees every tied version; an
+    older version can never win again and is dropped. Readers then resolve
+    the snapshot plus the batches written after it. Returns the snapshot
+    path, or None when there is nothing new.
+    """
+    rows, last = _candidates(spark, table_root)
+    _, upto = _snapshots(spark, table_root)
+    if last <= upto:
+        return None
+    key = ["loan_id", "period"]
+    v = F.struct("loaded_at", "source_file")
+    tops = rows.groupBy(*key).agg(F.max(v).alias("__top"))
+    keep = rows.join(tops, key).where(v == F.col("__top")).drop("__top").dropDuplicates()
+    path = f"{table_root.rstrip('/')}/snapshot/upto={last:012d}-{uuid.uuid4().hex[:8]}"
+    keep.select(*schemas.LOAN_MONTHS.fieldNames()).hint("rebalance", "period").write.mode(
+        "errorifexists"
+    ).partitionBy("period").parquet(path)
+    return path
+
+
 def panel_from_log(spark: SparkSession, table_root: str) -> tuple[DataFrame, DataFrame]:
-    """(panel, conflicts) resolved from the version log of a streamed panel."""
-    log = read_log(spark, f"{table_root.rstrip('/')}/log", schemas.LOAN_MONTHS)
-    return latest_versions(log)
+    """(panel, conflicts) resolved from the snapshot and the log after it."""
+    rows, _ = _candidates(spark, table_root)
+    return latest_versions(rows)
 
 
 def read_panel(spark: SparkSession, table_root: str) -> DataFrame:
