@@ -10,7 +10,7 @@ import datetime as _dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch import config
@@ -27,7 +27,7 @@ from scorewatch.operators.scorecard import (
 )
 from scorewatch.operators.selection import score_column_names
 from scorewatch.plans.reports import Monitor
-from scorewatch.sources import registry, schemas
+from scorewatch.sources import registry
 from scorewatch.sources.tables import read_current, read_version, write_version
 
 # --------------------------------------------------------------------------

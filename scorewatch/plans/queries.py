@@ -28,7 +28,7 @@ from scorewatch.operators.scorecard import (
 from scorewatch.plans import jobs
 from scorewatch.plans.reports import Monitor
 from scorewatch.session import checkpoint_root
-from scorewatch.sources import catalog, export, ingest, registry, schemas
+from scorewatch.sources import catalog, export, ingest, registry
 
 SEED = 42
 DEFAULT_VARIABLE = "age"

@@ -10,7 +10,7 @@ from scorewatch.functions.expressions import round_half_even
 from scorewatch.operators import binning, kpis, performance, stability
 from scorewatch.operators.scorecard import fit_scorecard, load_scorecards
 from scorewatch.operators.sampling import class_sizes
-from scorewatch.operators.selection import Portfolio, filter_products, last_n_periods
+from scorewatch.operators.selection import filter_products, last_n_periods
 
 JAN = dt.date(2024, 1, 1)
 
