@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.operators.binning import DEV_QUANTILES_CTE, grade_sql
+from scorewatch.sources.schemas import LOAN_MONTHS
 from scorewatch.functions.expressions import (
     is_binary_target,
     money_label,
@@ -391,3 +392,15 @@ SELECT period, risk_grade, count(*) AS n, avg(score1) / 1000.0 AS pd,
        avg(bad) FILTER (WHERE bad IN (0, 1)) - avg(score1) / 1000.0 AS gap
 FROM g WHERE risk_grade IS NOT NULL GROUP BY period, risk_grade
 """
+
+
+def profile_sql(table: str, schema) -> str:
+    """DuckDB SQL profiling every column of ``table`` (for tests)."""
+    parts = [
+        f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+        f"count(*) AS n_rows, count(*) - count(\"{f.name}\") AS n_nulls FROM {table}"
+        for f in schema.fields
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+PROFILE_COLUMNS_SQL = profile_sql("loan_months", LOAN_MONTHS)

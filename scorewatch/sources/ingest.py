@@ -172,3 +172,24 @@ def ingest_applicants(spark: SparkSession, source: str, table_root: str) -> Inge
     raw = load_table(spark, source, schemas.APPLICANTS)
     table, quarantine = resolve_applicants(raw)
     return _write_staged(spark, table, quarantine, table_root, schemas.APPLICANTS, [])
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for tests
+# --------------------------------------------------------------------------
+
+INGEST_LOAN_SNAPSHOTS_SQL = """
+WITH good AS (
+  SELECT * FROM loan_months
+  WHERE loan_id IS NOT NULL AND period IS NOT NULL AND loaded_at IS NOT NULL AND day(period) = 1
+    AND (bad IS NULL OR bad IN (0, 1))
+    AND (score1 IS NULL OR score1 BETWEEN 0 AND 1000) AND (score2 IS NULL OR score2 BETWEEN 0 AND 1000)),
+d AS (SELECT DISTINCT * FROM good),
+top AS (SELECT * FROM d QUALIFY rank() OVER (PARTITION BY loan_id, period ORDER BY loaded_at DESC, source_file DESC) = 1)
+SELECT * FROM top QUALIFY count(*) OVER (PARTITION BY loan_id, period) = 1
+"""
+
+INGEST_APPLICANTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM applicants WHERE applicant_id IS NOT NULL AND bad IN (0, 1))
+SELECT * FROM d QUALIFY count(*) OVER (PARTITION BY applicant_id) = 1
+"""

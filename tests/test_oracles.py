@@ -6,6 +6,7 @@ from compare import assert_same_rows, duck
 from scorewatch.operators import binning, kpis, performance, scorecard, selection, stability
 from scorewatch.plans import jobs, reports
 from scorewatch.plans import queries as q
+from scorewatch.sources import ingest
 
 CASES = {
     "load_portfolio": (q.load_portfolio, "SELECT * FROM loan_months"),
@@ -57,6 +58,9 @@ CASES = {
     "score_loans": (q.score_loans, scorecard.SCORE_LOANS_SQL),
     "model_monitoring_summary": (q.model_monitoring_summary, reports.MODEL_MONITORING_SUMMARY_SQL),
     "resolve_report_requests": (q.resolve_report_requests, jobs.RESOLVE_REPORT_REQUESTS_SQL),
+    "ingest_loan_snapshots": (q.ingest_loan_snapshots, ingest.INGEST_LOAN_SNAPSHOTS_SQL),
+    "ingest_applicants": (q.ingest_applicants, ingest.INGEST_APPLICANTS_SQL),
+    "profile_columns": (q.profile_columns, kpis.PROFILE_COLUMNS_SQL),
 }
 
 
