@@ -51,8 +51,14 @@ def score_baseline(
     ).where(F.col("score_bin").isNotNull())
     counts = stacked.groupBy("model", "score_bin").agg(F.count(F.lit(1)).alias("n_dev"))
     n_bins = {m: len(breaks[m]) - 1 for m in models}
-    grid = dev.sparkSession.createDataFrame(
-        [(m, k) for m in models for k in range(1, n_bins[m] + 1)], "model string, score_bin int"
+    most = max(n_bins.values())
+    grid = (
+        dev.sparkSession.range(1, most + 1)
+        .select(F.col("id").cast("int").alias("score_bin"), F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+        .where(
+            F.coalesce(*[F.when(F.col("model") == m, F.lit(n)) for m, n in n_bins.items()]) >= F.col("score_bin")
+        )
+        .select("model", "score_bin")
     )
     full = grid.join(F.broadcast(counts), ["model", "score_bin"], "left").select(
         "model", "score_bin", F.coalesce("n_dev", F.lit(0)).cast("long").alias("n_dev")

@@ -7,7 +7,9 @@ from scorewatch.plans import queries as q
 from scorewatch.plans.reports import Monitor
 from scorewatch.sources import catalog
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = (
+    "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF", "ExistingRDD",
+)
 
 
 def plan_text(df) -> str:
