@@ -164,11 +164,14 @@ def stream_loan_snapshots(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start (or resume) the snapshot stream from ``landing`` into ``table_root``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running and picks up files as they arrive.
+    otherwise it keeps running and picks up files as they arrive. With
+    ``compact_every`` = k, every k-th batch also folds the log into a new
+    snapshot (see :func:`compact`).
     """
     reader = spark.readStream.schema(schemas.LOAN_MONTHS).format("parquet")
     if max_files_per_trigger:
@@ -181,6 +184,8 @@ def stream_loan_snapshots(
         checked = batch.withColumn("reason", snapshot_reason(batch))
         _append_batch(checked.where(F.col("reason").isNotNull()), q_root, batch_id, ())
         _append_batch(checked.where(F.col("reason").isNull()).drop("reason"), log_root, batch_id)
+        if compact_every and (batch_id + 1) % int(compact_every) == 0:
+            compact(batch.sparkSession, table_root)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
