@@ -413,8 +413,7 @@ def dashboard_refresh(
     resolved = resolve_report_requests(requests, panel, terms)
     valid = requests.join(resolved.where("valid"), "request_id", "left_semi")
     mon = Monitor(panel, terms)
-    mon._score_baseline = mon.score_baseline.persist()
-    mon._variable_baseline = mon.variable_baseline.persist()
+    mon.persist_baselines()
     cached: list[DataFrame] = []
     try:
         tables = dashboard_tables(mon, valid, cached=cached)
@@ -425,8 +424,7 @@ def dashboard_refresh(
     finally:
         for df in cached:
             df.unpersist()
-        mon._score_baseline.unpersist()
-        mon._variable_baseline.unpersist()
+        mon.release_baselines()
     return spark.createDataFrame(paths, "report string, path string")
 
 

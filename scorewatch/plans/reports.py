@@ -84,6 +84,21 @@ class Monitor:
             )
         return self._variable_baseline
 
+    def persist_baselines(self) -> None:
+        """Keep the development baselines for reuse by many reports.
+
+        They are small aggregates; a lost executor only makes Spark
+        recompute them from the development months.
+        """
+        self._score_baseline = self.score_baseline.persist()
+        if self._terms is not None or self._cards is not None:
+            self._variable_baseline = self.variable_baseline.persist()
+
+    def release_baselines(self) -> None:
+        for df in (self._score_baseline, self._variable_baseline):
+            if df is not None:
+                df.unpersist()
+
     def slice(self, products=None, last_n=None, model="score1", extra: Sequence[str] = ()) -> DataFrame:
         return self.portfolio.slice(products, last_n, model, extra)
 
