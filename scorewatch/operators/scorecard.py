@@ -194,7 +194,7 @@ def fit_scorecard(
     order; base levels get coefficient 0. Raises FitError when a coefficient
     is not identifiable or the maximum does not exist (separation). With
     ``strict=False`` a separated fit is kept as the solver leaves it (very
-    large coefficients for the separating levels), as R's ``glm`` does.
+    large coefficients for the separating levels) instead of failing.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression

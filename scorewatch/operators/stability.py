@@ -7,7 +7,7 @@ model, so it is broadcast; variable baselines are left to adaptive execution,
 which broadcasts them when their measured size is small and shuffles
 otherwise.
 
-PSI terms follow the reference convention: a band absent from a period adds
+PSI terms follow these conventions: a band absent from a period adds
 nothing, a value unseen in development adds nothing but counts in the
 shares, and an empty development band with production rows is +Infinity.
 """

@@ -32,7 +32,7 @@ from scorewatch.sources import catalog, export, ingest, registry
 
 SEED = 42
 DEFAULT_VARIABLE = "age"
-# The reference's four products are weighted sqrt(4), sqrt(3), sqrt(2) and 1.
+# Weights of the four product lines when rows are assigned at random: sqrt(4), sqrt(3), sqrt(2) and 1.
 PRODUCT_WEIGHTS = {"consumer": 4**0.5, "card": 3**0.5, "auto": 2**0.5, "sme": 1.0}
 
 
@@ -383,7 +383,7 @@ def fit_and_score_portfolio(spark, data_dir):
 
 
 def development_sample(spark, data_dir):
-    """score1's reference segment: 1,000 development loan-months."""
+    """1,000 loan-months of score1's development segment."""
     panel = _panel(spark, data_dir)
     dev = binning.development_rows(panel)
     return sampling.development_sample(

@@ -20,6 +20,7 @@ def _norm(rows):
 def setup(spark, sf001):
     panel = catalog.load_portfolio(spark, f"{sf001}/loan_months.parquet")
     terms = catalog.load_scorecard_terms(spark, f"{sf001}/scorecard_terms.parquet")
+    # made-up saved requests, including a null list entry and an empty list
     requests = spark.createDataFrame(
         [
             (1, None, "a", None, None, "score1", "age"),

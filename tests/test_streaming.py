@@ -12,6 +12,7 @@ JAN = dt.date(2024, 1, 1)
 T0 = dt.datetime(2024, 2, 1, 8, 0, 0, 250000)
 
 
+# Made-up loan snapshot rows for the tests.
 def row(loan_id, loaded_at, balance=1_000_000, source="d1", period=JAN, bad=0, remarks=None):
     values = dict(
         loan_id=loan_id, period=period, product="card", branch_id=1001, applicant_id=1, sex="F", age=30,
