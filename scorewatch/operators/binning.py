@@ -247,7 +247,7 @@ def quantile_bins(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests: breaks of the 2019 rows, bands and grades
+# Equivalent SQL (DuckDB) for tests: breaks of the 2019 rows, bands and grades
 # --------------------------------------------------------------------------
 
 _DECILE_LIST = "[0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]"

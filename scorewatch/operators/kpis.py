@@ -293,7 +293,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the whole portfolio, for tests
+# Equivalent SQL (DuckDB) over the whole portfolio, for tests
 # --------------------------------------------------------------------------
 
 _PROVISION_SQL_EXPR = "balance::DOUBLE * lgd * (score1 + score2)::DOUBLE / 2000.0"

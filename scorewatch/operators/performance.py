@@ -270,7 +270,7 @@ def backtest(slice_df: DataFrame, lag: int = 13) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests. AUC uses the rank-sum (Mann-Whitney)
+# Equivalent SQL (DuckDB) for tests. AUC uses the rank-sum (Mann-Whitney)
 # form with mid-ranks for ties, an independent route to the same number.
 # --------------------------------------------------------------------------
 

@@ -336,7 +336,7 @@ def terms_frame(spark: SparkSession, card: Scorecard) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests: score1's stored card applied to every row
+# Equivalent SQL (DuckDB) for tests: score1's stored card applied to every row
 # --------------------------------------------------------------------------
 
 SCORE_LOANS_SQL = """

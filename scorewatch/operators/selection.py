@@ -250,7 +250,7 @@ def product_domain(df: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests
+# Equivalent SQL (DuckDB) for tests
 # --------------------------------------------------------------------------
 
 FILTER_PRODUCTS_SQL = "SELECT * FROM loan_months WHERE product IN ('consumer', 'card')"

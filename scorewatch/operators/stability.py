@@ -253,7 +253,7 @@ def variable_drift_alerts(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests, over the whole portfolio and score1
+# Equivalent SQL (DuckDB) for tests, over the whole portfolio and score1
 # --------------------------------------------------------------------------
 
 SCORE_BASELINE_SQL = f"""

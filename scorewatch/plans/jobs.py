@@ -428,7 +428,7 @@ def dashboard_refresh(
     return spark.createDataFrame(paths, "report string, path string")
 
 
-# Reference SQL (DuckDB) for tests: requests checked against the data and cards.
+# Equivalent SQL (DuckDB) for tests: requests checked against the data and cards.
 RESOLVE_REPORT_REQUESTS_SQL = """
 WITH n AS (SELECT count(DISTINCT period) AS n_all FROM loan_months),
 v AS (SELECT DISTINCT model, variable FROM scorecard_terms WHERE variable <> '(intercept)'),

@@ -248,7 +248,7 @@ class Monitor:
         return stability.bin_share_by_period(self.panel, model, self.breaks[model])
 
 
-# Reference SQL (DuckDB) for tests: the monitoring summary of both models.
+# Equivalent SQL (DuckDB) for tests: the monitoring summary of both models.
 MODEL_MONITORING_SUMMARY_SQL = f"""
 WITH {DEV_QUANTILES_CTE.strip()},
 stacked AS (

@@ -175,7 +175,7 @@ def ingest_applicants(spark: SparkSession, source: str, table_root: str) -> Inge
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests
+# Equivalent SQL (DuckDB) for tests
 # --------------------------------------------------------------------------
 
 INGEST_LOAN_SNAPSHOTS_SQL = """

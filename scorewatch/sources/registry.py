@@ -2,7 +2,7 @@
 
 A registry folder holds one versioned table per part (``terms``, ``breaks``,
 ``score_baseline``, ``variable_baseline``), so later runs reuse fitted cards
-and their development references without refitting.
+and their development baselines without refitting.
 """
 
 from __future__ import annotations
