@@ -47,6 +47,30 @@ class Monitor:
         self._score_baseline = score_baseline
         self._variable_baseline = variable_baseline
 
+    @classmethod
+    def from_registry(cls, spark, panel: DataFrame, registry_root: str, **kwargs) -> "Monitor":
+        """A monitor using the terms, breaks and baselines saved in a registry.
+
+        Parts that were never saved are computed from the panel as usual.
+        """
+        from scorewatch.operators.binning import collect_breaks
+        from scorewatch.sources import registry
+
+        terms = registry.load_part(spark, registry_root, "terms")
+        breaks = collect_breaks(registry.load_part(spark, registry_root, "breaks")) or None
+        score_base = registry.load_part(spark, registry_root, "score_baseline")
+        var_base = registry.load_part(spark, registry_root, "variable_baseline")
+        has_score_base = score_base.limit(1).count() > 0
+        has_var_base = var_base.limit(1).count() > 0
+        return cls(
+            panel,
+            terms,
+            breaks=breaks,
+            score_baseline=score_base if has_score_base else None,
+            variable_baseline=var_base if has_var_base else None,
+            **kwargs,
+        )
+
     # -- shared inputs ----------------------------------------------------
 
     @property

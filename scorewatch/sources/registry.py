@@ -37,3 +37,20 @@ def save_part(df: DataFrame, root: str, part: str) -> str:
     if part not in PARTS:
         raise ValueError(f"unknown registry part '{part}'")
     return write_version(df, f"{root.rstrip('/')}/{part}")
+
+
+PART_SCHEMAS = {
+    "breaks": "model string, position int, brk double",
+    "score_baseline": "model string, score_bin int, n_dev bigint, p_dev double",
+    "variable_baseline": "model string, variable string, value string, n_dev bigint, p_dev double",
+}
+
+
+def load_part(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """The current version of a registry part (empty when never saved)."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    if part == "terms":
+        return load_terms(spark, root)
+    schema = _parse_datatype_string(PART_SCHEMAS[part])
+    return read_current(spark, f"{root.rstrip('/')}/{part}", schema)

@@ -1,5 +1,7 @@
 """Scorecard fitting against an independent Newton solver, and scoring rules."""
 
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from scorewatch import config
 from scorewatch.operators import binning
 from scorewatch.operators.scorecard import FitError, fit_scorecard, load_scorecards, quantile_bin_inputs
 from scorewatch.plans import jobs
-from scorewatch.sources import catalog
+from scorewatch.plans.reports import Monitor
+from scorewatch.sources import catalog, registry
 
 
 def newton_logit(X, y, w, iters=50):
@@ -77,3 +80,19 @@ def test_lowest_bin_takes_its_low_bound(spark, sf001):
     age = load_scorecards(terms)["score1"].variables["age"]
     df = spark.createDataFrame([(18,), (29,), (30,), (17,)], "age int")
     assert [r[0] for r in df.select(age.value()).collect()] == ["[18,29]", "[18,29]", "(29,38]", None]
+
+
+def test_monitor_from_registry(spark, sf001):
+    root = tempfile.mkdtemp(prefix="scorewatch-registry-")
+    panel = catalog.load_portfolio(spark, f"{sf001}/loan_months.parquet")
+    terms = catalog.load_scorecard_terms(spark, f"{sf001}/scorecard_terms.parquet")
+    mon = Monitor(panel, terms)
+    registry.save_terms(terms, root)
+    rows = [(m, i, b) for m, bs in mon.breaks.items() for i, b in enumerate(bs)]
+    registry.save_part(spark.createDataFrame(rows, "model string, position int, brk double"), root, "breaks")
+    registry.save_part(mon.score_baseline, root, "score_baseline")
+    registry.save_part(mon.variable_baseline, root, "variable_baseline")
+    stored = Monitor.from_registry(spark, panel, root)
+    assert stored.breaks == mon.breaks
+    assert sorted(stored.score_psi(last_n=12).collect()) == sorted(mon.score_psi(last_n=12).collect())
+    assert sorted(stored.variables_psi(model="score2").collect()) == sorted(mon.variables_psi(model="score2").collect())
