@@ -77,9 +77,17 @@ def load_table(
 
     ``required`` defaults to every declared column. Optional declared columns
     that are absent come back as nulls; present ones are cast to their
-    declared type (only widening casts pass the check).
+    declared type (only widening casts pass the check). Parquet and ORC are
+    checked from their footers; csv and json are read at the declared schema.
     """
     required = list(schema.fieldNames() if required is None else required)
+    if fmt in ("csv", "json"):
+        # Text formats carry no types: read at the declared schema. A csv
+        # header that does not name the declared columns fails the read.
+        reader = spark.read.format(fmt).schema(schema)
+        if fmt == "csv":
+            reader = reader.option("header", "true").option("enforceSchema", "false")
+        return reader.load(path)
     raw = spark.read.format(fmt).load(path)
     check_schema(raw.schema, schema, required)
     present = set(raw.columns)
