@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from scorewatch import config
-from scorewatch.functions.expressions import psi_shift, round_half_even
+from scorewatch.functions.expressions import is_binary_target, psi_shift, round_half_even
 from scorewatch.operators import kpis, performance, stability
 from scorewatch.operators.binning import DEV_QUANTILES_CTE, band_sql
 from scorewatch.operators.scorecard import Scorecard, load_scorecards
@@ -228,10 +228,22 @@ class Monitor:
                 )
             ),
         )
-        disc = performance.discrimination(
-            performance.score_histogram(stacked, ["model", "period"]), ["model", "period"]
+        # One grouping of the stacked rows feeds the histogram (KS, AUC) and the
+        # band counts (PSI); each branch reads only the few columns it needs
+        # and is reduced map-side before its small shuffle.
+        ok = is_binary_target("bad") & F.col("score").isNotNull()
+        cells = stacked.groupBy("model", "period", "score", "score_bin").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(ok & (F.col("bad") == 1), 1)).alias("b"),
+            F.count(F.when(ok & (F.col("bad") == 0), 1)).alias("g"),
         )
-        counts = stacked.groupBy("model", "period", "score_bin").agg(F.count(F.lit(1)).alias("n"))
+        hist = (
+            cells.withColumn("score", F.when((F.col("b") + F.col("g")) > 0, F.col("score")))
+            .groupBy("model", "period", "score")
+            .agg(F.sum("b").cast("long").alias("b"), F.sum("g").cast("long").alias("g"))
+        )
+        disc = performance.discrimination(hist, ["model", "period"])
+        counts = cells.groupBy("model", "period", "score_bin").agg(F.sum("n").alias("n"))
         w_total = F.sum("n").over(Window.partitionBy("model", "period"))
         shares = counts.withColumn("p", F.col("n") / w_total)
         base = F.broadcast(self.score_baseline.select("model", "score_bin", "p_dev"))
