@@ -1,8 +1,9 @@
 """Filters, projections and reshaping of the loan panel.
 
-The report slice is built the way Catalyst likes it: a product predicate that
-is pushed into the Parquet scan, and a broadcast semi-join against the set of
-the latest n periods (at most n rows, so its size is bounded by the request).
+The report slice is built the way Catalyst likes it: a product predicate and
+an ``IN`` list of the latest n periods (at most n dates, found by one small
+job), both pushed into the Parquet scan, so a period-partitioned panel reads
+only the requested months.
 """
 
 from __future__ import annotations
@@ -56,10 +57,18 @@ def latest_periods(df: DataFrame, n: int | None) -> DataFrame | None:
 
 
 def keep_periods(df: DataFrame, periods: DataFrame | None) -> DataFrame:
-    """Semi-join on a small period set; the set has at most n rows."""
+    """Rows whose period is in a small period set (at most n dates).
+
+    The dates are collected (one small job returning at most n values) and
+    applied as an ``IN`` filter, so a panel partitioned by period reads only
+    those partitions and Parquet skips other row groups.
+    """
     if periods is None:
         return df
-    return df.join(F.broadcast(periods), "period", "left_semi").select(*df.columns)
+    dates = [r[0] for r in periods.collect()]
+    if not dates:
+        return df.where(F.lit(False))
+    return df.where(F.col("period").isin(dates))
 
 
 def last_n_periods(df: DataFrame, n: int | None) -> DataFrame:

@@ -29,8 +29,10 @@ def test_no_python_in_plan(spark, sf001, name):
 def test_product_filter_reaches_the_scan(spark, sf001):
     mon = Monitor(catalog.load_portfolio(spark, f"{sf001}/loan_months.parquet"))
     text = plan_text(mon.monthly_balance(products=["card"], last_n=12))
-    assert "PushedFilters: [IsNotNull(product), In(product, [card])" in text or "EqualTo(product,card)" in text, text
-    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+    scan = text[text.index("FileScan parquet"):].split("\n")[0]
+    pushed = scan[scan.index("PushedFilters"):]
+    assert "IsNotNull(product)" in pushed and "In(period" in pushed, scan
+    assert "EqualTo(product,card)" in pushed or "= card)" in text, text
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
@@ -65,3 +67,14 @@ def test_variable_psi_equals_its_rows_in_variables_psi(spark, sf001):
     assert sorted(allv.collect()) == sorted(one.collect())
     with pytest.raises(ValueError):
         mon.variable_psi("income", model="score2")
+
+
+def test_latest_periods_prune_partitions(spark, sf001, scratch):
+    panel = catalog.load_portfolio(spark, f"{sf001}/loan_months.parquet")
+    panel.write.partitionBy("period").parquet(f"{scratch}/panel")
+    stored = catalog.load_portfolio(spark, f"{scratch}/panel")
+    df = Monitor(stored).monthly_balance(last_n=3)
+    text = plan_text(df)
+    scan = text[text.index("FileScan parquet"):].split("\n")[0]
+    assert "PartitionFilters: [" in scan and "period" in scan[scan.index("PartitionFilters"):], scan
+    assert df.count() == 3
