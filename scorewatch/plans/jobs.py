@@ -324,13 +324,20 @@ def monthly_monitoring_run(
 # --------------------------------------------------------------------------
 
 
-def resolve_report_requests(requests: DataFrame, panel: DataFrame, terms: DataFrame) -> DataFrame:
+def resolve_report_requests(
+    requests: DataFrame,
+    panel: DataFrame,
+    terms: DataFrame,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """request_id, valid, reason, n_periods for every stored request.
 
-    Rules, first failure wins: 'unknown model', 'bad last_n', 'unknown
-    variable'. n_periods is how many distinct periods the request selects.
+    Rules, first failure wins: 'unknown model' (not a score column of the
+    panel; ``columns`` are the stored column names, by default the panel's),
+    'bad last_n', 'unknown variable' (not a variable of the model's card).
+    n_periods is how many distinct periods the request selects.
     """
-    models = score_column_names(panel.columns)
+    models = score_column_names(columns if columns is not None else panel.columns)
     n_all = panel.select("period").where(F.col("period").isNotNull()).distinct().count()
     variables = (
         terms.where(F.col("variable") != "(intercept)")

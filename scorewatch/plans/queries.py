@@ -118,8 +118,13 @@ def ungraded_loans(spark, data_dir):
     return selection.ungraded_loans(_monitor(spark, data_dir).portfolio)
 
 
+def _stored_columns(spark, data_dir) -> list[str]:
+    """Column names of the stored loan panel (read from the file footers)."""
+    return spark.read.parquet(_path(data_dir, "loan_months")).columns
+
+
 def score_columns(spark, data_dir):
-    return selection.score_columns(spark, _panel(spark, data_dir))
+    return selection.score_columns(spark, spark.read.parquet(_path(data_dir, "loan_months")))
 
 
 def unpivot_variables(spark, data_dir):
@@ -425,7 +430,10 @@ def build_demo_panel(spark, data_dir):
 
 def resolve_report_requests(spark, data_dir):
     return jobs.resolve_report_requests(
-        _requests(spark, data_dir), _panel(spark, data_dir), _terms(spark, data_dir)
+        _requests(spark, data_dir),
+        _panel(spark, data_dir),
+        _terms(spark, data_dir),
+        _stored_columns(spark, data_dir),
     )
 
 

@@ -201,3 +201,10 @@ def test_model_card_scores_match_stored_terms(spark, sf001):
     }
     assert cards["score1"].variables["age"].binned
     assert not cards["score1"].variables["marital_status"].binned
+
+
+def test_score_column_names():
+    from scorewatch.operators.selection import score_column_names
+
+    cols = ["score1", "score2", "score1_bin", "Score1", "score", "new_score12", "score３", "scores1"]
+    assert score_column_names(cols) == ["score1", "score2", "new_score12"]
