@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch import config
-from scorewatch.operators import binning, kpis, performance, sampling, selection, stability
+from scorewatch.operators import binning, kpis, performance, sampling, selection
 from scorewatch.operators.scorecard import (
     fit_scorecard as _fit,
     load_scorecards,
