@@ -129,3 +129,11 @@ def test_hot_loan_month_of_copies(spark):
     kept, quarantine = ingest.resolve_snapshots(spark.createDataFrame(rows, schemas.LOAN_MONTHS))
     got = {r.loan_id: r.balance for r in kept.collect()}
     assert len(got) == 4001 and got[1] == 9 and quarantine.count() == 0
+
+
+def test_tied_versions_differing_only_in_null_positions_conflict(spark):
+    a = panel_row(loan_id=1, age=30, months_in_residence=None)
+    b = panel_row(loan_id=1, age=None, months_in_residence=30)
+    kept, quarantine = ingest.resolve_snapshots(spark.createDataFrame([a, b], schemas.LOAN_MONTHS))
+    assert kept.count() == 0
+    assert sorted(r.reason for r in quarantine.collect()) == ["conflicting versions"] * 2
