@@ -94,3 +94,34 @@ def psi_shift(c: str | Column, minor: float = 10.0, major: float = 25.0) -> Colu
         .when(x < F.lit(major), F.lit("minor"))
         .otherwise(F.lit("major"))
     )
+
+
+def null_mask(cols) -> list[Column]:
+    """Which columns are null, as bit masks of up to 62 columns each.
+
+    Spark's hash functions skip null values, so rows that differ only in
+    where their nulls are would otherwise hash alike.
+    """
+    masks = []
+    for start in range(0, len(cols), 62):
+        bits = [
+            F.when(col_(f"`{c}`").isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+            for i, c in enumerate(cols[start:start + 62])
+        ]
+        total = bits[0]
+        for b in bits[1:]:
+            total = total + b
+        masks.append(total)
+    return masks
+
+
+def row_hash(cols, second: bool = False) -> Column:
+    """Non-negative hash of whole rows over ``cols``, null positions included.
+
+    ``second`` gives an independent 32-bit hash (murmur3) for use alongside
+    the default 63-bit one (xxhash64).
+    """
+    c = [col_(f"`{x}`") for x in cols] + null_mask(list(cols))
+    if second:
+        return F.hash(*c).cast("long") + F.lit(2**31)
+    return F.shiftright(F.xxhash64(*c), 1)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scorewatch.functions.expressions import keyed_uniform
+from scorewatch.functions.expressions import keyed_uniform, row_hash
 
 
 class SampleError(ValueError):
@@ -48,7 +48,7 @@ def with_copy_number(
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__k")).withColumn(
-        "__row", F.xxhash64(*cols)
+        "__row", row_hash(df.columns)
     )
     few = counted.where(F.col("__k") <= chunk).select(
         *cols, "__row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__k"))).alias(name)

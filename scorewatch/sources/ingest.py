@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewatch.functions.expressions import row_hash
 from scorewatch.sources import schemas
 from scorewatch.sources.tables import load_table, read_version, write_version
 
@@ -73,32 +74,9 @@ def snapshot_reason(df: DataFrame) -> Column:
     )
 
 
-def _null_mask(cols) -> list[Column]:
-    """Which columns are null, as bit masks of up to 62 columns each.
-
-    Spark's hashes skip null values, so without the mask rows that differ
-    only in where their nulls are would hash alike.
-    """
-    masks = []
-    for start in range(0, len(cols), 62):
-        bits = [
-            F.when(F.col(f"`{c}`").isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-            for i, c in enumerate(cols[start:start + 62])
-        ]
-        total = bits[0]
-        for b in bits[1:]:
-            total = total + b
-        masks.append(total)
-    return masks
-
-
 def _row_hash(cols) -> list[Column]:
     """Two independent hashes of the whole row (96 bits), non-negative."""
-    c = [F.col(f"`{x}`") for x in cols] + _null_mask(list(cols))
-    return [
-        F.shiftright(F.xxhash64(*c), 1).alias("h1"),
-        (F.hash(*c).cast("long") + F.lit(2**31)).alias("h2"),
-    ]
+    return [row_hash(cols).alias("h1"), row_hash(cols, second=True).alias("h2")]
 
 
 def latest_versions(
