@@ -137,3 +137,13 @@ def test_tied_versions_differing_only_in_null_positions_conflict(spark):
     kept, quarantine = ingest.resolve_snapshots(spark.createDataFrame([a, b], schemas.LOAN_MONTHS))
     assert kept.count() == 0
     assert sorted(r.reason for r in quarantine.collect()) == ["conflicting versions"] * 2
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_export_keeps_special_doubles(spark, scratch, fmt):
+    rows = [panel_row(loan_id=i, lgd=v) for i, v in enumerate([float("nan"), float("inf"), -float("inf"), 0.1 + 0.2, None])]
+    df = spark.createDataFrame(rows, schemas.LOAN_MONTHS)
+    _, back = export.export_report(df, f"{scratch}/out", fmt)
+    got = {r.loan_id: r.lgd for r in back.collect()}
+    assert got[0] != got[0]  # NaN stays NaN
+    assert got[1] == float("inf") and got[2] == -float("inf") and got[3] == 0.1 + 0.2 and got[4] is None
