@@ -53,3 +53,13 @@ def test_score_portfolio_saves_registry(spark, sf001, scratch):
     base = registry.load_part(spark, f"{scratch}/registry", "score_baseline")
     sums = {r.model: r.s for r in base.groupBy("model").agg(F.sum("p_dev").alias("s")).collect()}
     assert all(abs(v - 1.0) < 1e-12 for v in sums.values())
+
+
+def test_monitoring_run_equals_summary_rows(spark, sf001, scratch):
+    from scorewatch.plans.reports import Monitor
+
+    panel = catalog.load_portfolio(spark, f"{sf001}/loan_months.parquet")
+    month = dt.date(2024, 6, 1)
+    run = jobs.monthly_monitoring_run(spark, panel, month, f"{scratch}/history").collect()
+    summary = Monitor(panel).model_monitoring_summary().where(F.col("period") == F.lit(month)).collect()
+    assert sorted(map(tuple, run)) == sorted(map(tuple, summary))
