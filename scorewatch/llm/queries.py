@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm import bpe, html, langid, lines, quality, urls
+from scorewatch.llm import bpe, html, jaccard, langid, lines, quality, urls
 
 URL_RULES = (
     urls.Rule("com", "/", "allow"),
@@ -54,3 +54,8 @@ def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html.extract(_table(spark, data_dir, "pages"), "page_id", "url", "html")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return jaccard.near_duplicates(_table(spark, data_dir, "documents"))
