@@ -52,14 +52,43 @@ def _common_tokens(rows: DataFrame) -> np.ndarray:
     return np.sort(top["token"].to_numpy(np.int64).view(np.uint64))
 
 
+def _leading(sets: list[np.ndarray], common: np.ndarray) -> list[np.ndarray]:
+    """Of each set the first tokens by hash, common ones last: so many that two similar sets meet in them."""
+    out = []
+    for tokens in sets:
+        keys = tokens >> np.uint64(2)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+            keys = np.where(common[at] == tokens, keys | _COMMON, keys)
+        out.append(np.sort(keys)[: len(keys) - -(-len(keys) * PERCENT // 100) + 1] if len(keys) else keys)
+    return out
+
+
+def _leading_tokens(rows: DataFrame, common: np.ndarray) -> DataFrame:
+    """A row for each text and leading token."""
+    shared = rows.sparkSession.sparkContext.broadcast(common)
+
+    def work(batches):
+        for b in batches:
+            for first, part in grams.runs(b.column(1)):
+                leads = _leading(_sets(part), shared.value)
+                docs = b.column(0).slice(first, len(part)).take(
+                    pa.array(np.repeat(np.arange(len(leads)), [len(x) for x in leads]))
+                )
+                tokens = np.concatenate([np.zeros(0, np.uint64), *leads])
+                yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), docs], names=["token", "doc"])
+
+    return rows.where("doc is not null").mapInArrow(work, "token long, doc long")
+
+
 def _profiles(rows: DataFrame, common: np.ndarray) -> DataFrame:
-    """Per text: size and fingerprint of its set, min-hash bands, and the leading tokens as order keys."""
+    """Per text: size and fingerprint of its set, min-hash bands, and the last of its leading tokens."""
     shared = rows.sparkSession.sparkContext.broadcast(common)
     seeds = grams.mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
-    schema = "doc long, n long, f1 long, f2 long, bands array<long>, lead array<long>"
+    schema = "doc long, n long, f1 long, f2 long, bands array<long>, last long"
 
     def work(batches):
-        last = shared.value
+        common = shared.value
         for b in batches:
             for first, part in grams.runs(b.column(1)):
                 sets = _sets(part)
@@ -75,28 +104,20 @@ def _profiles(rows: DataFrame, common: np.ndarray) -> DataFrame:
                     low = np.zeros(len(n), np.uint64)
                     low[n > 0] = over(np.minimum, grams.mix(flat ^ seed))
                     bands[:, k // ROWS] = grams.mix(bands[:, k // ROWS] + low + np.uint64(k // ROWS))
-                keys = flat >> np.uint64(2)
-                if len(last):
-                    at = np.minimum(np.searchsorted(last, flat), len(last) - 1)
-                    keys = np.where(last[at] == flat, keys | _COMMON, keys)
-                lead = [
-                    np.sort(k)[: len(k) - -(-len(k) * PERCENT // 100) + 1] if len(k) else k
-                    for k in np.split(keys, np.cumsum(n)[:-1])
-                ]
+                ends = [lead[-1] if len(lead) else 0 for lead in _leading(sets, common)]
                 ints = lambda x: pa.array(np.ascontiguousarray(x).view(np.int64))
-                lists = lambda xs, sizes: pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), ints(np.concatenate([keys[:0], *xs]))
-                )
                 yield pa.RecordBatch.from_arrays(
                     [
                         b.column(0).slice(first, len(part)).cast(pa.int64()),
                         pa.array(n),
                         ints(spread[0]),
                         ints(spread[1]),
-                        lists(list(bands), [BANDS] * len(n)),
-                        lists(lead, [len(x) for x in lead]),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(len(n) + 1, dtype=np.int32) * BANDS), ints(bands.reshape(-1))
+                        ),
+                        ints(np.array(ends, np.uint64)),
                     ],
-                    names=["doc", "n", "f1", "f2", "bands", "lead"],
+                    names=["doc", "n", "f1", "f2", "bands", "last"],
                 )
 
     return rows.mapInArrow(work, schema)
@@ -126,18 +147,24 @@ def similar(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _bucket_pairs(texts: DataFrame) -> DataFrame:
-    """Each text with the smallest and the largest key of its min-hash buckets."""
+    """Each text with four texts of each of its min-hash buckets: the first and last by key and by its hash."""
     banded = texts.select("doc", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where("lo < hi")
-    found = banded.join(ends, "band").select("doc", F.explode(F.array("lo", "hi")).alias("b"))
+    order = F.xxhash64("doc")
+    ends = [F.min("doc"), F.max("doc"), F.min_by("doc", order), F.max_by("doc", order)]
+    ends = banded.groupBy("band").agg(F.count("*").alias("size"), F.array(*ends).alias("ends")).where("size > 1")
+    found = banded.join(ends, "band").select("doc", F.explode(F.array_distinct("ends")).alias("b"))
     return found.where("doc <> b").select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
 
 
-def _opened(texts: DataFrame) -> DataFrame:
+def _opened(tokens: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of texts of different groups that the token-group matrix can't rule out."""
-    tokens = texts.select("doc", "grp", "n", F.explode("lead").alias("token"))
+    # Dealt out once by token; the count and the join both read that.
+    tokens = tokens.repartition("token")
+    shared = tokens.groupBy("token").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where("lo < hi")
+    tokens = tokens.join(shared.select("token"), "token", "left_semi").join(texts.select("doc", "grp", "n"), "doc")
+    tokens = tokens.checkpoint()
     shared = tokens.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
-    tokens = tokens.join(shared.select("token"), "token", "left_semi").checkpoint()
+    tokens = tokens.join(shared.select("token"), "token", "left_semi")
     # One row of the matrix: a token, a group whose union holds it, the smallest member that does.
     matrix = tokens.groupBy("token", F.col("grp").alias("other")).agg(F.min("n").alias("least"))
     overlap = (
@@ -150,9 +177,10 @@ def _opened(texts: DataFrame) -> DataFrame:
     most = F.col("met") + F.ceil(F.col("n") * PERCENT / 100) - 1
     fewest = F.greatest(F.col("least"), F.ceil(F.col("n") * PERCENT / 100))
     qualify = overlap.where(most * (100 + PERCENT) >= PERCENT * (F.col("n") + fewest)).select("doc", "n", "other")
-    last = F.element_at("lead", -1)
-    members = texts.select(F.col("doc").alias("b"), F.col("grp").alias("other"), F.col("n").alias("m"), last.alias("end_b"))
-    ends = texts.select("doc", last.alias("end_a"))
+    members = texts.select(
+        F.col("doc").alias("b"), F.col("grp").alias("other"), F.col("n").alias("m"), F.col("last").alias("end_b")
+    )
+    ends = texts.select("doc", F.col("last").alias("end_a"))
     # The text whose leading tokens end first is the one that asks.
     return (
         qualify.join(members, "other")
@@ -175,16 +203,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     component. Other columns are left out.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    profiles = _profiles(rows, _common_tokens(rows)).checkpoint()
+    common = _common_tokens(rows)
+    profiles = _profiles(rows, common).checkpoint()
     sized = profiles.where("n > 0 and doc is not null")
     classes = sized.groupBy("n", "f1", "f2").agg(F.min("doc").alias("rep"))
     known = sized.join(classes, ["n", "f1", "f2"])
     copies = known.where("doc <> rep").select("doc", "rep")
-    texts = known.where("doc = rep").select("doc", "n", "bands", "lead").checkpoint()
+    texts = known.where("doc = rep").select("doc", "n", "bands", "last").checkpoint()
 
     first = components(similar(rows, _bucket_pairs(texts))).toDF("doc", "grp")
-    grouped = texts.join(first, "doc", "left").select("doc", "n", "lead", F.coalesce("grp", "doc").alias("grp"))
-    second = similar(rows, _opened(grouped.checkpoint()))
+    grouped = texts.join(first, "doc", "left").select("doc", "n", "last", F.coalesce("grp", "doc").alias("grp"))
+    second = similar(rows, _opened(_leading_tokens(rows, common), grouped.checkpoint()))
     links = copies.toDF("a", "b").union(first.toDF("a", "b")).union(second.select("a", "b"))
     found = components(links).toDF("doc", "component")
     return profiles.select("doc", "n").join(found, "doc", "left").select(

@@ -45,7 +45,7 @@ def _letters_only() -> np.ndarray:
 _LETTERS = _letters_only()
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Four-byte n-grams of the lower-cased letters with a blank around each text, and the index of each one's text."""
     lower = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
     blank, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
@@ -64,7 +64,7 @@ def _places(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return h & np.uint64(CELLS - 1), h >> np.uint64(40) & np.uint64(CELLS - 1)
 
 
-def _sample(labelled: DataFrame, text: str, language: str, order: str) -> DataFrame:
+def sample(labelled: DataFrame, text: str, language: str, order: str) -> DataFrame:
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     share = min(1.0, SAMPLE_ROWS / max(rows.count(), 1))
     return rows.where(F.pmod(F.xxhash64(order), F.lit(1 << 20)) < int(share * (1 << 20))) if share < 1 else rows
@@ -77,7 +77,7 @@ def fit(labelled: DataFrame, text: str, language: str, key: str) -> LanguageFilt
     counts are aggregated by Spark; the driver gets at most
     ``GRAMS_PER_LANGUAGE`` n-grams for each language.
     """
-    rows = _sample(labelled, text, language, key).select(
+    rows = sample(labelled, text, language, key).select(
         F.col(language).cast("string").alias("lang"), F.col(text).alias("text")
     )
 
@@ -86,7 +86,7 @@ def fit(labelled: DataFrame, text: str, language: str, key: str) -> LanguageFilt
             langs = b.column(0).dictionary_encode()
             names, code = langs.dictionary.to_pylist(), langs.indices.to_numpy()
             for first, part in grams.runs(b.column(1)):
-                gram, row = _grams(part)
+                gram, row = text_grams(part)
                 both, n = np.unique(code[row + first].astype(np.uint64) << np.uint64(32) | gram, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -165,7 +165,7 @@ def predict(docs: DataFrame, model: LanguageFilter, text: str, lang: str = "lang
 
 def _hits(texts: pa.Array, m: LanguageFilter) -> np.ndarray:
     """Per text and language, the share of n-grams found beyond the expected false hits."""
-    gram, row = _grams(texts)
+    gram, row = text_grams(texts)
     a, b = _places(gram)
     mask = m.cells[a] & m.cells[b]
     n = np.bincount(row, minlength=len(texts))

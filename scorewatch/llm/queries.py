@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm import bpe, html, jaccard, langid, lines, quality, urls
+from scorewatch.llm import bpe, embeddings, html, jaccard, langid, lines, mixing, passages, quality, urls
 
 URL_RULES = (
     urls.Rule("com", "/", "allow"),
@@ -59,3 +59,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return jaccard.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group and number of links of every vector."""
+    return embeddings.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every document goes into a mix that lifts the small languages."""
+    docs = _table(spark, data_dir, "documents")
+    return mixing.mix(docs, mixing.fit_classifier(docs, "text", "lang", "doc_id"))
