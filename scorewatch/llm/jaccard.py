@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewatch.llm import grams
@@ -158,10 +158,9 @@ def _bucket_pairs(texts: DataFrame) -> DataFrame:
 
 def _opened(tokens: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of texts of different groups that the token-group matrix can't rule out."""
-    # Dealt out once by token; the count and the join both read that.
-    tokens = tokens.repartition("token")
-    shared = tokens.groupBy("token").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where("lo < hi")
-    tokens = tokens.join(shared.select("token"), "token", "left_semi").join(texts.select("doc", "grp", "n"), "doc")
+    same = Window.partitionBy("token")
+    tokens = tokens.withColumns({"lo": F.min("doc").over(same), "hi": F.max("doc").over(same)}).where("lo < hi")
+    tokens = tokens.select("token", "doc").join(texts.select("doc", "grp", "n"), "doc")
     tokens = tokens.checkpoint()
     shared = tokens.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
     tokens = tokens.join(shared.select("token"), "token", "left_semi")
