@@ -23,7 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-CACHE_ENTRIES = 150_000  # of each generation of a cache
+CACHE_ENTRIES = 100_000  # of each generation of a cache
+ROWS = 256  # texts whose ids are held as Python objects at a time
 NEVER = 1 << 40  # rank of a pair that no merge joins
 
 VOCABULARY = "word_bpe_49k.json"
@@ -136,7 +137,7 @@ class WordBpe:
                 yield seen[chunk]
 
     def encode(self, text: str) -> list[int]:
-        return [int(i) for _, ids, _ in self.encoded(text) for i in ids.split()]
+        return list(map(int, " ".join([ids for _, ids, _ in self.encoded(text)]).split()))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by a blank, as the vocabulary has no decoder of its own."""
@@ -159,7 +160,7 @@ def _run(df: DataFrame, key: str, text: str, vocabulary: str, fields: T.StructTy
 
     def work(batches):
         bpe = WordBpe(spec.value)
-        for b in batches:
+        for b in (x.slice(i, ROWS) for x in batches for i in range(0, x.num_rows, ROWS)):
             rows = [make(bpe, t or "") for t in (x.as_py() for x in b.column(1))]
             columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([b.column(0), *columns], names=names)
