@@ -84,13 +84,13 @@ def _compare(t: pa.Table) -> pa.Table:
     """Links between two blocks: (vec, null, number of linked vectors) and edges (vec, other, 0) of a forest."""
     t = t.sort_by("vec")
     vec, weight, side = (t.column(c).to_numpy() for c in ("vec", "weight", "side"))
+    same = t.column("c")[0] == t.column("d")[0] and t.column("i")[0] == t.column("j")[0]
     sizes = np.array([len(u.as_buffer()) for u in t.column("unit")])
     left, right, total = [], [], np.zeros(len(vec), np.int64)
     for size in np.unique(sizes):  # vectors of different length have no cosine
         at = np.flatnonzero(sizes == size)
         x = np.array([np.frombuffer(t.column("unit")[int(i)].as_buffer()) for i in at])
         p = x @ _directions(x.shape[1])
-        same = side[at].max() == 0
         ask, have = np.flatnonzero(side[at] == 0), np.flatnonzero(side[at] == (0 if same else 1))
         order = np.argsort(p[have], axis=0, kind="stable")
         for start in range(0, len(ask) if len(have) else 0, 512):
