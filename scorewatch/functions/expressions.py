@@ -21,13 +21,14 @@ def round_half_even(c: str | Column, digits: int = 0) -> Column:
     """Round a double half to even at ``digits`` decimals.
 
     ``rint`` rounds half to even on the double itself, which is what the
-    monitoring reports need; Spark's ``round`` rounds half up.
+    monitoring reports need; Spark's ``round`` rounds half up. Adding 0.0
+    turns a negative zero into zero, so no label shows "-0".
     """
     x = col_(c).cast("double")
     if digits == 0:
-        return F.rint(x)
+        return F.rint(x) + F.lit(0.0)
     scale = float(10**digits)
-    return F.rint(x * F.lit(scale)) / F.lit(scale)
+    return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
 def round_exact_ratio(total: str | Column, divisor: int, digits: int) -> Column:

@@ -27,7 +27,6 @@ from scorewatch.operators.binning import QuantileBins
 from scorewatch.sources.schemas import SCORECARD_TERMS
 
 INTERCEPT = "(intercept)"
-MAX_TERMS = 100_000  # a registry larger than this is not a scorecard
 
 
 class FitError(RuntimeError):
@@ -130,16 +129,15 @@ class Scorecard:
         return rows
 
 
-def load_scorecards(terms: DataFrame) -> dict[str, Scorecard]:
-    """Collect a registry table into scorecards (repeated terms count once)."""
+def load_scorecards(terms: DataFrame, models: Sequence[str] | None = None) -> dict[str, Scorecard]:
+    """Collect the named models of a registry (default: all) into scorecards; repeated terms count once."""
+    if models is not None:
+        terms = terms.where(F.col("model").isin(list(models)))
     rows = (
         terms.select("model", "variable", "level", "low", "high", "coefficient")
         .dropDuplicates(["model", "variable", "level"])
-        .limit(MAX_TERMS + 1)
         .collect()
     )
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"scorecard registry has more than {MAX_TERMS} terms")
     cards: dict[str, Scorecard] = {}
     for r in sorted(rows, key=lambda r: (r["model"], r["variable"], r["level"] or "")):
         card = cards.setdefault(r["model"], Scorecard(r["model"], 0.0, {}))

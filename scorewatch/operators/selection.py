@@ -125,10 +125,10 @@ class Portfolio:
         return self._breaks
 
     def band(self, model: str, c=None):
-        return band(c if c is not None else model, self.breaks[model])
+        return band(c if c is not None else model, self.breaks.get(model, []))
 
     def grade(self, c="score1"):
-        return risk_grade(c, self.breaks["score1"])
+        return risk_grade(c, self.breaks.get("score1", []))
 
     def slice(
         self,

@@ -275,7 +275,7 @@ def refit_challenger(
     Both scores are compared on the same test rows (rows where either is
     null are dropped).
     """
-    stored = load_scorecards(terms)[model]
+    stored = load_scorecards(terms, [model])[model]
     predictors = list(stored.variables)
     app = applicants.where(is_binary_target("bad"))
     train = app.where(F.col("applied_on") < F.lit(split))

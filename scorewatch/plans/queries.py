@@ -337,7 +337,7 @@ def monthly_monitoring_run(spark, data_dir, month: _dt.date = _dt.date(2024, 12,
 
 
 def score_loans(spark, data_dir):
-    card = load_scorecards(_terms(spark, data_dir))["score1"]
+    card = load_scorecards(_terms(spark, data_dir), ["score1"])["score1"]
     return _score_loans(_panel(spark, data_dir), card)
 
 

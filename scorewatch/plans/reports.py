@@ -83,7 +83,7 @@ class Monitor:
             if self._terms is None:
                 raise ValueError("this report needs the scorecard registry (terms)")
             self._cards = {
-                m: c for m, c in load_scorecards(self._terms).items() if m in self.models
+                m: c for m, c in load_scorecards(self._terms, self.models).items()
             }
         return self._cards
 

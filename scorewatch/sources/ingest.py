@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorewatch.functions.expressions import row_hash
 from scorewatch.sources import schemas
@@ -48,16 +49,20 @@ def _write_staged(
     return IngestResult(path, read_clean(spark, path, schema), read_quarantine(spark, path, schema))
 
 
+def _read_status(spark: SparkSession, version_path: str, schema, status: str) -> DataFrame:
+    # The explicit schema also covers a version without rows of this status, or without any.
+    stored = T.StructType([*schema.fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
+    return read_version(spark, version_path, stored).where(F.col("status") == status)
+
+
 def read_clean(spark: SparkSession, version_path: str, schema) -> DataFrame:
     """The clean table of an ingest version, at its declared schema."""
-    return read_version(spark, f"{version_path}/status={CLEAN}", None).select(*schema.fieldNames())
+    return _read_status(spark, version_path, schema, CLEAN).select(*schema.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, version_path: str, schema) -> DataFrame:
     """The rejected rows of an ingest version, each with its reason."""
-    return read_version(spark, f"{version_path}/status={QUARANTINE}", None).select(
-        *schema.fieldNames(), "reason"
-    )
+    return _read_status(spark, version_path, schema, QUARANTINE).select(*schema.fieldNames(), "reason")
 
 
 def snapshot_reason(df: DataFrame) -> Column:

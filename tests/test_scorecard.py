@@ -1,5 +1,6 @@
 """Scorecard fitting against an independent Newton solver, and scoring rules."""
 
+import os
 import tempfile
 
 import numpy as np
@@ -28,7 +29,7 @@ def newton_logit(X, y, w, iters=50):
 
 
 def test_fit_matches_newton(spark):
-    data_dir = f"{__import__('conftest').data_root()}/sf0.1"
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     app = catalog.load_applicants(spark, f"{data_dir}/applicants.parquet").where(F.col("bad").isin(0, 1))
     bins = binning.fit_quantile_bins(app, config.BINNED_APPLICANT_COLUMNS)
     exprs, order, _ = quantile_bin_inputs(bins)
