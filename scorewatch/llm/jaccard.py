@@ -7,7 +7,9 @@
    A text's overlap with a group's union bounds its overlap with every member;
    only groups whose bound reaches the threshold are opened, and their members
    compared with the text.
-4. Links from both comparisons make the components.
+4. A token that many groups hold would multiply the matrix. Texts that meet in
+   such tokens form a family, whose sets are compared block by block instead.
+5. Links from all comparisons make the components.
 
 The matrix holds only the leading tokens of each set, in one order for all
 texts: if two sets are similar enough, their leading quarters must meet. The
@@ -29,6 +31,8 @@ WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 6, 3
 COMMON_TOKENS = 100_000  # the commonest tokens by count, moved to the end of the order
+CROWDED = 32  # groups that hold a token, above which its texts are compared as a family
+BLOCK_TOKENS = 1 << 16  # of a family's sets in a block
 _COMMON = np.uint64(1 << 62)
 
 
@@ -123,14 +127,20 @@ def _profiles(rows: DataFrame, common: np.ndarray) -> DataFrame:
     return rows.mapInArrow(work, schema)
 
 
-def similar(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of texts whose shingle sets are similar enough, by their whole sets."""
+def _packed_sets(rows: DataFrame) -> DataFrame:
+    """``doc`` and its sorted shingles as the bytes of 64-bit integers."""
 
     def pack(batches):
         for b in batches:
             sets = [s.tobytes() for s in _sets(b.column(1))]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.binary())], names=["doc", "tokens"])
 
+    return rows.mapInArrow(pack, "doc long, tokens binary")
+
+
+def similar(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of texts whose shingle sets are similar enough, by their whole sets."""
+
     def compare(batches):
         for b in batches:
             keep = []
@@ -141,7 +151,7 @@ def similar(rows: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     asked = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    sets = rows.toDF("doc", "text").join(asked, "doc", "left_semi").mapInArrow(pack, "doc long, tokens binary")
+    sets = _packed_sets(rows.join(asked, "doc", "left_semi"))
     left = pairs.join(sets.toDF("a", "x"), "a")
     return left.join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
@@ -156,14 +166,74 @@ def _bucket_pairs(texts: DataFrame) -> DataFrame:
     return found.where("doc <> b").select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
 
 
-def _opened(tokens: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of texts of different groups that the token-group matrix can't rule out."""
+def _shared_tokens(tokens: DataFrame, texts: DataFrame) -> DataFrame:
+    """The leading tokens found in two groups or more: token, doc, its group and size, and the number of groups."""
     same = Window.partitionBy("token")
     tokens = tokens.withColumns({"lo": F.min("doc").over(same), "hi": F.max("doc").over(same)}).where("lo < hi")
-    tokens = tokens.select("token", "doc").join(texts.select("doc", "grp", "n"), "doc")
-    tokens = tokens.checkpoint()
-    shared = tokens.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
-    tokens = tokens.join(shared.select("token"), "token", "left_semi")
+    tokens = tokens.select("token", "doc").join(texts.select("doc", "grp", "n"), "doc").checkpoint()
+    held = tokens.groupBy("token", "grp").agg(F.lit(1).alias("one")).groupBy("token").agg(F.count("*").alias("groups"))
+    return tokens.join(held.where("groups > 1"), "token").checkpoint()
+
+
+def _family_links(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Links (a, b) between different groups among texts that meet in crowded tokens.
+
+    A family is spread over blocks of about ``BLOCK_TOKENS`` tokens, and every
+    pair of blocks is one row of work, so no task needs to hold a whole family.
+    """
+    met = crowded.select("doc", F.min("doc").over(Window.partitionBy("token")).alias("first"))
+    families = components(met).toDF("doc", "family")
+    members = crowded.select("doc", "grp", "n").distinct().join(families, "doc", "left")
+    members = members.withColumn("family", F.coalesce("family", "doc")).checkpoint()
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_TOKENS).alias("blocks"))
+    dealt = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
+    sets = _packed_sets(rows.join(members.select("doc"), "doc", "left_semi"))
+    work = (
+        dealt.join(sets, "doc")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .groupBy("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .agg(F.collect_list(F.struct("doc", "grp", F.col("block"), "tokens")).alias("texts"))
+    )
+
+    def compare(batches):
+        for x in (b.slice(k, 1) for b in batches for k in range(b.num_rows)):
+            doc, grp, block, tokens = x.column(1).flatten().flatten()
+            doc, grp, right = doc.to_numpy(), grp.to_numpy(), block.to_numpy() == x.column(0)[0].as_py()
+            sets = [np.frombuffer(t.as_buffer(), np.uint64) for t in tokens]
+            b = np.flatnonzero(right)
+            a = b if right.all() else np.flatnonzero(~right)
+            linked = _similar_sets([sets[k] for k in a], [sets[k] for k in b]) & (grp[a][:, None] != grp[b])
+            i, j = np.nonzero(linked)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[a[i]]), pa.array(doc[b[j]])], names=["a", "b"])
+
+    return work.select("j", "texts").mapInArrow(compare, "a long, b long")
+
+
+def _similar_sets(left: list[np.ndarray], right: list[np.ndarray], width: int = 2048) -> np.ndarray:
+    """Which sets of ``left`` (rows) and ``right`` (columns) are similar enough."""
+    empty = np.zeros(0, np.uint64)
+    known = np.intersect1d(np.concatenate([empty, *left]), np.concatenate([empty, *right]))
+    both = np.zeros((len(left), len(right)))
+    for k in range(0, len(known), width):
+        part = known[k : k + width]
+        x, y = (_incidence(sets, part) for sets in (left, right))
+        both += x @ y.T
+    n, m = (np.array([len(s) for s in sets], np.float64) for sets in (left, right))
+    return 100 * both >= PERCENT * (n[:, None] + m - both)
+
+
+def _incidence(sets: list[np.ndarray], tokens: np.ndarray) -> np.ndarray:
+    """1 where a set (row) holds a token (column); both are sorted."""
+    out = np.zeros((len(sets), len(tokens)), np.float32)
+    for row, s in zip(out, sets, strict=True):
+        s = s[np.searchsorted(s, tokens[0]) : np.searchsorted(s, tokens[-1], "right")]
+        at = np.searchsorted(tokens, s)
+        row[at[tokens[at] == s]] = 1
+    return out
+
+
+def _opened(tokens: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of texts of different groups that the token-group matrix can't rule out."""
     # One row of the matrix: a token, a group whose union holds it, the smallest member that does.
     matrix = tokens.groupBy("token", F.col("grp").alias("other")).agg(F.min("n").alias("least"))
     overlap = (
@@ -212,8 +282,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     first = components(similar(rows, _bucket_pairs(texts))).toDF("doc", "grp")
     grouped = texts.join(first, "doc", "left").select("doc", "n", "last", F.coalesce("grp", "doc").alias("grp"))
-    second = similar(rows, _opened(_leading_tokens(rows, common), grouped.checkpoint()))
-    links = copies.toDF("a", "b").union(first.toDF("a", "b")).union(second.select("a", "b"))
+    grouped = grouped.checkpoint()
+    tokens = _shared_tokens(_leading_tokens(rows, common), grouped)
+    second = similar(rows, _opened(tokens.where(F.col("groups") <= CROWDED), grouped))
+    third = _family_links(rows, tokens.where(F.col("groups") > CROWDED))
+    links = copies.toDF("a", "b").union(first.toDF("a", "b")).union(second.select("a", "b")).union(third)
     found = components(links).toDF("doc", "component")
     return profiles.select("doc", "n").join(found, "doc", "left").select(
         F.col("doc").cast(docs.schema[key].dataType).alias(key),

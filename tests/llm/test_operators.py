@@ -71,19 +71,41 @@ def _groups(keys, linked):
     return group
 
 
-def test_jaccard_groups(docs, empty):
+def _jaccard_brute_force(docs):
+    """Shingle sets by key and the smallest key that links reach, from all pairs."""
     sets = {}
     for doc, text in docs.select("doc_id", "text").collect():
         w = WORD.findall((text or "").lower())
         sets[doc] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     linked = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    group = _groups(sets, linked)
+    return sets, _groups(sets, linked)
+
+
+def test_jaccard_groups(docs, empty):
+    sets, group = _jaccard_brute_force(docs)
     found = jaccard.near_duplicates(docs).collect()
     assert len(found) == docs.count()
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), group[r.doc_id]) for r in found)
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_jaccard_groups_of_texts_around_the_threshold(spark, monkeypatch):
+    """Many variants of one text, some similar enough and most not quite, crowd its tokens with groups."""
+    monkeypatch.setattr(jaccard, "BLOCK_TOKENS", 4000)
+    r = random.Random(9)
+    base = invented(70, 150).split()
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for k in r.sample(range(150), r.randint(1, 9)):
+            words[k] = f"changed{i}x{k}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    _, group = _jaccard_brute_force(docs)
+    assert len(set(group.values())) > jaccard.CROWDED
+    assert {x.doc_id: x.component_id for x in jaccard.near_duplicates(docs).collect()} == group
+
+
 def test_repeated_passages(docs, empty):
     found = passages.repeated_passages(docs).collect()
     assert {r.doc_id for r in found} == {0, 1, 2, 9}
