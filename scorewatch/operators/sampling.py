@@ -148,11 +148,15 @@ def development_sample(
 
 
 def shuffle_rows(df: DataFrame, seed: int, key: Sequence[str], buckets: int | None = None) -> DataFrame:
-    """shuffle_rank (1..N, all distinct) in uniformly random order, plus the row."""
+    """shuffle_rank (1..N, all distinct) in uniformly random order, plus the row.
+
+    Every copy of a repeated row has a place of its own.
+    """
     nb = _buckets(df, buckets)
-    u = df.withColumn("__u", keyed_uniform(seed, "shuffle", *key))
+    keys = [*key, "__row", "__copy"]
+    u = with_copy_number(df, key).withColumn("__u", keyed_uniform(seed, "shuffle", *keys))
     ranked = dense_index(
-        u, [], [F.col("__u"), *[F.col(k) for k in key]],
+        u, [], [F.col("__u"), *[F.col(k) for k in keys]],
         F.floor(F.col("__u") * F.lit(nb)).cast("long"),
     )
     return ranked.select(

@@ -67,6 +67,13 @@ def test_shuffle_ranks(spark, rows):
     assert sorted_rows(a.drop("shuffle_rank")) == sorted_rows(rows)
 
 
+def test_shuffle_spreads_copies(spark):
+    rows = spark.createDataFrame([(i % 2,) for i in range(200)], "id long")
+    order = [r.id for r in sampling.shuffle_rows(rows, 5, ["id"]).orderBy("shuffle_rank").collect()]
+    assert sorted(order) == [0] * 100 + [1] * 100
+    assert sum(a != b for a, b in zip(order, order[1:], strict=False)) > 60
+
+
 @pytest.mark.parametrize("rate", [0.0, 0.1, 0.5, 1.0])
 def test_flip_labels(spark, rows, rate):
     keyed = rows.withColumn("rid", F.monotonically_increasing_id())
