@@ -23,7 +23,7 @@ def spark():
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="scorewatch-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scorewatch-tests-"))
     yield s
 
 
