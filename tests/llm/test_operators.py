@@ -113,6 +113,22 @@ def test_repeated_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def _passages_of(spark, texts):
+    """Rows of the repeated passages by the text's place in ``texts``."""
+    found = {i: [] for i in range(len(texts))}
+    for r in passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.doc_id].append(r)
+    return found
+
+
+def test_all_passages_of_a_pair(spark):
+    """A short passage some way behind a long one is listed too."""
+    long, short = invented(300, 300), invented(301, 80)
+    texts = [" ".join([long, invented(302 + i, 100), short]) for i in range(2)]
+    for rows in _passages_of(spark, texts).values():
+        assert sorted((r.start_word, r.n_words) for r in rows) == [(0, 300), (400, 80)]
+
+
 def test_boilerplate_lines(docs, empty):
     text = {r.doc_id: r for r in lines.drop_boilerplate(docs).collect()}
     before = {r.doc_id: r.text for r in docs.collect()}
