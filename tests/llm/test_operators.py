@@ -129,6 +129,15 @@ def test_all_passages_of_a_pair(spark):
         assert sorted((r.start_word, r.n_words) for r in rows) == [(0, 300), (400, 80)]
 
 
+def test_passage_held_several_times(spark):
+    """Every occurrence is listed, in the text that repeats it as in the one that has it once."""
+    short = invented(310, 60)
+    often = " ".join(f"{invented(311 + i, 90)} {short}" for i in range(4))
+    found = _passages_of(spark, [often, f"{invented(320, 70)} {short} {invented(321, 70)}"])
+    assert sorted((r.start_word, r.n_words) for r in found[0]) == [(90 + 150 * i, 60) for i in range(4)]
+    assert [(r.start_word, r.n_words) for r in found[1]] == [(70, 60)]
+
+
 def test_boilerplate_lines(docs, empty):
     text = {r.doc_id: r for r in lines.drop_boilerplate(docs).collect()}
     before = {r.doc_id: r.text for r in docs.collect()}
