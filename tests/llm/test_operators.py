@@ -138,6 +138,18 @@ def test_passage_held_several_times(spark):
     assert [(r.start_word, r.n_words) for r in found[1]] == [(70, 60)]
 
 
+def test_edited_passages(spark):
+    """Passages of 50 words just above the threshold, each in two texts that have nothing else in common."""
+    texts = []
+    for i in range(1000):
+        words = invented(1000 + i, 50).split()
+        edited = [f"first{i}", *words[1:24], f"changed{i}", *words[25:]]
+        texts += [" ".join([invented(2000 + 4 * i + k, 60), *w, invented(2002 + 4 * i + k, 60)]) for k, w in enumerate((words, edited))]
+    found = _passages_of(spark, texts)
+    missed = [i for i in range(0, 2000, 2) if i + 1 not in {r.other_id for r in found[i]}]
+    assert len(missed) <= 3
+
+
 def test_boilerplate_lines(docs, empty):
     text = {r.doc_id: r for r in lines.drop_boilerplate(docs).collect()}
     before = {r.doc_id: r.text for r in docs.collect()}
