@@ -150,6 +150,21 @@ def test_edited_passages(spark):
     assert len(missed) <= 3
 
 
+@pytest.mark.parametrize("crowded", [2, 100])
+def test_passages_of_a_drifting_family(spark, monkeypatch, crowded):
+    """Each text is an edited copy of the one before, so the first and the last are unlike those between."""
+    monkeypatch.setattr(passages, "CROWDED", crowded)
+    monkeypatch.setattr(passages, "BLOCK", 5)
+    words, texts = invented(400, 56).split(), []
+    order = random.Random(3).sample(range(56), 56)
+    for i in range(28):
+        texts.append(" ".join(words))
+        words[order[i]] = f"changed{i}"
+    found = _passages_of(spark, texts)
+    assert all(found.values())
+    assert all({r.other_id for r in rows} & {i - 1, i + 1} for i, rows in found.items())
+
+
 def test_boilerplate_lines(docs, empty):
     text = {r.doc_id: r for r in lines.drop_boilerplate(docs).collect()}
     before = {r.doc_id: r.text for r in docs.collect()}
