@@ -2,9 +2,9 @@
 
 The standard library's streaming parser turns a page into lines, one for each
 block of text, with their number of characters and tags. The ratios are
-smoothed with a Gaussian and a threshold splits content from the rest; the
-element that holds the content regions is the article, and all its blocks are
-returned but for menus, forms, comments and the like.
+smoothed with a Gaussian and a threshold splits content from the rest. The
+content tells which element is the article, and all its blocks, long or short,
+are returned but for menus, forms, comments and the like.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ BESIDE = regex.compile(
     r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)([^a-z]|$)"
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLANKS = regex.compile(r"\s+")
 SIGMA = 1.0
 
@@ -65,7 +66,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self._open: list[tuple[str, int, bool]] = []  # tag, id, dropped
-        self._ids = 0
+        self.kinds: list[str] = []  # tag of each element by its id
         self._parts: list[str] = []
         self._tags = 0
 
@@ -98,8 +99,8 @@ class _Lines(HTMLParser):
             self._parts.append(" ")
         if tag in VOID:
             return
-        self._ids += 1
-        self._open.append((tag, self._ids, dropped or self._beside(tag, attrs)))
+        self._open.append((tag, len(self.kinds), dropped or self._beside(tag, attrs)))
+        self.kinds.append(tag)
 
     def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
@@ -155,6 +156,38 @@ def _threshold(x: list[float]) -> float:
     return cut
 
 
+def _around(places: list[tuple[int, ...]]) -> tuple[int, ...]:
+    """The innermost element around all places, as a place."""
+    low, high = min(places), max(places)
+    same = next((k for k, (i, j) in enumerate(zip(low, high)) if i != j), min(len(low), len(high)))
+    return low[:same]
+
+
+def _article(lines: list[Line], content: list[int], kinds: list[str]) -> tuple[int, ...]:
+    """The place of the article, from the indices of the lines that are surely content."""
+    weight: Counter[int] = Counter()
+    for k in content:
+        for i in lines[k].place:
+            weight[i] += len(lines[k].text)
+    # The innermost element that holds nearly all of the content; ids grow inwards.
+    core = max((i for i, n in weight.items() if n >= 0.9 * max(weight.values())), default=None)
+    path = next((x.place for x in lines if core in x.place), ())
+    for k, i in enumerate(path):
+        if kinds[i] in ("article", "main"):
+            return path[: k + 1]
+        if i == core:
+            break
+    around = _around([lines[k].place for k in content])
+    titles = [x.place for x in lines[: content[0] + 1] if x.place and kinds[x.place[-1]] in HEADINGS]
+    if titles and not any(t[: len(around)] == around for t in titles):
+        around = _around([around, titles[-1]])
+    # A section is a part of what is around it, and so is a single block.
+    around = around[: next((k for k, i in enumerate(around) if kinds[i] == "section"), len(around))]
+    if sum(x.place[: len(around)] == around for x in lines) == 1 < len(lines):
+        around = around[:-1]
+    return around
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by an empty line; empty for a null or empty page, or one without text."""
     parser = _Lines()
@@ -165,20 +198,8 @@ def main_text(page: str | None) -> str:
         return ""
     ratios = _smoothed([len(x.text) / (1 + x.tags) for x in lines])
     cut = _threshold(ratios)
-    weight: Counter[int] = Counter()
-    for line, ratio in zip(lines, ratios, strict=True):
-        if ratio >= cut:
-            for i in line.place:
-                weight[i] += len(line.text)
-    total = max(weight.values(), default=0)
-    # The innermost element that holds nearly all of the content; ids grow inwards.
-    article = max((i for i, n in weight.items() if n >= 0.9 * total), default=None)
-    if article is not None and sum(article in x.place for x in lines) == 1 < len(lines):
-        # A single block: its parent is the article, if there is one.
-        place = next(x.place for x in lines if article in x.place)
-        at = place.index(article)
-        article = place[at - 1] if at else None
-    return "\n\n".join(x.text for x in lines if article is None or article in x.place)
+    article = _article(lines, [k for k, ratio in enumerate(ratios) if ratio >= cut] or [0], parser.kinds)
+    return "\n\n".join(x.text for x in lines if x.place[: len(article)] == article)
 
 
 def extract(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:

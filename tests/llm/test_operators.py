@@ -231,3 +231,19 @@ def test_main_text():
     )
     assert html.main_text(page) == "Title & more\n\nFirst bold text that is long enough.\n\nSecond text, also of some length."
     assert html.main_text(None) == html.main_text("") == html.main_text("<p></p>") == ""
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>Title</h1><p>Lead</p><div>{0}</div></article>",
+        "<main><h1>Title</h1><section>{0}</section><section><p>Lead</p></section></main>",
+        "<div><h1>Title</h1><section>{0}</section><section><ul><li>Lead</li></ul></section></div>",
+        "<div><h1>Title</h1><p>Lead</p><div>{0}</div></div>",
+    ],
+)
+def test_main_text_of_nested_layouts(layout):
+    paragraphs = [invented(500 + i, 80) for i in range(4)]
+    body = layout.format("".join(f"<p>{p}</p>" for p in paragraphs))
+    found = html.main_text(f"<body><nav><a>Menu</a></nav>{body}<footer>F</footer></body>").split("\n\n")
+    assert sorted(found) == sorted(["Title", "Lead", *paragraphs])
