@@ -20,7 +20,7 @@ from scorewatch.llm import grams
 
 UNKNOWN = "und"
 CELLS = 1 << 20
-SAMPLE_ROWS = 20_000  # labelled texts used for fitting, at most on average
+LANGUAGE_ROWS = 5_000  # labelled texts of each language used for fitting, at most on average
 GRAMS_PER_LANGUAGE = 20_000  # the most frequent ones are kept
 OWN_SHARE = 0.3  # a language has an n-gram if its rate is at least this part of the highest rate
 MAX_LANGUAGES = 64
@@ -65,15 +65,19 @@ def _places(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sample(labelled: DataFrame, text: str, language: str, order: str) -> DataFrame:
+    """All rows of a language with up to ``LANGUAGE_ROWS``, and about as many of a larger one, by the hash of ``order``."""
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, SAMPLE_ROWS / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64(order), F.lit(1 << 20)) < int(share * (1 << 20))) if share < 1 else rows
+    sizes = rows.groupBy(F.col(language).alias("__language")).agg(F.count("*").alias("__size"))
+    place = F.pmod(F.xxhash64(order), F.lit(1 << 53)) / float(1 << 53)
+    known = rows.join(F.broadcast(sizes), F.col(language) == F.col("__language"))
+    return known.where(place * F.col("__size") < LANGUAGE_ROWS).select(labelled.columns)
 
 
 def fit(labelled: DataFrame, text: str, language: str, key: str) -> LanguageFilter:
     """Learn the languages of ``labelled``; rows without text or language teach nothing.
 
-    Beyond ``SAMPLE_ROWS`` rows a sample by the hash of ``key`` is used. The
+    Of a language with more than ``LANGUAGE_ROWS`` rows a sample by the hash of
+    ``key`` is used, so rare languages are learned from all they have. The
     counts are aggregated by Spark; the driver gets at most
     ``GRAMS_PER_LANGUAGE`` n-grams for each language.
     """
@@ -102,7 +106,7 @@ def fit(labelled: DataFrame, text: str, language: str, key: str) -> LanguageFilt
     languages = sorted(r[0] for r in rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    counts = counts.where("n > 2").persist()
+    counts = counts.persist()
     for name in languages:
         best = counts.where(F.col("lang") == name).orderBy(F.desc("n"), "gram").limit(GRAMS_PER_LANGUAGE).toPandas()
         kept[name] = (best["gram"].to_numpy(np.int64), best["n"].to_numpy(float))
@@ -115,10 +119,11 @@ def _build(languages: list[str], kept: dict[str, tuple[np.ndarray, np.ndarray]])
     every = np.unique(np.concatenate([np.zeros(0, np.int64), *(g for g, _ in kept.values())]))
     highest = np.zeros(len(every))
     sizes = [float(n.sum()) for _, n in kept.values()]
-    kept = {name: (gram, n / max(size, 1)) for (name, (gram, n)), size in zip(kept.items(), sizes, strict=True)}
-    for gram, rate in kept.values():
+    for (gram, n), size in zip(kept.values(), sizes, strict=True):
         at = np.searchsorted(every, gram)
-        highest[at] = np.maximum(highest[at], rate)
+        # Less the count's standard error, so that a chance find in a small language takes no n-gram from others.
+        highest[at] = np.maximum(highest[at], (n - np.sqrt(n)) / max(size, 1))
+    kept = {name: (gram, n / max(size, 1)) for (name, (gram, n)), size in zip(kept.items(), sizes, strict=True)}
     for bit, name in enumerate(languages):
         gram, rate = kept[name]
         own = gram[rate >= OWN_SHARE * highest[np.searchsorted(every, gram)]]

@@ -29,7 +29,7 @@ def _buckets(gram: np.ndarray) -> np.ndarray:
 
 
 def fit_classifier(labelled: DataFrame, text: str, domain: str, key: str) -> tuple[list[str], np.ndarray]:
-    """Domains and their log-probabilities of hashed n-grams, from at most about ``langid.SAMPLE_ROWS`` rows."""
+    """Domains and their log-probabilities of hashed n-grams, from about ``langid.LANGUAGE_ROWS`` rows of each at most."""
     rows = langid.sample(labelled, text, domain, key).select(F.col(domain).cast("string"), F.col(text))
 
     def count(batches):

@@ -210,6 +210,18 @@ def test_languages_and_mixing(spark):
     assert row[8] >= 1
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    """Two texts of a language among thousands of another are enough to know it and to mix by it."""
+    monkeypatch.setattr(langid, "LANGUAGE_ROWS", 50)
+    rare = lambda seed: invented(seed, 120).translate(str.maketrans("aeioustrnl", "bcdfghkmpw"))
+    rows = [(i, invented(600 + i, 40), "common") for i in range(3000)] + [(5000 + i, rare(9000 + i), "rare") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = langid.fit(docs, "text", "lang", "doc_id")
+    new = spark.createDataFrame([(1, invented(1, 60)), (2, rare(2))], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in langid.predict(new, model, "text").collect()} == {1: "common", 2: "rare"}
+    assert mixing.fit_classifier(docs, "text", "lang", "doc_id")[0] == ["common", "rare"]
+
+
 def test_urls(spark):
     bad, good = ["casino-win", "free-casino", "casino"], ["garden", "school-news", "library"]
     seen = [(f"http://{h}{i}.example.org/a", int(h in bad)) for h in bad + good for i in range(5)]
