@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scorewatch.llm import bpe, embeddings, html, jaccard, langid, lines, mixing, passages, quality, urls
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -89,6 +90,15 @@ def test_jaccard_groups(docs, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Also of documents delivered several times, with and without id."""
+    a, b, c = (invented(700 + i, 60) for i in range(3))
+    rows = [(1, a), (1, a), (2, a), (2, a), (3, b), (3, b), (3, b), (None, c), (None, c), (None, b), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (3, b), (None, c), (None, b), (4, None)], key=str)
+
+
 def test_jaccard_groups_of_texts_around_the_threshold(spark, monkeypatch):
     """Many variants of one text, some similar enough and most not quite, crowd its tokens with groups."""
     monkeypatch.setattr(jaccard, "BLOCK_TOKENS", 4000)
