@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm import bpe, embeddings, html, jaccard, langid, lines, mixing, passages, quality, urls
+from scorewatch.llm import alignment, bpe, embeddings, html, jaccard, langid, lines, mixing, passages, quality, repeats, urls
 
 URL_RULES = (
     urls.Rule("com", "/", "allow"),
@@ -75,3 +75,26 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every document goes into a mix that lifts the small languages."""
     docs = _table(spark, data_dir, "documents")
     return mixing.mix(docs, mixing.fit_classifier(docs, "text", "lang", "doc_id"))
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the tokens of two vocabularies match in every document, with a digest of the aligned groups."""
+    aligned = alignment.aligned_tokens(_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the removal of long repeated strings takes out of every document, with a digest of the rest."""
+    left = repeats.drop_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
