@@ -58,6 +58,7 @@ def _breaks_frame(dev: DataFrame, models: Sequence[str], quantile) -> DataFrame:
         )
     )
     inner = F.transform(F.col("q"), lambda x: F.bround(x.cast("double"), 6))
+    inner = F.coalesce(inner, F.array_repeat(F.lit(None).cast("double"), len(DECILES)))
     full = F.concat(
         F.array(F.lit(config.SCORE_MIN)), inner, F.array(F.lit(config.SCORE_MAX))
     )
@@ -75,7 +76,8 @@ def score_breaks(
     """Decile breaks b0..b10 of each model's development scores.
 
     b0 = 0 and b10 = 1000; b1..b9 are exact deciles with linear interpolation
-    between neighbours, rounded to 6 decimals. Output: model, position, brk.
+    between neighbours, rounded to 6 decimals; they are null for a model
+    without development scores. Output: model, position, brk.
     """
     dev = development_rows(panel, start, end)
     arr = F.array(*[F.lit(p) for p in DECILES])

@@ -14,6 +14,7 @@ rows, which gives the unpenalised maximum-likelihood fit of the row data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorewatch.functions.expressions import as_text
+from scorewatch.functions.expressions import as_text, col_
 from scorewatch.operators.binning import QuantileBins
 from scorewatch.sources.schemas import SCORECARD_TERMS
 
@@ -48,59 +49,42 @@ class Variable:
 
     @property
     def binned(self) -> bool:
-        return bool(self.terms) and all(
-            t.low is not None and t.high is not None for t in self.terms
-        )
-
-    def _bin_chain(self, x: Column, value_of) -> Column:
-        ordered = sorted(self.terms, key=lambda t: (t.low, t.high))
-        e = None
-        for i, t in enumerate(ordered):
-            lower = x >= F.lit(t.low) if i == 0 else x > F.lit(t.low)
-            cond = x.isNotNull() & lower & (x <= F.lit(t.high))
-            e = F.when(cond, value_of(t)) if e is None else e.when(cond, value_of(t))
-        return e
-
-    def value(self, c: str | Column | None = None) -> Column:
-        """The row's value of this variable: its bin label, or its text."""
-        x = F.col(self.name) if c is None else (F.col(c) if isinstance(c, str) else c)
-        if self.binned:
-            return self._bin_chain(x, lambda t: F.lit(t.level)).cast("string")
-        return as_text(x)
+        """Whether any term has a bound, so that values outside all bins have no value of their own."""
+        return any(t.low is not None or t.high is not None for t in self.terms)
 
-    def coefficient(self, c: str | Column | None = None) -> Column:
-        """Coefficient of the term the row's value matches; null when none does.
+    def _match(self, x: Column, of) -> Column:
+        """``of`` the term that the value ``x`` matches; null when none does.
 
         Each term matches on its own: a term with both bounds when
         low < x <= high (x = low too for the variable's smallest low), a term
-        without them when its level equals the value as text.
+        with neither when its level equals the value as text. A term that
+        lacks one of its bounds matches nothing, which costs only its own bin.
         """
-        x = F.col(self.name) if c is None else (F.col(c) if isinstance(c, str) else c)
-        ranged = sorted(
-            [t for t in self.terms if t.low is not None and t.high is not None],
-            key=lambda t: (t.low, t.high),
-        )
-        exact = [t for t in self.terms if not (t.low is not None and t.high is not None)]
+        ranged = sorted((t for t in self.terms if t.low is not None and t.high is not None), key=lambda t: (t.low, t.high))
+        exact = [t for t in self.terms if t.low is None and t.high is None and t.level is not None]
         parts = []
         if ranged:
-            xd = x.try_cast("double")
-            lowest = ranged[0].low
-            e = None
+            number = x.try_cast("double")
+            lowest = min(t.low for t in self.terms if t.low is not None)
+            chain = F
             for t in ranged:
-                lower = (xd > F.lit(t.low)) | ((xd == F.lit(t.low)) if t.low == lowest else F.lit(False))
-                cond = xd.isNotNull() & lower & (xd <= F.lit(t.high))
-                val = F.lit(float(t.coefficient))
-                e = F.when(cond, val) if e is None else e.when(cond, val)
-            parts.append(e)
-        pairs = []
-        for t in exact:
-            if t.level is not None:
-                pairs += [F.lit(t.level), F.lit(float(t.coefficient))]
-        if pairs:
-            parts.append(F.try_element_at(F.create_map(*pairs), as_text(x)))
-        if not parts:
-            return F.lit(None).cast("double")
-        return (parts[0] if len(parts) == 1 else F.coalesce(*parts)).cast("double")
+                above = number >= F.lit(t.low) if t.low == lowest else number > F.lit(t.low)
+                chain = chain.when(above & (number <= F.lit(t.high)), F.lit(of(t)))
+            parts.append(chain)
+        if exact:
+            levels = F.create_map(*[F.lit(v) for t in exact for v in (t.level, of(t))])
+            parts.append(F.try_element_at(levels, as_text(x)))
+        return F.coalesce(*parts) if parts else F.lit(None)
+
+    def value(self, c: str | Column | None = None) -> Column:
+        """The row's value of this variable: the level of the term it matches, or its text if no term has a bound."""
+        x = col_(self.name if c is None else c)
+        return self._match(x, lambda t: t.level).cast("string") if self.binned else as_text(x)
+
+    def coefficient(self, c: str | Column | None = None) -> Column:
+        """Coefficient of the term the row's value matches; null when none does."""
+        x = col_(self.name if c is None else c)
+        return self._match(x, lambda t: float(t.coefficient)).cast("double")
 
 
 @dataclass
@@ -108,6 +92,7 @@ class Scorecard:
     model: str
     intercept: float
     variables: dict[str, Variable]
+    converged: bool = True  # False for a fit kept although its coefficients still grew
 
     def eta(self, columns: Mapping[str, str | Column] | None = None) -> Column:
         e = F.lit(float(self.intercept))
@@ -117,8 +102,15 @@ class Scorecard:
         return e
 
     def score(self, columns: Mapping[str, str | Column] | None = None) -> Column:
-        """Integer score 0..1000: 1000 x default probability, half to even."""
+        """Integer score 0..1000: 1000 x default probability, half to even.
+
+        A row has no score if one of its levels stands for certain default and
+        another for certain repayment.
+        """
         p = F.lit(1000.0) / (F.lit(1.0) + F.exp(-self.eta(columns)))
+        certain = {t.coefficient for v in self.variables.values() for t in v.terms if math.isinf(t.coefficient)}
+        if len(certain) == 2:
+            p = F.when(~F.isnan(p), p)
         return F.rint(p).cast("int")
 
     def terms_rows(self) -> list[tuple]:
@@ -166,10 +158,51 @@ def score_loans(panel: DataFrame, card: Scorecard) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+MAX_LEVELS = 1000  # of a predictor; more are free text, not categories
+
+
 def _byte_order(values):
     return sorted(values, key=lambda s: s.encode("utf-8"))
 
 
+def _level_counts(patterns: DataFrame, predictors: Sequence[str], model: str) -> dict[str, dict[str, tuple[float, float]]]:
+    """Rows and bad rows of every level of every predictor."""
+    stacked = F.inline(
+        F.array(*[F.struct(F.lit(p).alias("variable"), F.col(p).alias("level"), "__n", "__bads") for p in predictors])
+    )
+    counts = patterns.select(stacked).groupBy("variable", "level").agg(F.sum("__n"), F.sum("__bads"))
+    out: dict[str, dict[str, tuple[float, float]]] = {p: {} for p in predictors}
+    for variable, level, n, bads in counts.limit(MAX_LEVELS * len(predictors) + 1).collect():
+        out[variable][level] = (n, bads)
+    for p, levels in out.items():
+        if len(levels) > MAX_LEVELS:
+            raise FitError(f"{model}: predictor '{p}' has more than {MAX_LEVELS} levels")
+    return out
+
+
+def _peel(patterns: DataFrame, predictors: Sequence[str], model: str):
+    """(patterns, level counts, coefficients) after taking out levels that have only one class.
+
+    Such a level has an infinite coefficient. The rows of all of them leave
+    together, which can leave other levels with one class, so this repeats.
+    """
+    certain: dict[str, dict[str, float]] = {p: {} for p in predictors}
+    while True:
+        counts = _level_counts(patterns, predictors, model)
+        if not counts[predictors[0]]:
+            raise FitError(f"{model}: no development rows whose levels have both classes")
+        pure = {
+            p: {lv: math.inf if bads else -math.inf for lv, (n, bads) in levels.items() if bads in (0, n)}
+            for p, levels in counts.items()
+        }
+        if not any(pure.values()):
+            return patterns, counts, certain
+        for p, levels in pure.items():
+            certain[p] |= levels
+            if levels:
+                patterns = patterns.where(~F.col(p).isin(list(levels)))
+
+
 def fit_scorecard(
     rows: DataFrame,
     predictors: Sequence[str],
@@ -186,20 +219,21 @@ def fit_scorecard(
 
     ``value_exprs`` maps a predictor to the expression giving its category
     (for example a quantile bin label); other predictors are taken as text.
-    Rows whose target is not 0/1 or with a null predictor are dropped. The
-    base level of a predictor is the first of ``level_order`` present (for
-    binned predictors, the lowest bin), otherwise its smallest value in byte
-    order; base levels get coefficient 0. Raises FitError when a coefficient
-    is not identifiable or the maximum does not exist (separation). With
-    ``strict=False`` a separated fit is kept as the solver leaves it (very
-    large coefficients for the separating levels) instead of failing.
+    Rows whose target is not 0/1 or with a null predictor are dropped.
+
+    A level whose rows are all good gets the coefficient -Infinity, one whose
+    rows are all bad Infinity. Their rows leave the fit together, and this
+    repeats until every level has both classes. A level that loses all its
+    rows that way gets no term. The base level of a predictor is the first
+    remaining one of ``level_order`` (for binned predictors, the lowest bin),
+    otherwise the smallest remaining value in byte order; base levels get
+    coefficient 0.
+
+    Raises FitError when a coefficient is not identifiable or levels separate
+    the classes only together. With ``strict=False`` such a separated fit is
+    kept as the solver leaves it and marked as not converged.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GeneralizedLinearRegression
-
-    value_exprs = dict(value_exprs or {})
-    level_order = dict(level_order or {})
-    bounds = dict(bounds or {})
+    value_exprs, level_order, bounds = dict(value_exprs or {}), dict(level_order or {}), dict(bounds or {})
     vals = rows.where(F.col(target).isin(0, 1)).select(
         F.col(target).alias("__y"),
         *[value_exprs.get(p, as_text(p)).alias(p) for p in predictors],
@@ -210,84 +244,56 @@ def fit_scorecard(
     )
     patterns = patterns.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        present_row = patterns.agg(
-            *[F.collect_set(p).alias(p) for p in predictors]
-        ).first()
-        if present_row is None or not present_row[predictors[0]]:
-            raise FitError("no development rows with a known target and predictors")
+        mixed, counts, certain = _peel(patterns, predictors, model)
         levels: dict[str, list[str]] = {}
         for p in predictors:
-            present = list(present_row[p])
-            order = level_order.get(p)
-            if order:
-                ordered = [lv for lv in order if lv in present]
-                ordered += _byte_order([lv for lv in present if lv not in order])
-            else:
-                ordered = _byte_order(present)
-            levels[p] = ordered
-        feature_cols = []
-        feats = []
-        for p in predictors:
-            for j, lv in enumerate(levels[p][1:], start=1):
-                name = f"__f_{len(feats)}"
-                feats.append((p, lv))
-                feature_cols.append(
-                    F.when(F.col(p) == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name)
-                )
-        data = patterns.select(
-            (F.col("__bads") / F.col("__n")).alias("label"),
-            F.col("__n").alias("weight"),
-            *feature_cols,
-        )
-        if feats:
-            data = VectorAssembler(
-                inputCols=[f"__f_{i}" for i in range(len(feats))], outputCol="features"
-            ).transform(data)
+            order = [lv for lv in level_order.get(p, ()) if lv in counts[p]]
+            levels[p] = order + _byte_order(set(counts[p]) - set(order))
+        features = [(p, lv) for p in predictors for lv in levels[p][1:]]
+        if features:
+            intercept, coefs, converged = _fit_patterns(mixed, features, model, max_iter, tol, strict)
         else:
-            data = data.withColumn(
-                "features", F.array().cast("array<double>")
-            )
-            from pyspark.ml.functions import array_to_vector
-
-            data = data.withColumn("features", array_to_vector("features"))
-        glm = GeneralizedLinearRegression(
-            family="binomial",
-            link="logit",
-            regParam=0.0,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-            weightCol="weight",
-            labelCol="label",
-            featuresCol="features",
-        )
-        fitted = glm.fit(data)
-        summary = fitted.summary
-        if strict and summary.numIterations >= max_iter:
-            raise FitError(
-                f"{model}: the fit did not converge in {max_iter} iterations; "
-                "a predictor level separates the classes"
-            )
-        try:
-            summary.coefficientStandardErrors
-        except Exception as exc:
-            if strict or summary.numIterations < max_iter:
-                raise FitError(f"{model}: a coefficient is not identifiable (aliased terms)") from exc
-        coefs = list(fitted.coefficients.toArray())
+            n, bads = (sum(x) for x in zip(*counts[predictors[0]].values()))
+            intercept, coefs, converged = math.log(bads / (n - bads)), [], True
     finally:
         patterns.unpersist()
 
-    variables: dict[str, Variable] = {}
-    for p in predictors:
-        var = Variable(p)
-        base = levels[p][0]
-        lo_hi = bounds.get(p, {})
-        var.terms.append(Term(base, *lo_hi.get(base, (None, None)), 0.0))
-        variables[p] = var
-    for (p, lv), c in zip(feats, coefs):
-        lo_hi = bounds.get(p, {})
-        variables[p].terms.append(Term(lv, *lo_hi.get(lv, (None, None)), float(c)))
-    return Scorecard(model, float(fitted.intercept), variables)
+    fitted = {p: {levels[p][0]: 0.0} for p in predictors}
+    for (p, lv), c in zip(features, coefs):
+        fitted[p][lv] = float(c)
+    variables = {
+        p: Variable(p, [Term(lv, *bounds.get(p, {}).get(lv, (None, None)), c) for lv, c in (fitted[p] | certain[p]).items()])
+        for p in predictors
+    }
+    return Scorecard(model, intercept, variables, converged)
+
+
+def _fit_patterns(patterns, features, model, max_iter, tol, strict) -> tuple[float, list[float], bool]:
+    """Intercept and coefficients of the 0/1 ``features`` (predictor, level), by MLlib's solver on weighted patterns."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    names = [f"__f_{i}" for i in range(len(features))]
+    data = patterns.select(
+        (F.col("__bads") / F.col("__n")).alias("label"),
+        F.col("__n").alias("weight"),
+        *[F.when(F.col(p) == lv, 1.0).otherwise(0.0).alias(name) for name, (p, lv) in zip(names, features)],
+    )
+    glm = GeneralizedLinearRegression(
+        family="binomial", link="logit", regParam=0.0, maxIter=max_iter, tol=tol, weightCol="weight"
+    )
+    fitted = glm.fit(VectorAssembler(inputCols=names, outputCol="features").transform(data))
+    converged = fitted.summary.numIterations < max_iter
+    if strict and not converged:
+        raise FitError(
+            f"{model}: the fit did not converge in {max_iter} iterations; levels separate the classes together"
+        )
+    try:
+        fitted.summary.coefficientStandardErrors
+    except Exception as exc:
+        if converged:
+            raise FitError(f"{model}: a coefficient is not identifiable (aliased terms)") from exc
+    return float(fitted.intercept), list(fitted.coefficients.toArray()), converged
 
 
 def quantile_bin_inputs(
@@ -314,7 +320,7 @@ def card_bin_inputs(
         if v is None or not v.binned:
             continue
         exprs[p] = v.value()
-        ordered = sorted(v.terms, key=lambda t: (t.low, t.high))
+        ordered = sorted((t for t in v.terms if t.low is not None and t.high is not None), key=lambda t: (t.low, t.high))
         order[p] = [t.level for t in ordered]
         bounds[p] = {t.level: (t.low, t.high) for t in ordered}
     return exprs, order, bounds

@@ -136,11 +136,13 @@ class Portfolio:
         last_n: int | None = None,
         model: str = "score1",
         extra: Sequence[str] = (),
+        banded: bool = True,
     ) -> DataFrame:
         """Chosen products, the latest n periods of the *unfiltered* panel,
         and the chosen model's score and band as ``score`` and ``score_bin``.
 
         ``extra`` carries further panel columns (such as model variables).
+        Without ``banded`` there is no ``score_bin``, and no breaks are fitted.
         """
         if model not in self.models:
             raise ValueError(f"unknown model '{model}'")
@@ -155,7 +157,7 @@ class Portfolio:
             "is_sale",
             "bad",
             F.col(model).alias("score"),
-            self.band(model).alias("score_bin"),
+            *([self.band(model).alias("score_bin")] if banded else []),
             "score1",
             *[c for c in extra if c not in SLICE_COLUMNS],
         )

@@ -109,6 +109,33 @@ def psi_alerts(psi: DataFrame) -> DataFrame:
     return psi.select("period", "psi", psi_shift("psi", config.PSI_MINOR, config.PSI_MAJOR).alias("shift"))
 
 
+def score_psi_by_product(
+    panel: DataFrame, breaks: Mapping[str, Sequence[float | None]], baseline: DataFrame, floor: float = 0.0001
+) -> DataFrame:
+    """model, product, period, n, psi, psi_floored: drift of each product against the whole development baseline.
+
+    ``psi`` leaves out bands that vanished from a group. ``psi_floored``
+    counts all bands, with shares raised to ``floor`` where they are smaller,
+    so it is finite and shows vanished bands too.
+    """
+    by = ["model", "product", "period"]
+    bands = F.inline(F.array(*[F.struct(F.lit(m).alias("model"), band(m, b).alias("score_bin")) for m, b in breaks.items()]))
+    counts = panel.select("product", "period", bands).groupBy(*by, "score_bin").agg(F.count(F.lit(1)).alias("n"))
+    groups = counts.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.map_from_entries(F.collect_list(F.when(F.col("score_bin").isNotNull(), F.struct("score_bin", "n")))).alias("bands"),
+    )
+    joined = groups.join(F.broadcast(baseline.select("model", "score_bin", "p_dev")), "model")
+    found = F.try_element_at("bands", F.col("score_bin"))
+    p, dev = F.coalesce(found, F.lit(0)) / F.col("n"), F.col("p_dev")
+    raised = lambda x: F.greatest(x, F.lit(floor))
+    return joined.groupBy(*by).agg(
+        F.first("n").alias("n"),
+        round_half_even(F.lit(100.0) * F.coalesce(F.sum(F.when(found > 0, psi_term(p, dev))), F.lit(0.0)), 2).alias("psi"),
+        round_half_even(F.lit(100.0) * F.sum(psi_term(raised(p), raised(dev))), 2).alias("psi_floored"),
+    )
+
+
 def score_distribution(slice_df: DataFrame, baseline: DataFrame, model: str) -> DataFrame:
     """population, score_bin, n, p: pooled production shares next to development."""
     counts = slice_df.groupBy("score_bin").agg(F.count(F.lit(1)).alias("n"))
@@ -142,8 +169,8 @@ def variable_values(
 ) -> DataFrame:
     """keep..., model, variable, value: one row per row, model and variable.
 
-    Binned variables take the label of their matching bin (null when none
-    matches); categorical ones their text, exactly as stored.
+    A value is the level of the term that it matches. Where none matches it is
+    null if a term of the variable has a bound, and else the text as stored.
     """
     items = [
         F.struct(
@@ -292,6 +319,22 @@ SELECT period, psi, CASE WHEN psi < 10 THEN 'stable' WHEN psi < 25 THEN 'minor'
 FROM ({SCORE_PSI_SQL})
 """
 
+SCORE_PSI_BY_PRODUCT_SQL = f"""
+WITH {DEV_QUANTILES_CTE.strip()},
+s AS (
+  SELECT 'score1' AS model, product, period, {band_sql('score1', 'q1')} AS score_bin FROM loan_months JOIN dev_q ON TRUE
+  UNION ALL SELECT 'score2', product, period, {band_sql('score2', 'q2')} FROM loan_months JOIN dev_q ON TRUE
+),
+g AS (SELECT model, product, period, count(*) AS n FROM s GROUP BY ALL),
+p AS (SELECT g.*, b.p_dev, (SELECT count(*) FROM s WHERE s.model = g.model AND s.period = g.period
+             AND s.product IS NOT DISTINCT FROM g.product AND s.score_bin = b.score_bin) / g.n AS p
+      FROM g JOIN ({SCORE_BASELINE_SQL}) b ON g.model = b.model)
+SELECT model, product, period, n,
+       round_even(100.0 * coalesce(sum(CASE WHEN p = 0 THEN 0 WHEN p_dev = 0 THEN 'Infinity'::DOUBLE ELSE (p - p_dev) * ln(p / p_dev) END), 0), 2) AS psi,
+       round_even(100.0 * sum((greatest(p, 1e-4) - greatest(p_dev, 1e-4)) * ln(greatest(p, 1e-4) / greatest(p_dev, 1e-4))), 2) AS psi_floored
+FROM p GROUP BY ALL
+"""
+
 SCORE_DISTRIBUTION_SQL = f"""
 WITH {DEV_QUANTILES_CTE.strip()},
 c AS (SELECT {band_sql('score1', 'q1')} AS score_bin, count(*) AS n FROM loan_months JOIN dev_q ON TRUE GROUP BY 1)
@@ -307,11 +350,10 @@ c AS (SELECT period, {band_sql('score1', 'q1')} AS score_bin, count(*) AS n
 SELECT period, score_bin, n, n / sum(n) OVER (PARTITION BY period) AS p FROM c
 """
 
-# Model variables: a binned variable takes the level of its matching term,
-# a categorical one its text.
+# Model variables: the level of the matching term, or the text of variables without bounds.
 _VARIABLE_VALUES_CTE = """
 t AS (SELECT DISTINCT model, variable, level, low, high FROM scorecard_terms WHERE variable <> '(intercept)'),
-vars AS (SELECT model, variable, bool_and(low IS NOT NULL AND high IS NOT NULL) AS binned, min(low) AS minlow
+vars AS (SELECT model, variable, bool_or(low IS NOT NULL OR high IS NOT NULL) AS binned, min(low) AS minlow
          FROM t GROUP BY model, variable),
 numbered AS (SELECT row_number() OVER () AS rid, * FROM loan_months),
 long AS (
@@ -328,8 +370,9 @@ mv AS (
   SELECT v.model, l.rid, l.period, l.variable,
          CASE WHEN v.binned THEN (
                 SELECT t.level FROM t
-                WHERE t.model = v.model AND t.variable = l.variable AND l.x <= t.high
-                  AND (l.x > t.low OR (t.low = v.minlow AND l.x = t.low)))
+                WHERE t.model = v.model AND t.variable = l.variable
+                  AND (l.x <= t.high AND (l.x > t.low OR (t.low = v.minlow AND l.x = t.low))
+                       OR t.low IS NULL AND t.high IS NULL AND t.level = l.txt))
               ELSE l.txt END AS value
   FROM long l JOIN vars v ON l.variable = v.variable
 )"""

@@ -17,6 +17,7 @@ from scorewatch import config
 from scorewatch.functions.expressions import is_binary_target, round_half_even
 from scorewatch.operators import binning, performance, sampling, stability
 from scorewatch.operators.kpis import provision_expr
+from scorewatch.operators.recalibration import intercept_shifts, recalibrate
 from scorewatch.operators.scorecard import (
     Scorecard,
     card_bin_inputs,
@@ -28,6 +29,7 @@ from scorewatch.operators.scorecard import (
 from scorewatch.operators.selection import score_column_names
 from scorewatch.plans.reports import Monitor
 from scorewatch.sources import registry
+from scorewatch.sources.schemas import SCORECARD_TERMS
 from scorewatch.sources.tables import read_current, read_version, write_version
 
 # --------------------------------------------------------------------------
@@ -131,24 +133,22 @@ def score_portfolio(
     """Re-score every loan-month with the stored cards and save the results.
 
     Writes the scored panel partitioned by period, and saves the terms with
-    the new breaks and development score baselines in the registry.
+    breaks and development baselines as one registry. Breaks and score
+    baselines carry the names of the new scores, new_score1 and new_score2:
+    they don't fit the scores logged in the panel.
     """
     cards = load_scorecards(terms)
     scored, breaks = rescore(panel, cards)
     path = write_version(scored.select(*SCORED_COLUMNS), out_root, ["period"])
-    renamed = {f"score{k}": breaks[f"new_score{k}"] for k in (1, 2)}
-    registry.save_terms(terms, registry_root)
-    registry.save_part(_breaks_rows(spark, renamed), registry_root, "breaks")
-    dev = binning.development_rows(read_version(spark, path), config.DEV_START, config.DEV_END)
-    base = stability.score_baseline(
-        dev.select(
-            "period", F.col("new_score1").alias("score1"), F.col("new_score2").alias("score2")
-        ),
-        renamed,
-    )
-    registry.save_part(base, registry_root, "score_baseline")
-    registry.save_part(stability.variable_baseline(panel, cards), registry_root, "variable_baseline")
-    return ScoredPortfolio(path, registry_root, read_version(spark, path).select(*SCORED_COLUMNS), breaks)
+    written = read_version(spark, path)
+    parts = {
+        "terms": terms.select(*SCORECARD_TERMS.fieldNames()),
+        "breaks": _breaks_rows(spark, breaks),
+        "score_baseline": stability.score_baseline(written, breaks),
+        "variable_baseline": stability.variable_baseline(panel, cards),
+    }
+    registry.save(parts, registry_root)
+    return ScoredPortfolio(path, registry_root, written.select(*SCORED_COLUMNS), breaks)
 
 
 # --------------------------------------------------------------------------
@@ -251,10 +251,13 @@ def fit_and_score_portfolio(
         *[c for c in config.APPLICANT_VARIABLES],
     )
     path = write_version(scored, out_root, ["period"])
-    registry.save_terms(scorecards_frame(spark, cards), registry_root)
-    registry.save_part(_breaks_rows(spark, breaks), registry_root, "breaks")
-    registry.save_part(baselines[0].unionByName(baselines[1]), registry_root, "score_baseline")
-    registry.save_part(stability.variable_baseline(panel, cards), registry_root, "variable_baseline")
+    parts = {
+        "terms": scorecards_frame(spark, cards),
+        "breaks": _breaks_rows(spark, breaks),
+        "score_baseline": baselines[0].unionByName(baselines[1]),
+        "variable_baseline": stability.variable_baseline(panel, cards),
+    }
+    registry.save(parts, registry_root)
     return FittedPortfolio(cards, breaks, path, registry_root, read_version(spark, path))
 
 
@@ -291,6 +294,16 @@ def refit_challenger(
     )
 
 
+def recalibrate_scorecards(spark: SparkSession, panel: DataFrame, terms: DataFrame, registry_root: str) -> DataFrame:
+    """Shift each stored card's intercept to the default rate of mature months; save and return the new terms.
+
+    The stored terms stay as they are. Development breaks and baselines belong
+    to the old score level, so the new registry holds only terms.
+    """
+    shifts = intercept_shifts(panel, load_scorecards(terms))
+    return registry.scorecard_roundtrip(spark, recalibrate(terms, shifts), registry_root)
+
+
 # --------------------------------------------------------------------------
 # Monitoring history
 # --------------------------------------------------------------------------

@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch import config
-from scorewatch.operators import binning, kpis, performance, sampling, selection
+from scorewatch.operators import (
+    binning,
+    history,
+    kpis,
+    performance,
+    recalibration,
+    sampling,
+    screening,
+    selection,
+    stability,
+)
 from scorewatch.operators.scorecard import (
     fit_scorecard as _fit,
     load_scorecards,
@@ -77,12 +87,11 @@ def load_portfolio(spark, data_dir):
 
 
 def export_report(spark, data_dir, fmt: str = "csv"):
-    _, back = export.export_report(_panel(spark, data_dir), output_root(spark, "export_report"), fmt)
-    return back
+    return export.export_report(_panel(spark, data_dir), output_root(spark, "export_report"), fmt)
 
 
 def scorecard_roundtrip(spark, data_dir):
-    return registry.scorecard_roundtrip(spark, _terms(spark, data_dir), output_root(spark, "scorecard_registry"))
+    return registry.scorecard_roundtrip(spark, _terms(spark, data_dir), output_root(spark, "scorecard_terms"))
 
 
 def ingest_loan_snapshots(spark, data_dir):
@@ -247,6 +256,29 @@ def champion_challenger(spark, data_dir):
     return _monitor(spark, data_dir).champion_challenger()
 
 
+def screen_predictors(spark, data_dir):
+    return screening.screen_predictors(_panel(spark, data_dir))
+
+
+# -- loans over time ---------------------------------------------------------------
+
+
+def grade_migration(spark, data_dir):
+    return history.grade_migration(_panel(spark, data_dir), _monitor(spark, data_dir).grade())
+
+
+def vintage_default_curves(spark, data_dir):
+    return history.vintage_default_curves(_panel(spark, data_dir))
+
+
+def restated_portfolio_kpis(spark, data_dir):
+    return history.restated_portfolio_kpis(_panel(spark, data_dir))
+
+
+def stress_provision(spark, data_dir):
+    return recalibration.stress_provision(_panel(spark, data_dir), _scenarios(spark, data_dir))
+
+
 # -- binning -----------------------------------------------------------------------
 
 
@@ -299,6 +331,11 @@ def psi_alerts(spark, data_dir):
     return _monitor(spark, data_dir).psi_alerts()
 
 
+def score_psi_by_product(spark, data_dir):
+    mon = _monitor(spark, data_dir)
+    return stability.score_psi_by_product(mon.panel, mon.breaks, mon.score_baseline)
+
+
 def score_distribution(spark, data_dir):
     return _monitor(spark, data_dir).score_distribution()
 
@@ -372,6 +409,12 @@ def refit_challenger(spark, data_dir):
     return jobs.refit_challenger(_applicants(spark, data_dir), _terms(spark, data_dir))
 
 
+def recalibrate_scorecards(spark, data_dir):
+    return jobs.recalibrate_scorecards(
+        spark, _panel(spark, data_dir), _terms(spark, data_dir), output_root(spark, "recalibrated_cards")
+    )
+
+
 def fit_and_score_portfolio(spark, data_dir):
     res = jobs.fit_and_score_portfolio(
         spark,

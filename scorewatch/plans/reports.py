@@ -51,23 +51,22 @@ class Monitor:
     def from_registry(cls, spark, panel: DataFrame, registry_root: str, **kwargs) -> "Monitor":
         """A monitor using the terms, breaks and baselines saved in a registry.
 
-        Parts that were never saved are computed from the panel as usual.
+        Parts that were never saved are computed from the panel as usual, and
+        so are breaks and score baselines saved for scores other than the
+        monitor's ``models``.
         """
         from scorewatch.operators.binning import collect_breaks
         from scorewatch.sources import registry
 
-        terms = registry.load_part(spark, registry_root, "terms")
-        breaks = collect_breaks(registry.load_part(spark, registry_root, "breaks")) or None
-        score_base = registry.load_part(spark, registry_root, "score_baseline")
-        var_base = registry.load_part(spark, registry_root, "variable_baseline")
-        has_score_base = score_base.limit(1).count() > 0
-        has_var_base = var_base.limit(1).count() > 0
+        part = lambda name: registry.load_part(spark, registry_root, name)
+        breaks = collect_breaks(part("breaks"))
+        fitting = set(kwargs.get("models", config.MODELS)) <= set(breaks)
         return cls(
             panel,
-            terms,
-            breaks=breaks,
-            score_baseline=score_base if has_score_base else None,
-            variable_baseline=var_base if has_var_base else None,
+            part("terms"),
+            breaks=breaks if fitting else None,
+            score_baseline=part("score_baseline") if fitting and not part("score_baseline").isEmpty() else None,
+            variable_baseline=None if part("variable_baseline").isEmpty() else part("variable_baseline"),
             **kwargs,
         )
 
@@ -126,45 +125,49 @@ class Monitor:
     def slice(self, products=None, last_n=None, model="score1", extra: Sequence[str] = ()) -> DataFrame:
         return self.portfolio.slice(products, last_n, model, extra)
 
+    def _rows(self, products, last_n, model, extra: Sequence[str] = ()) -> DataFrame:
+        """The slice of reports that use no score band."""
+        return self.portfolio.slice(products, last_n, model, extra, banded=False)
+
     def grade(self, c="score1"):
         return self.portfolio.grade(c)
 
     # -- portfolio tiles and charts ---------------------------------------
 
     def monthly_balance(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return kpis.monthly_balance(self.slice(products, last_n, model))
+        return kpis.monthly_balance(self._rows(products, last_n, model))
 
     def monthly_sales(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return kpis.monthly_sales(self.slice(products, last_n, model, ["score2"]))
+        return kpis.monthly_sales(self._rows(products, last_n, model, ["score2"]))
 
     def monthly_provision(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return kpis.monthly_provision(self.slice(products, last_n, model, ["score2"]))
+        return kpis.monthly_provision(self._rows(products, last_n, model, ["score2"]))
 
     def monthly_risk_index(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return kpis.monthly_risk_index(self.slice(products, last_n, model, ["score2"]))
+        return kpis.monthly_risk_index(self._rows(products, last_n, model, ["score2"]))
 
     def latest_kpis(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return kpis.latest_kpis(self.slice(products, last_n, model, ["score2"]))
+        return kpis.latest_kpis(self._rows(products, last_n, model, ["score2"]))
 
     def balance_by_product(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return kpis.balance_by_product(self.slice(products, last_n, model))
+        return kpis.balance_by_product(self._rows(products, last_n, model))
 
     def sales_by_grade(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return kpis.sales_by_grade(self.slice(products, last_n, model), self.grade("score1"))
+        return kpis.sales_by_grade(self._rows(products, last_n, model), self.grade("score1"))
 
     # -- model performance --------------------------------------------------
 
     def ks_by_period(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return performance.ks_by_period(self.slice(products, last_n, model))
+        return performance.ks_by_period(self._rows(products, last_n, model))
 
     def auc_by_period(self, products=None, last_n=None, model="score1") -> DataFrame:
-        return performance.auc_by_period(self.slice(products, last_n, model))
+        return performance.auc_by_period(self._rows(products, last_n, model))
 
     def backtest(self, products=None, last_n=None, model="score1", lag=config.OUTCOME_LAG) -> DataFrame:
-        return performance.backtest(self.slice(products, last_n, model), lag)
+        return performance.backtest(self._rows(products, last_n, model), lag)
 
     def mature_periods(self, products=None, last_n=None, model="score1", lag=config.OUTCOME_LAG) -> DataFrame:
-        return performance.mature_periods(self.slice(products, last_n, model), lag)
+        return performance.mature_periods(self._rows(products, last_n, model), lag)
 
     # -- stability ----------------------------------------------------------
 
@@ -184,21 +187,21 @@ class Monitor:
 
     def variables_psi(self, products=None, last_n=None, model="score1") -> DataFrame:
         card = self.card(model)
-        sl = self.slice(products, last_n, model, list(card.variables))
+        sl = self._rows(products, last_n, model, list(card.variables))
         return stability.variables_psi(sl, self.variable_baseline, card)
 
     def variable_psi(self, variable: str, products=None, last_n=None, model="score1") -> DataFrame:
         card = self.card(model)
         if variable not in card.variables:
             raise ValueError(f"'{variable}' is not a variable of {model}")
-        sl = self.slice(products, last_n, model, [variable])
+        sl = self._rows(products, last_n, model, [variable])
         return stability.variable_psi(sl, self.variable_baseline, card, variable)
 
     def variable_distribution(self, variable: str, products=None, last_n=None, model="score1") -> DataFrame:
         card = self.card(model)
         if variable not in card.variables:
             raise ValueError(f"'{variable}' is not a variable of {model}")
-        sl = self.slice(products, last_n, model, [variable])
+        sl = self._rows(products, last_n, model, [variable])
         return stability.variable_distribution(sl, self.variable_baseline, card, variable)
 
     # -- whole-portfolio monitoring -----------------------------------------

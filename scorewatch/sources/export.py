@@ -3,16 +3,15 @@
 The options make text files round-trip exactly: white space is kept, quotes
 are escaped by doubling, multi-line text is allowed, a null is an empty field
 while an empty string is a quoted empty field, and timestamps keep their
-microseconds. Each export is a new version of the target folder (see
-:mod:`scorewatch.sources.tables`), so readers see either the previous export
-or the complete new one.
+microseconds. An export replaces the whole content of its folder; readers see
+either the previous export or the complete new one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorewatch.sources.tables import read_version, write_version
+from scorewatch.sources.tables import read_version, replace_folder, write_folder
 
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -60,15 +59,16 @@ def export_report(
     folder: str,
     fmt: str = "parquet",
     partition_by: str | None = "period",
-) -> tuple[str, DataFrame]:
-    """Write ``df`` under ``folder`` and return (version path, rows read back).
+) -> DataFrame:
+    """Write ``df`` to ``folder`` in place of what was there; return the rows read back.
 
     Partitioned by ``partition_by`` when the column is present. The rows read
-    back have the input's column names and types.
+    back have the input's column names and types. ``df`` may itself come from
+    ``folder``. Earlier content is moved to a folder beside it.
     """
     if fmt not in WRITE_OPTIONS:
         raise ValueError(f"unsupported format '{fmt}'; use parquet, csv or json")
     parts = [partition_by] if partition_by and partition_by in df.columns else []
-    path = write_version(df, folder, parts, fmt, WRITE_OPTIONS[fmt])
-    back = read_version(df.sparkSession, path, df.schema, fmt, READ_OPTIONS[fmt])
-    return path, back
+    spark = df.sparkSession
+    replace_folder(spark, folder, lambda path: write_folder(df, path, parts, fmt, WRITE_OPTIONS[fmt]))
+    return read_version(spark, folder, df.schema, fmt, READ_OPTIONS[fmt])

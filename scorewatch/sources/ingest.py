@@ -9,6 +9,7 @@ but differ are a conflict and are quarantined instead of guessed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,6 +127,44 @@ def resolve_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, bad.unionByName(conflicts)
 
 
+def version_views(raw: DataFrame, columns: Sequence[str], views: Mapping[str, Column]) -> DataFrame:
+    """loan_id, period and, for each view, the row that :func:`resolve_snapshots` keeps of the view's rows.
+
+    A view is a condition on raw rows, such as a loading date. Its column is a
+    struct of ``columns`` and of h1 and h2, a hash of everything in the row
+    but loaded_at and source_file; it is null where the view has no usable
+    row or only conflicting ones. All views come from one grouping, which
+    carries only ``columns``, so this is the cheap way to read a few columns of
+    the clean panel.
+    """
+    version = ["loaded_at", "source_file"]
+    content = [c for c in raw.columns if c not in version]
+    rows = raw.where(snapshot_reason(raw).isNull()).select(
+        "loan_id", "period", *version, F.struct(*columns).alias("row"), *_row_hash(content),
+        *[seen.alias(f"in_{name}") for name, seen in views.items()],
+    )
+    aggs = []
+    for name in views:
+        seen = F.col(f"in_{name}")
+        aggs += [
+            F.max(F.when(seen, F.struct(*version, "h1", "h2", "row"))).alias(f"top_{name}"),
+            F.max(F.when(seen, F.struct(*version, (-F.col("h1")).alias("n1"), (-F.col("h2")).alias("n2")))).alias(f"low_{name}"),
+        ]
+    kept = []
+    for name in views:
+        top, low = F.col(f"top_{name}"), F.col(f"low_{name}")
+        same = (top["h1"] == -low["n1"]) & (top["h2"] == -low["n2"])
+        fields = [*[top["row"][c].alias(c) for c in columns], top["h1"].alias("h1"), top["h2"].alias("h2")]
+        kept.append(F.when(same, F.struct(*fields)).alias(name))
+    return rows.groupBy("loan_id", "period").agg(*aggs).select("loan_id", "period", *kept)
+
+
+def clean_columns(raw: DataFrame, *columns: str) -> DataFrame:
+    """loan_id, period and ``columns`` of the clean panel, straight from raw snapshot rows."""
+    kept = version_views(raw, columns, {"now": F.lit(True)}).where("now is not null")
+    return kept.select("loan_id", "period", *[F.col("now")[c].alias(c) for c in columns])
+
+
 def ingest_loan_snapshots(spark: SparkSession, source: str, table_root: str) -> IngestResult:
     """Typed read, validation, quarantine, latest version per loan-month.
 

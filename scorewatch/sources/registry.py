@@ -1,56 +1,54 @@
 """The scorecard registry: terms, breaks and baselines stored as tables.
 
-A registry folder holds one versioned table per part (``terms``, ``breaks``,
-``score_baseline``, ``variable_baseline``), so later runs reuse fitted cards
-and their development baselines without refitting.
+A registry folder holds one Parquet table for each part (``terms``,
+``breaks``, ``score_baseline``, ``variable_baseline``), so later runs reuse
+fitted cards and their development baselines without refitting. All parts are
+saved together: readers never meet the terms of one run and the breaks of
+another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.sources import schemas
-from scorewatch.sources.tables import read_current, read_version, write_version
-
-PARTS = ("terms", "breaks", "score_baseline", "variable_baseline")
-
-
-def save_terms(terms: DataFrame, root: str) -> str:
-    """Write the terms table as a new version; return its path."""
-    return write_version(
-        terms.select(*schemas.SCORECARD_TERMS.fieldNames()), f"{root.rstrip('/')}/terms"
-    )
-
-
-def load_terms(spark: SparkSession, root: str) -> DataFrame:
-    """The current terms table of a registry."""
-    return read_current(spark, f"{root.rstrip('/')}/terms", schemas.SCORECARD_TERMS)
-
-
-def scorecard_roundtrip(spark: SparkSession, terms: DataFrame, root: str) -> DataFrame:
-    """Save the registry terms and read them back (types and bits preserved)."""
-    path = save_terms(terms, root)
-    return read_version(spark, path, schemas.SCORECARD_TERMS)
-
-
-def save_part(df: DataFrame, root: str, part: str) -> str:
-    if part not in PARTS:
-        raise ValueError(f"unknown registry part '{part}'")
-    return write_version(df, f"{root.rstrip('/')}/{part}")
-
+from scorewatch.sources.tables import _fs, replace_folder, write_folder
 
 PART_SCHEMAS = {
+    "terms": schemas.SCORECARD_TERMS,
     "breaks": "model string, position int, brk double",
     "score_baseline": "model string, score_bin int, n_dev bigint, p_dev double",
     "variable_baseline": "model string, variable string, value string, n_dev bigint, p_dev double",
 }
 
 
+def save(parts: Mapping[str, DataFrame], root: str) -> str | None:
+    """Replace the registry at ``root`` by the given parts.
+
+    Parts that aren't given are absent afterwards. Returns where the earlier
+    registry was moved to, if there was one.
+    """
+    unknown = set(parts) - set(PART_SCHEMAS)
+    if unknown or not parts:
+        raise ValueError(f"registry parts are {', '.join(PART_SCHEMAS)}; got {', '.join(sorted(unknown)) or 'none'}")
+
+    def write(folder: str) -> None:
+        for name, df in parts.items():
+            write_folder(df, f"{folder}/{name}")
+
+    return replace_folder(next(iter(parts.values())).sparkSession, root, write)
+
+
 def load_part(spark: SparkSession, root: str, part: str) -> DataFrame:
-    """The current version of a registry part (empty when never saved)."""
-    from pyspark.sql.types import _parse_datatype_string
+    """A part of the registry at its declared schema; empty when it was not saved."""
+    schema, path = PART_SCHEMAS[part], f"{root.rstrip('/')}/{part}"
+    fs, p = _fs(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
 
-    if part == "terms":
-        return load_terms(spark, root)
-    schema = _parse_datatype_string(PART_SCHEMAS[part])
-    return read_current(spark, f"{root.rstrip('/')}/{part}", schema)
+
+def scorecard_roundtrip(spark: SparkSession, terms: DataFrame, root: str) -> DataFrame:
+    """Save the terms as a registry and read them back (types and bits preserved)."""
+    save({"terms": terms.select(*schemas.SCORECARD_TERMS.fieldNames())}, root)
+    return load_part(spark, root, "terms")

@@ -9,13 +9,16 @@ the newest version whose write committed (Spark's ``_SUCCESS`` marker). A
 rerun therefore replaces what readers see without deleting earlier output, a
 job that stops half-way leaves the previous version current, and readers never
 see a partial write. Old versions can be removed by the table's owner.
+
+Exports and the scorecard registry are *plain folders*, for readers who know
+nothing of versions; :func:`replace_folder` swaps them in whole.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,15 +143,14 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{best}" if best else None
 
 
-def write_version(
+def write_folder(
     df: DataFrame,
-    root: str,
+    path: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     options: dict | None = None,
-) -> str:
-    """Write ``df`` as a new version of the table at ``root``; return its path."""
-    path = new_version_path(root)
+) -> None:
+    """Write ``df`` to a folder that doesn't exist yet."""
     if partition_by:
         # One shuffle by the partition columns so each folder gets few files;
         # adaptive execution splits a large folder over several tasks.
@@ -159,6 +161,12 @@ def write_version(
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+
+
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``root``; return its path."""
+    path = new_version_path(root)
+    write_folder(df, path, partition_by)
     return path
 
 
@@ -193,3 +201,32 @@ def read_current(
     if path is None:
         return spark.createDataFrame([], schema)
     return read_version(spark, path, schema, fmt, options)
+
+
+# --------------------------------------------------------------------------
+# Plain folders that a write replaces as a whole
+# --------------------------------------------------------------------------
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str | None:
+    """Let ``write`` fill a new folder, then put it in the place of ``folder``.
+
+    Readers of ``folder`` see its earlier content or the complete new one,
+    never a part or a mix. The earlier content is moved aside, not removed;
+    its new path is returned (None if there was none), and its owner decides
+    when it goes. A run that stops before the end leaves ``folder`` as it was.
+    """
+    folder = folder.rstrip("/")
+    mark = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    fresh, aside = f"{folder}.new-{mark}", f"{folder}.until-{mark}"
+    write(fresh)
+    fs, target = _fs(spark, folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    had = fs.exists(target)
+    if had and not fs.rename(target, path(aside)):
+        raise OSError(f"cannot move the earlier content of {folder} aside")
+    if not fs.rename(path(fresh), target):
+        if had:
+            fs.rename(path(aside), target)
+        raise OSError(f"cannot move {fresh} to {folder}")
+    return aside if had else None

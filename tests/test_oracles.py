@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duck
-from scorewatch.operators import binning, kpis, performance, scorecard, selection, stability
+from scorewatch.operators import binning, history, kpis, performance, scorecard, selection, stability
 from scorewatch.plans import jobs, reports
 from scorewatch.plans import queries as q
 from scorewatch.sources import ingest
@@ -41,6 +41,10 @@ CASES = {
     "psi_terms": (q.psi_terms, stability.PSI_TERMS_SQL),
     "score_psi": (q.score_psi, stability.SCORE_PSI_SQL),
     "psi_alerts": (q.psi_alerts, stability.PSI_ALERTS_SQL),
+    "score_psi_by_product": (q.score_psi_by_product, stability.SCORE_PSI_BY_PRODUCT_SQL),
+    "grade_migration": (q.grade_migration, history.GRADE_MIGRATION_SQL),
+    "vintage_default_curves": (q.vintage_default_curves, history.VINTAGE_DEFAULT_CURVES_SQL),
+    "restated_portfolio_kpis": (q.restated_portfolio_kpis, history.RESTATED_PORTFOLIO_KPIS_SQL),
     "score_distribution": (q.score_distribution, stability.SCORE_DISTRIBUTION_SQL),
     "bin_share_by_period": (q.bin_share_by_period, stability.BIN_SHARE_BY_PERIOD_SQL),
     "variable_baseline": (q.variable_baseline, stability.VARIABLE_BASELINE_SQL),

@@ -1,6 +1,7 @@
 """Typed loads, exports that round-trip, the registry, and batch ingestion rules."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,12 +59,46 @@ def test_export_round_trip(spark, scratch, fmt):
     ]
     rows.append(rows[0])  # an exact copy must come back twice
     df = spark.createDataFrame(rows, schemas.LOAN_MONTHS)
-    path, back = export.export_report(df, f"{scratch}/out", fmt)
+    back = export.export_report(df, f"{scratch}/out", fmt)
     assert back.schema == df.schema
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
-    # a second export replaces what readers see
-    path2, back2 = export.export_report(df.limit(2), f"{scratch}/out", fmt)
-    assert current_version(spark, f"{scratch}/out") == path2 and back2.count() == 2
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_export_replaces_the_folder(spark, scratch, fmt):
+    """A plain read after two exports gives the second one, and the first one is still at hand beside it."""
+    df = spark.createDataFrame([panel_row(loan_id=i) for i in range(5)], schemas.LOAN_MONTHS)
+    export.export_report(df, f"{scratch}/out", fmt)
+    back = export.export_report(df.where("loan_id > 2"), f"{scratch}/out", fmt)
+    plain = spark.read.format(fmt).options(**export.READ_OPTIONS[fmt]).load(f"{scratch}/out")
+    assert plain.count() == back.count() == 2
+    (aside,) = glob.glob(f"{scratch}/out.until-*")
+    assert spark.read.format(fmt).options(**export.READ_OPTIONS[fmt]).load(aside).count() == 5
+
+
+def test_export_to_the_folder_it_reads(spark, scratch):
+    df = spark.createDataFrame([panel_row(loan_id=i) for i in range(5)], schemas.LOAN_MONTHS)
+    back = export.export_report(df, f"{scratch}/out")
+    assert export.export_report(back.where("loan_id = 3"), f"{scratch}/out").count() == 1
+
+
+def test_a_failed_write_leaves_the_folder(spark, scratch):
+    df = spark.createDataFrame([panel_row()], schemas.LOAN_MONTHS)
+    export.export_report(df, f"{scratch}/out")
+    with pytest.raises(Exception):
+        export.export_report(df.withColumn("age", F.raise_error("stop").cast("int")), f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out").count() == 1
+
+
+def test_registry_is_replaced_as_one(spark, scratch, sf001):
+    terms = catalog.load_scorecard_terms(spark, f"{sf001}/scorecard_terms.parquet")
+    breaks = spark.createDataFrame([("score1", 0, 0.0)], registry.PART_SCHEMAS["breaks"])
+    registry.save({"terms": terms, "breaks": breaks}, f"{scratch}/reg")
+    registry.save({"terms": terms.where("model = 'score2'")}, f"{scratch}/reg")
+    assert spark.read.parquet(f"{scratch}/reg/terms").select("model").distinct().collect() == [("score2",)]
+    assert registry.load_part(spark, f"{scratch}/reg", "breaks").count() == 0
+    with pytest.raises(ValueError):
+        registry.save({"scores": terms}, f"{scratch}/reg")
 
 
 def test_registry_round_trip_is_bit_identical(spark, scratch, sf001):
@@ -143,7 +178,7 @@ def test_tied_versions_differing_only_in_null_positions_conflict(spark):
 def test_export_keeps_special_doubles(spark, scratch, fmt):
     rows = [panel_row(loan_id=i, lgd=v) for i, v in enumerate([float("nan"), float("inf"), -float("inf"), 0.1 + 0.2, None])]
     df = spark.createDataFrame(rows, schemas.LOAN_MONTHS)
-    _, back = export.export_report(df, f"{scratch}/out", fmt)
+    back = export.export_report(df, f"{scratch}/out", fmt)
     got = {r.loan_id: r.lgd for r in back.collect()}
     assert got[0] != got[0]  # NaN stays NaN
     assert got[1] == float("inf") and got[2] == -float("inf") and got[3] == 0.1 + 0.2 and got[4] is None
