@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.llm import grams
 from scorewatch.llm.components import components
+from scorewatch.llm.stored import stored
 
 WORDS = 5
 PERCENT = 75
@@ -170,9 +171,9 @@ def _shared_tokens(tokens: DataFrame, texts: DataFrame) -> DataFrame:
     """The leading tokens found in two groups or more: token, doc, its group and size, and the number of groups."""
     same = Window.partitionBy("token")
     tokens = tokens.withColumns({"lo": F.min("doc").over(same), "hi": F.max("doc").over(same)}).where("lo < hi")
-    tokens = tokens.select("token", "doc").join(texts.select("doc", "grp", "n"), "doc").checkpoint()
+    tokens = stored(tokens.select("token", "doc").join(texts.select("doc", "grp", "n"), "doc"))
     held = tokens.groupBy("token", "grp").agg(F.lit(1).alias("one")).groupBy("token").agg(F.count("*").alias("groups"))
-    return tokens.join(held.where("groups > 1"), "token").checkpoint()
+    return stored(tokens.join(held.where("groups > 1"), "token"))
 
 
 def _family_links(rows: DataFrame, crowded: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ are taken off.
 
 from __future__ import annotations
 
+import math
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -19,17 +20,16 @@ from pyspark.sql import functions as F
 from scorewatch.llm import grams
 
 UNKNOWN = "und"
-CELLS = 1 << 20
 LANGUAGE_ROWS = 5_000  # labelled texts of each language used for fitting, at most on average
-GRAMS_PER_LANGUAGE = 20_000  # the most frequent ones are kept
 OWN_SHARE = 0.3  # a language has an n-gram if its rate is at least this part of the highest rate
-MAX_LANGUAGES = 64
+FALSE_HITS = 0.01  # chance that an n-gram hits a language that lacks it, at most; sets the filters' size
+WORD = 64  # languages whose bits share an array
 
 
 @dataclass(frozen=True)
 class LanguageFilter:
     languages: tuple[str, ...]
-    cells: np.ndarray  # uint64, a bit per language
+    cells: np.ndarray  # uint64 arrays, one for every 64 languages, with a bit for each
     false_hits: np.ndarray  # chance that a foreign n-gram hits, per language
     commonest: int  # index of the language with most fitted text
 
@@ -59,9 +59,9 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return gram[keep], row[:-3][keep]
 
 
-def _places(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(gram: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     h = grams.mix(gram.astype(np.uint64) + np.uint64(1))
-    return h & np.uint64(CELLS - 1), h >> np.uint64(40) & np.uint64(CELLS - 1)
+    return h & np.uint64(cells - 1), h >> np.uint64(32) & np.uint64(cells - 1)
 
 
 def sample(labelled: DataFrame, text: str, language: str, order: str) -> DataFrame:
@@ -77,9 +77,8 @@ def fit(labelled: DataFrame, text: str, language: str, key: str) -> LanguageFilt
     """Learn the languages of ``labelled``; rows without text or language teach nothing.
 
     Of a language with more than ``LANGUAGE_ROWS`` rows a sample by the hash of
-    ``key`` is used, so rare languages are learned from all they have. The
-    counts are aggregated by Spark; the driver gets at most
-    ``GRAMS_PER_LANGUAGE`` n-grams for each language.
+    ``key`` is used, so rare languages are learned from all they have. Spark
+    counts the n-grams and fills the filters; the driver gets only these.
     """
     rows = sample(labelled, text, language, key).select(
         F.col(language).cast("string").alias("lang"), F.col(text).alias("text")
@@ -102,35 +101,40 @@ def fit(labelled: DataFrame, text: str, language: str, key: str) -> LanguageFilt
                 )
 
     counts = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    kept = {}
-    languages = sorted(r[0] for r in rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
     counts = counts.persist()
-    for name in languages:
-        best = counts.where(F.col("lang") == name).orderBy(F.desc("n"), "gram").limit(GRAMS_PER_LANGUAGE).toPandas()
-        kept[name] = (best["gram"].to_numpy(np.int64), best["n"].to_numpy(float))
+    sizes = dict(counts.groupBy("lang").agg(F.sum("n")).orderBy("lang").collect())
+    languages = tuple(sizes)
+    if not languages:
+        return LanguageFilter((), np.zeros((0, 1), np.uint64), np.zeros(0), -1)
+    numbers = counts.sparkSession.createDataFrame(list(enumerate(sizes.items())), "number int, size struct<lang: string, n: long>")
+    numbers = F.broadcast(numbers.select("number", "size.lang", F.col("size.n").alias("size")))  # a row for each language
+    rated = counts.join(numbers, "lang")
+    # Less the count's standard error, so that a chance find in a small language takes no n-gram from others.
+    highest = rated.groupBy("gram").agg(F.max((F.col("n") - F.sqrt("n")) / F.col("size")).alias("highest"))
+    own = rated.join(highest, "gram").where(F.col("n") / F.col("size") >= OWN_SHARE * F.col("highest")).select("number", "gram")
+    own = own.persist()
+    most = own.groupBy("number").count().agg(F.max("count")).first()[0]
+    cells = 1 << math.ceil(math.log2(-2 * most / math.log(1 - math.sqrt(FALSE_HITS))))
+
+    def place(batches):
+        for b in batches:
+            number = b.column(0).to_numpy()
+            at = np.concatenate(_places(b.column(1).to_numpy(), cells)).astype(np.int64)
+            bit = (np.uint64(1) << (number % WORD).astype(np.uint64)).view(np.int64)
+            columns = [np.tile(number // WORD, 2).astype(np.int32), at, np.tile(bit, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "cell", "bits"])
+
+    filled = own.mapInArrow(place, "word int, cell long, bits long").groupBy("word", "cell").agg(F.bit_or("bits").alias("bits")).toPandas()
+    own.unpersist()
     counts.unpersist()
-    return _build(languages, kept)
-
-
-def _build(languages: list[str], kept: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageFilter:
-    cells = np.zeros(CELLS, np.uint64)
-    every = np.unique(np.concatenate([np.zeros(0, np.int64), *(g for g, _ in kept.values())]))
-    highest = np.zeros(len(every))
-    sizes = [float(n.sum()) for _, n in kept.values()]
-    for (gram, n), size in zip(kept.values(), sizes, strict=True):
-        at = np.searchsorted(every, gram)
-        # Less the count's standard error, so that a chance find in a small language takes no n-gram from others.
-        highest[at] = np.maximum(highest[at], (n - np.sqrt(n)) / max(size, 1))
-    kept = {name: (gram, n / max(size, 1)) for (name, (gram, n)), size in zip(kept.items(), sizes, strict=True)}
-    for bit, name in enumerate(languages):
-        gram, rate = kept[name]
-        own = gram[rate >= OWN_SHARE * highest[np.searchsorted(every, gram)]]
-        for place in _places(own):
-            cells[place] |= np.uint64(1 << bit)
-    filled = [float(np.mean(cells >> np.uint64(b) & np.uint64(1))) for b in range(len(languages))]
-    return LanguageFilter(tuple(languages), cells, np.array(filled) ** 2, int(np.argmax(sizes)) if sizes else -1)
+    filters = np.zeros((-(-len(languages) // WORD), cells), np.uint64)
+    filters[filled["word"], filled["cell"]] = filled["bits"].to_numpy(np.int64).view(np.uint64)
+    share = [float(np.mean(_bit(filters, k))) for k in range(len(languages))]
+    return LanguageFilter(languages, filters, np.array(share) ** 2, int(np.argmax(list(sizes.values()))))
+
+
+def _bit(words: np.ndarray, language: int) -> np.ndarray:
+    return words[language // WORD] >> np.uint64(language % WORD) & np.uint64(1)
 
 
 def predict(docs: DataFrame, model: LanguageFilter, text: str, lang: str = "lang_pred", score: str = "score") -> DataFrame:
@@ -139,11 +143,11 @@ def predict(docs: DataFrame, model: LanguageFilter, text: str, lang: str = "lang
     The score is the winner's part of all languages' hits. A text that is null
     or has no letter is ``und`` with score 0; letters that no language knows go
     to the commonest language, also with score 0. All columns of ``docs`` stay;
-    columns named ``lang`` or ``score`` are replaced. Equal hits go to the
+    columns named ``lang`` or ``score``, in any case, are replaced. Equal hits go to the
     first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
-    keep = [c for c in docs.columns if c not in (lang, score)]
+    keep = [c for c in docs.columns if c.lower() not in (lang.lower(), score.lower())]
     rest = docs.select(*(F.col(f"`{c}`") for c in keep))
     schema = rest.withColumns({lang: F.lit("").cast("string"), score: F.lit(0.0)}).schema
     at = keep.index(text)
@@ -171,13 +175,10 @@ def predict(docs: DataFrame, model: LanguageFilter, text: str, lang: str = "lang
 def _hits(texts: pa.Array, m: LanguageFilter) -> np.ndarray:
     """Per text and language, the share of n-grams found beyond the expected false hits."""
     gram, row = text_grams(texts)
-    a, b = _places(gram)
-    mask = m.cells[a] & m.cells[b]
+    a, b = _places(gram, m.cells.shape[1])
+    masks = [word[a] & word[b] for word in m.cells]
     n = np.bincount(row, minlength=len(texts))
-    found = [
-        np.bincount(row, (mask >> np.uint64(bit) & np.uint64(1)).astype(float), len(texts))
-        for bit in range(len(m.languages))
-    ]
+    found = [np.bincount(row, _bit(masks, k).astype(float), len(texts)) for k in range(len(m.languages))]
     share = np.array(found).reshape(len(m.languages), len(texts)).T / np.maximum(n, 1)[:, None]
     return np.maximum(0.0, (share - m.false_hits) / (1 - m.false_hits))
 

@@ -49,7 +49,8 @@ def fit_classifier(labelled: DataFrame, text: str, domain: str, key: str) -> tup
     found = counts.toPandas()
     domains = sorted(found["domain"].unique())
     weights = np.full((BUCKETS, len(domains)), 0.5)
-    weights[found["bucket"], np.searchsorted(domains, found["domain"])] += found["n"]
+    if domains:
+        weights[found["bucket"], np.searchsorted(domains, found["domain"])] += found["n"]
     return domains, np.log(weights / weights.sum(0)).astype(np.float32)
 
 
@@ -75,7 +76,7 @@ def memberships(docs: DataFrame, key: str, text: str, model: tuple[list[str], np
 def _posteriors(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     gram, row = langid.text_grams(texts)
     out = np.zeros((len(texts), weights.shape[1]))
-    if len(gram):
+    if len(gram) and weights.shape[1]:
         at = np.arange(len(row)) - np.searchsorted(row, row)
         heads = np.flatnonzero(at % CHUNK == 0)
         score = np.add.reduceat(weights[_buckets(gram)], heads, axis=0) * SHARPNESS
@@ -138,7 +139,8 @@ def mix(
     ``copies`` is how often the document goes into the mix: the whole part of
     its rate, and once more with the chance of the rest, drawn from the hash
     of its key. A null or empty text has no tokens and belongs to all domains
-    alike. ``weights`` gives the domains' target shares by name; domains left
+    alike. Without labelled rows there are no domains, and every document goes
+    in once. ``weights`` gives the domains' target shares by name; domains left
     out get 0. Repeated rows are treated alike; other columns are left out.
     """
     members = memberships(docs, key, text, model).checkpoint()

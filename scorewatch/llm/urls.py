@@ -59,18 +59,19 @@ def _features(urls: DataFrame) -> DataFrame:
     return urls.withColumn("__grams", F.concat(_grams(F.concat(F.lit("."), "host", F.lit("."))), marked))
 
 
-def fit(labelled: DataFrame, url: str = "url", blocked: str = "blocked") -> PipelineModel:
+def fit(labelled: DataFrame, url: str = "url", blocked: str = "blocked") -> PipelineModel | None:
     """Train on a small table of URLs and a label, 1 for URLs to block and 0 for others.
 
     Rows without a URL or a label teach nothing. Both classes get the same
-    weight in total, whatever their numbers.
+    weight in total, whatever their numbers. There is no model (None) if the
+    labels don't hold both.
     """
     rows = labelled.where(F.col(url).isNotNull() & F.col(blocked).isNotNull()).select(
         host(F.col(url)).alias("host"), path(F.col(url)).alias("path"), F.col(blocked).cast("double").alias("label")
     )
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if set(sizes) != {0.0, 1.0}:
-        raise ValueError("the labelled URLs must hold both classes, 0 and 1")
+        return None
     weight = F.when(F.col("label") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0]) * sum(sizes.values()) / 2
     hashed = HashingTF(inputCol="__grams", outputCol="__tf", numFeatures=FEATURES, binary=True)
     model = LogisticRegression(featuresCol="__tf", weightCol="__w", probabilityCol="__p", regParam=0.01, maxIter=50)
@@ -78,11 +79,12 @@ def fit(labelled: DataFrame, url: str = "url", blocked: str = "blocked") -> Pipe
     return PipelineModel([hashed, model.fit(hashed.transform(_features(rows).withColumn("__w", weight)))])
 
 
-def judge(pages: DataFrame, key: str, url: str, rules: tuple[Rule, ...], model: PipelineModel) -> DataFrame:
+def judge(pages: DataFrame, key: str, url: str, rules: tuple[Rule, ...], model: PipelineModel | None) -> DataFrame:
     """``key``, host, path, rule, block_probability and verdict for every row.
 
     The longest rule that fits decides and is named in ``rule``; without one,
-    ``rule`` is null and the model decides. A null URL, or one without
+    ``rule`` is null and the model decides; without a model, such a URL is
+    allowed and its block_probability null. A null URL, or one without
     ``://``, has an empty host and path, which no rule fits. Repeated rows get
     the same verdict, other columns of ``pages`` are left out.
     """
@@ -93,9 +95,12 @@ def judge(pages: DataFrame, key: str, url: str, rules: tuple[Rule, ...], model:
         fits = ((F.col("host") == r.host) | F.endswith("host", F.lit(f".{r.host}"))) & F.startswith("path", F.lit(r.path))
         name = F.when(fits, F.lit(r.host + r.path)).otherwise(name)
         verdict = F.when(fits, F.lit(r.verdict)).otherwise(verdict)
-    scored = model.transform(_features(parts.withColumns({"rule": name, "__rule_verdict": verdict})))
-    p = vector_to_array("__p")[1]
-    return scored.select(
+    parts = parts.withColumns({"rule": name, "__rule_verdict": verdict})
+    if model is None:
+        p = F.lit(None).cast("double")
+    else:
+        parts, p = model.transform(_features(parts)), vector_to_array("__p")[1]
+    return parts.select(
         F.col(key),
         "host",
         "path",

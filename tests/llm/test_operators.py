@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -232,6 +233,27 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert mixing.fit_classifier(docs, "text", "lang", "doc_id")[0] == ["common", "rare"]
 
 
+def test_more_than_64_languages(spark):
+    """Seventy made-up languages, each with an alphabet order of its own."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def text(language: int, seed: int) -> str:
+        own = "".join(random.Random(language).sample(letters, 10))
+        return invented(seed, 60).translate(str.maketrans("aeioustrnl", own))
+
+    rows = [(100 * k + i, text(k, 100 * k + i), f"l{k:02}", 0.5) for k in range(70) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, Score double")
+    model = langid.fit(docs.where("doc_id % 100 < 5"), "text", "lang", "doc_id")
+    found = langid.predict(docs.where("doc_id % 100 = 5"), model, "text")
+    assert len(model.languages) == 70 and found.where("lang = lang_pred").count() == 70
+
+
+def test_languages_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        assert corpus_pipeline.identify_language(spark, table, "").count() == table.count()
+
+
 def test_urls(spark):
     bad, good = ["casino-win", "free-casino", "casino"], ["garden", "school-news", "library"]
     seen = [(f"http://{h}{i}.example.org/a", int(h in bad)) for h in bad + good for i in range(5)]
@@ -245,6 +267,47 @@ def test_urls(spark):
     assert found[5].verdict == "block"
 
 
+def test_urls_without_labels(spark):
+    """The rules hold without a model, also on an empty table."""
+    none = urls.fit(spark.createDataFrame([("http://a.org/", 0), (None, 1)], "url string, blocked int"))
+    rows = spark.createDataFrame([(1, "http://a.com/x"), (2, "http://b.org/"), (3, None)], "page_id long, url string")
+    rules = (urls.Rule("com", "/", "block"),)
+    assert none is None
+    assert [r.verdict for r in urls.judge(rows, "page_id", "url", rules, none).orderBy("page_id").collect()] == ["block", "allow", "allow"]
+    assert urls.judge(rows.limit(0), "page_id", "url", rules, none).count() == 0
+
+
+def test_mixing_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (3, "")], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    for table in (docs, docs.limit(0)):
+        mixed = mixing.mix(table, mixing.fit_classifier(table, "text", "lang", "doc_id"))
+        assert [r.copies for r in mixed.collect()] == [1] * table.count()
+
+
+def test_wrappers_are_not_beside_the_article():
+    """Names of classes, forms around a page, and parts of a sentence don't take the article away."""
+    body = "".join(f"<p>{invented(800 + i, 60)}</p>" for i in range(4))
+    text = "\n\n".join(invented(800 + i, 60) for i in range(4))
+    beside = "<div class='sidebar'><p>Also read this</p></div><form><p>Search here</p></form>"
+    for page in (
+        f"<div class='layout has-sidebar'>{body}{beside}</div>",
+        f"<form id='main-form'>{body}{beside}</form>",
+        f"<div class='widget'><div>{body}</div>{beside}</div>",
+    ):
+        assert html.main_text(f"<body>{page}<footer>F</footer></body>") == text
+    page = f"<article><div class='article-header'><h1>Title</h1></div>{body}<p>You can <span class='share'>share</span> it.</p></article>"
+    assert html.main_text(page) == f"Title\n\n{text}\n\nYou can share it."
+
+
+def test_deep_pages_take_little():
+    """A made-up page of many elements that are never closed is read in time and space that grow with its length."""
+    tracemalloc.start()
+    html.main_text("<div>a <span>" * 20000 + "</i>" * 20000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article>"
