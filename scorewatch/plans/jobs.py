@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch import config
-from scorewatch.functions.expressions import is_binary_target, round_half_even
+from scorewatch.functions.expressions import is_binary_target, psi_shift, round_half_even
 from scorewatch.operators import binning, performance, sampling, stability
 from scorewatch.operators.kpis import provision_expr
 from scorewatch.operators.recalibration import intercept_shifts, recalibrate
@@ -261,6 +263,41 @@ def fit_and_score_portfolio(
     return FittedPortfolio(cards, breaks, path, registry_root, read_version(spark, path))
 
 
+# --------------------------------------------------------------------------
+# Drift against the training rows
+# --------------------------------------------------------------------------
+
+SEGMENTS = {"score1": SCORE1_SEGMENT, "score2": SCORE2_SEGMENT}
+
+
+def training_drift_report(panel: DataFrame, cards: Mapping[str, Scorecard], segments: Mapping[str, str] = SEGMENTS) -> DataFrame:
+    """model, period, measure, psi, shift: monthly drift against the rows each model was trained on.
+
+    A model's training rows are those of its development segment with a known
+    outcome and all of the model's variables. Its score bands, too, are
+    deciles of these rows. ``measure`` is 'score' or a variable's name; psi and
+    shift are null for a model without training rows.
+    """
+    cards = {m: cards[m] for m in segments if m in cards}
+    scores, baselines, trained = [], [], []
+    for m, card in cards.items():
+        known = [F.col(v).isNotNull() for v in card.variables]
+        rows = binning.development_rows(panel).where(F.expr(segments[m]) & is_binary_target("bad"))
+        rows = rows.where(reduce(and_, known, F.lit(True)))
+        breaks = binning.collect_breaks(binning.score_breaks(rows, [m], None, None))
+        banded = panel.select("period", binning.band(m, breaks[m]).alias("score_bin"))
+        psi = stability.score_psi(banded, stability.score_baseline(rows, breaks, None, None), m)
+        scores.append(psi.select(F.lit(m).alias("model"), "period", F.lit("score").alias("measure"), "psi"))
+        baselines.append(stability.variable_baseline(rows, {m: card}, None, None))
+        trained += [] if rows.isEmpty() else [m]
+    variables = stability.models_variables_psi(panel, reduce(DataFrame.unionByName, baselines), cards)
+    found = reduce(DataFrame.unionByName, scores, variables.withColumnRenamed("variable", "measure"))
+    psi = F.when(F.col("model").isin(trained), F.col("psi"))
+    return found.select("model", "period", "measure", psi.alias("psi")).withColumn(
+        "shift", psi_shift("psi", config.PSI_MINOR, config.PSI_MAJOR)
+    )
+
+
 # --------------------------------------------------------------------------
 # Challenger refit
 # --------------------------------------------------------------------------

@@ -336,6 +336,10 @@ def score_psi_by_product(spark, data_dir):
     return stability.score_psi_by_product(mon.panel, mon.breaks, mon.score_baseline)
 
 
+def training_drift_report(spark, data_dir):
+    return jobs.training_drift_report(_panel(spark, data_dir), load_scorecards(_terms(spark, data_dir)))
+
+
 def score_distribution(spark, data_dir):
     return _monitor(spark, data_dir).score_distribution()
 
