@@ -88,51 +88,66 @@ def parallel_run(a: list[int], b: list[int], i: int, j: int) -> int:
     return length
 
 
-Stretch = tuple[int, int, int, int, bool]
+def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
+    """Links between overlapping tokens of two lists of ends that cover the same bytes.
 
-
-def align(a: list[int], b: list[int]) -> tuple[list[Stretch], list[int], list[int]]:
-    """Stretches and links of the tokens of two lists of ends that cover the same bytes.
-
-    A stretch (i, i2, j, j2, parallel) says that the tokens i to i2 of the one
-    list cover the same bytes as j to j2 of the other: one by one if it is
-    parallel, else only as a whole. The links are the indexes of the
-    overlapping tokens, in order.
+    They come as runs of neighbours: first index in either list, and length.
     """
-    stretches: list[Stretch] = []
     left: list[int] = []
     right: list[int] = []
+    lengths: list[int] = []
     i = j = 0
     while i < len(a):
-        run = parallel_run(a, b, i, j)
-        if run:
-            stretches.append((i, i + run, j, j + run, True))
-            left.extend(range(i, i + run))
-            right.extend(range(j, j + run))
+        x, y = a[i], b[j]
+        if x == y:
+            run = parallel_run(a, b, i, j)
+            left.append(i)
+            right.append(j)
+            lengths.append(run)
             i, j = i + run, j + run
             continue
-        first, second, same = i, j, False
-        while not same:
+        while x != y:
             left.append(i)
             right.append(j)
-            x, y = a[i], b[j]
-            same = x == y
-            i += x <= y
-            j += y <= x
-        stretches.append((first, i, second, j, False))
-    return stretches, left, right
-
-
-def written(stretches: list[Stretch], a: list[int], b: list[int]) -> tuple[int, str]:
-    """Number of groups, and the groups as ``a1,a2|b1;a3|b2,b3``."""
-    x, y = list(map(str, a)), list(map(str, b))
-    parts: list[str] = []
-    for i, i2, j, j2, parallel in stretches:
-        if parallel:
-            parts += map("|".join, zip(x[i:i2], y[j:j2], strict=True))
-        else:
-            parts.append(",".join(x[i:i2]) + "|" + ",".join(y[j:j2]))
-    return len(parts), ";".join(parts)
+            lengths.append(1)
+            if x < y:
+                i += 1
+                x = a[i]
+            else:
+                j += 1
+                y = b[j]
+        left.append(i)
+        right.append(j)
+        lengths.append(1)
+        i, j = i + 1, j + 1
+    return left, right, lengths
+
+
+def linked(left: list[int], right: list[int], lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the linked tokens in both lists, from the runs that ``align`` gives."""
+    size = np.array(lengths, np.int64)
+    step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return np.repeat(np.array(left, np.int64), size) + step, np.repeat(np.array(right, np.int64), size) + step
+
+
+class Writer:
+    """Writes groups of ids as ``a1,a2|b1;a3|b2,b3``."""
+
+    def __init__(self, first_ids: int, second_ids: int):
+        self.second = 2 * first_ids
+        self.parts = [f"{i}{mark}" for i in range(first_ids) for mark in ",|"]
+        self.parts += [f"{i}{mark}" for i in range(second_ids) for mark in ",;"]
+
+    def groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """The groups of the ids ``a`` and ``b``, given the index of each group's last token in either list."""
+        parts = np.empty(len(a) + len(b), np.int64)
+        a, b = 2 * a, 2 * b + self.second
+        a[last_a] += 1
+        b[last_b] += 1
+        # A group's first tokens stand after all second ones of earlier groups, its second ones after its own first ones.
+        parts[np.arange(len(a)) + np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))] = a
+        parts[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))] = b
+        return "".join(map(self.parts.__getitem__, parts.tolist()))[:-1]
 
 
 _ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<struct<pair: long, times: long>>"
@@ -161,24 +176,26 @@ def aligned_tokens(
         with open(path, "rb") as f:
             specs.append(context.broadcast(f.read()))
 
-    def one(text: str, encoders) -> tuple:
-        whole, ids, ends = b" " + text.encode(), [], []
+    def one(text: str, encoders, sizes, writer) -> tuple:
+        whole, ids = b" " + text.encode(), []
         for encode, table in encoders:
-            found = encode(text)
-            tokens = [table[i] for i in found]
-            if b"".join(tokens) != whole:
+            ids.append(encode(text))
+            if b"".join(map(table.__getitem__, ids[-1])) != whole:
                 return 0, 0, 0, "", None
-            ids.append(found)
-            ends.append(np.cumsum(list(map(len, tokens))).tolist())
-        stretches, left, right = align(*ends)
         a, b = (np.array(x, np.int64) for x in ids)
+        ends = [np.cumsum(size[x]) for size, x in zip(sizes, (a, b), strict=True)]
+        left, right = linked(*align(*(x.tolist() for x in ends)))
+        last = ends[0][left] == ends[1][right]
         pairs, times = np.unique(a[left] * IDS + b[right], return_counts=True)
-        return len(a), len(b), *written(stretches, *ids), (pairs, times)
+        groups = writer.groups(a, b, left[last], right[last])
+        return len(a), len(b), int(last.sum()), groups, (pairs, times)
 
     def work(batches):
         encoders = byte_level(specs[0].value), pieces(specs[1].value)
+        sizes = [np.array(list(map(len, table))) for _, table in encoders]
+        writer = Writer(*map(len, sizes))
         for b in (x.slice(i, ROWS) for x in batches for i in range(0, x.num_rows, ROWS)):
-            rows = [one(t, encoders) if t else (0, 0, 0, "", None) for t in (x.as_py() for x in b.column(1))]
+            rows = [one(t, encoders, sizes, writer) if t else (0, 0, 0, "", None) for t in (x.as_py() for x in b.column(1))]
             links = [r[4] or (np.zeros(0, np.int64),) * 2 for r in rows]
             at = np.cumsum([0, *(len(x[0]) for x in links)])
             flat = pa.StructArray.from_arrays([np.concatenate([x[k] for x in links]) for k in (0, 1)], fields=list(_LINKS))

@@ -76,19 +76,17 @@ def test_rare_pairs_are_joined(spark, monkeypatch):
     assert sorted(alignment.rate_links(aligned).collect()) == all_common
 
 
-def test_runs_and_groups_of_random_ends():
+def test_links_of_random_ends():
     r = random.Random(3)
     for _ in range(300):
         size = r.randint(1, 60)
         a, b = (sorted({size, *r.sample(range(1, size + 1), r.randint(0, size))}) for _ in range(2))
         if r.random() < 0.3:
             b = list(a)
-        stretches, left, right = alignment.align(a, b)
+        left, right = (x.tolist() for x in alignment.linked(*alignment.align(a, b)))
         starts = lambda ends: [0, *ends]
         overlap = [
             (i, j) for i in range(len(a)) for j in range(len(b))
             if max(starts(a)[i], starts(b)[j]) < min(a[i], b[j])
         ]
         assert list(zip(left, right)) == overlap
-        cuts = [e for i, i2, _, _, parallel in stretches for e in (a[i:i2] if parallel else a[i2 - 1 : i2])]
-        assert cuts == sorted(set(a) & set(b))
