@@ -486,6 +486,47 @@ def dashboard_refresh(
     return spark.createDataFrame(paths, "report string, path string")
 
 
+# The column that holds each report's figure.
+MEASURES = {
+    "monthly_balance": "balance_mm",
+    "monthly_sales": "sales_mm",
+    "monthly_provision": "provision_mm",
+    "monthly_risk_index": "risk_index",
+    "balance_by_product": "balance_mm",
+    "sales_by_grade": "sales_mm",
+    "ks_by_period": "ks",
+    "auc_by_period": "auc",
+    "backtest": "value",
+    "score_psi": "psi",
+    "score_distribution": "p",
+    "variables_psi": "psi",
+    "variable_distribution": "p",
+    "variable_psi": "psi",
+}
+
+
+def read_dashboard(spark: SparkSession, tables: DataFrame) -> DataFrame:
+    """All reports that :func:`dashboard_refresh` wrote (``tables``) as one long table.
+
+    request_id, report, the reports' dimensions (null where a report lacks
+    one), n, and measure, the report's figure. ``level`` is the value of a
+    variable in variable_distribution.
+    """
+    dimensions = {
+        "period": "date", "product": "string", "risk_grade": "string", "series": "string", "population": "string",
+        "score_bin": "int", "variable": "string", "level": "string", "n": "long",
+    }
+    parts = []
+    for name, path in tables.select("report", "path").collect():
+        df = read_version(spark, path)
+        df = df.withColumn("measure", F.col(MEASURES[name]).cast("double"))
+        if name == "variable_distribution":
+            df = df.withColumnRenamed("value", "level")
+        held = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in dimensions.items()]
+        parts.append(df.select("request_id", F.lit(name).alias("report"), *held, "measure"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Equivalent SQL (DuckDB) for tests: requests checked against the data and cards.
 RESOLVE_REPORT_REQUESTS_SQL = """
 WITH n AS (SELECT count(DISTINCT period) AS n_all FROM loan_months),

@@ -492,3 +492,7 @@ def dashboard_refresh(spark, data_dir):
         _requests(spark, data_dir),
         output_root(spark, "dashboard"),
     )
+
+
+def dashboard_reports_for_request(spark, data_dir):
+    return jobs.read_dashboard(spark, dashboard_refresh(spark, data_dir))

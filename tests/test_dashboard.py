@@ -50,9 +50,15 @@ def test_resolved_requests_drive_the_refresh(spark, sf001, scratch):
     panel = catalog.load_portfolio(spark, f"{sf001}/loan_months.parquet")
     terms = catalog.load_scorecard_terms(spark, f"{sf001}/scorecard_terms.parquet")
     requests = catalog.load_report_requests(spark, f"{sf001}/report_requests.parquet")
-    out = jobs.dashboard_refresh(spark, panel, terms, requests, scratch).collect()
+    refreshed = jobs.dashboard_refresh(spark, panel, terms, requests, scratch)
+    out = refreshed.collect()
     assert sorted(r.report for r in out) == sorted(jobs.DASHBOARD_REPORTS)
     valid = {r.request_id for r in jobs.resolve_report_requests(requests, panel, terms).where("valid").collect()}
     ks = spark.read.parquet([r.path for r in out if r.report == "ks_by_period"][0])
     assert {r.request_id for r in ks.select("request_id").distinct().collect()} <= valid
     assert ks.where(F.col("request_id").isin([9_999_999])).count() == 0
+    # Read back as one table, the reports keep their rows and figures.
+    long = jobs.read_dashboard(spark, refreshed)
+    got = {tuple(r) for r in long.where("report = 'ks_by_period'").select("request_id", "period", "measure").collect()}
+    assert got == {tuple(r) for r in ks.select("request_id", "period", "ks").collect()}
+    assert {r.report for r in long.select("report").distinct().collect()} == set(jobs.DASHBOARD_REPORTS)
