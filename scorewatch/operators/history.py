@@ -1,4 +1,5 @@
-"""Loans followed over their months: grade moves, default curves of cohorts, and restated figures.
+"""Loans followed over their months: grade moves, default curves, restated figures,
+the parts of a provision's change, and training rows of behavioural scorecards.
 
 All of them read raw snapshot deliveries and count each loan-month once, by
 the rules of :mod:`scorewatch.sources.ingest`.
@@ -6,14 +7,17 @@ the rules of :mod:`scorewatch.sources.ingest`.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from scorewatch import config
 from scorewatch.functions.expressions import round_exact_ratio, round_half_even
 from scorewatch.operators.binning import DEV_QUANTILES_CTE, grade_sql
 from scorewatch.operators.kpis import provision_expr
-from scorewatch.sources.ingest import INGEST_LOAN_SNAPSHOTS_SQL, clean_columns, version_views
+from scorewatch.sources.ingest import INGEST_LOAN_SNAPSHOTS_SQL, clean_columns, snapshot_reason, version_views
 
 _MONEY = "decimal(20,0)"
 
@@ -104,6 +108,100 @@ def restated_portfolio_kpis(raw: DataFrame) -> DataFrame:
     )
 
 
+def provision_bridge(raw: DataFrame) -> DataFrame:
+    """Each month's provision led over from the month before, in millions.
+
+    ``opening_mm`` plus the parts gives ``closing_mm``: loans that came and
+    went, and for loans in both months the effect of balances, then of loss
+    rates, then of scores. Loans without a provision in one of the months are
+    ``unpriced_mm``. Months are those of the panel, so a missing month is skipped.
+    """
+    loans = clean_columns(raw, "balance", "lgd", "score1", "score2").select(
+        "loan_id", "period", F.col("balance").cast("double").alias("b"), F.col("lgd").alias("l"),
+        ((F.col("score1") + F.col("score2")) / F.lit(2000.0)).alias("p"), provision_expr().alias("v"),
+    )
+    months = Window.partitionBy("loan_id").orderBy("period")
+    pairs = loans.select(
+        "period", "b", "l", "p", "v",
+        F.lag(F.struct("period", "b", "l", "p", "v")).over(months).alias("old"),
+        F.lead("period").over(months).alias("after"),
+    )
+    old = lambda c: F.col(f"old.{c}")
+    priced = F.col("v").isNotNull() & old("v").isNotNull()
+    either = lambda c: F.coalesce(c, F.lit(0.0))
+    part = lambda cond, value: F.sum(F.when(cond, value).otherwise(0.0))
+    # Few rows, whatever the number of loans: which months of the panel come next is decided on them.
+    cells = pairs.groupBy("period", old("period").alias("before"), "after").agg(
+        F.sum(either(F.col("v"))).alias("closing"),
+        part(priced, (F.col("b") - old("b")) * old("l") * old("p")).alias("balance"),
+        part(priced, F.col("b") * (F.col("l") - old("l")) * old("p")).alias("lgd"),
+        part(priced, F.col("b") * F.col("l") * (F.col("p") - old("p"))).alias("score"),
+        part(~priced, either(F.col("v")) - either(old("v"))).alias("unpriced"),
+    )
+    panel = F.collect_set("period").over(Window.partitionBy())
+    cells = cells.withColumn("panel", panel).select(
+        "*",
+        F.col("before").eqNullSafe(F.array_max(F.filter("panel", lambda x: x < F.col("period")))).alias("stayed"),
+        F.col("after").eqNullSafe(F.array_min(F.filter("panel", lambda x: x > F.col("period")))).alias("stays"),
+    )
+    parts = ("balance", "lgd", "score", "unpriced")
+    totals = cells.groupBy("period").agg(
+        F.sum("closing").alias("closing"),
+        part(~F.col("stayed"), F.col("closing")).alias("new"),
+        part(~F.col("stays"), F.col("closing")).alias("leaving"),
+        *[part(F.col("stayed"), F.col(c)).alias(c) for c in parts],
+    )
+    in_order = Window.orderBy("period")
+    bridge = totals.select(
+        "period", F.lag("closing").over(in_order).alias("opening"), "new",
+        (F.lit(0.0) - F.lag("leaving").over(in_order)).alias("gone"), *parts, "closing",
+    ).where("opening is not null")
+    return bridge.select("period", *[(F.col(c) / F.lit(1e6)).alias(f"{c}_mm") for c in bridge.columns[1:]])
+
+
+HISTORY_MONTHS = 6
+
+
+def latest_clean_period(raw: DataFrame) -> _dt.date | None:
+    """Latest month of the clean panel. Normally only that month is read in full."""
+    good = raw.where(snapshot_reason(raw).isNull())
+    last = good.agg(F.max("period")).first()[0]
+    while last is not None and clean_columns(raw.where(F.col("period") == F.lit(last)), "bad").isEmpty():
+        last = good.where(F.col("period") < F.lit(last)).agg(F.max("period")).first()[0]
+    return last
+
+
+def behaviour_training_table(raw: DataFrame, wait: int = config.OUTCOME_LAG) -> DataFrame:
+    """A row for each performing loan-month that is old enough to have an outcome.
+
+    The features cover the loan's last six calendar months, the observed one
+    included; ``target`` tells whether it defaults in the ``wait`` months
+    after. Only ``target`` looks ahead. A loan that leaves without default has
+    target 0.
+    """
+    loans = clean_columns(raw, "product", "bad", "score1", "score2", "balance").withColumn(
+        "month", F.year("period") * 12 + F.month("period")
+    )
+    loan = Window.partitionBy("loan_id").orderBy("month")
+    past, ahead = loan.rangeBetween(1 - HISTORY_MONTHS, 0), loan.rangeBetween(1, wait)
+    first = F.min("month").over(loan.rangeBetween(Window.unboundedPreceding, 0))
+    is_bad = F.when(F.col("bad") == 1, 1).otherwise(0)
+    rows = loans.select(
+        "loan_id", "period", "product", "bad",
+        (F.col("month") - first).alias("months_on_book"),
+        F.count(F.lit(1)).over(past).cast("int").alias("months_seen"),
+        F.sum(is_bad).over(past).cast("int").alias("past_bad"),
+        F.avg("score1").over(past).alias("score1_mean"),
+        F.max("score1").over(past).alias("score1_max"),
+        F.avg("score2").over(past).alias("score2_mean"),
+        F.max("score2").over(past).alias("score2_max"),
+        F.avg("balance").over(past).alias("balance_mean"),
+        F.coalesce(F.max(is_bad).over(ahead), F.lit(0)).alias("target"),
+    )
+    latest = F.add_months(F.lit(latest_clean_period(raw)).cast("date"), -wait)
+    return rows.where((F.col("bad") == 0) & (F.col("period") <= latest)).drop("bad")
+
+
 # --------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for tests
 # --------------------------------------------------------------------------
@@ -150,3 +248,40 @@ SELECT period, coalesce(c.n, 0) AS n_closed, coalesce(n.n, 0) AS n_now, coalesce
        c.provision AS provision_closed_mm, n.provision AS provision_now_mm
 FROM n FULL JOIN c USING (period) LEFT JOIN l USING (period) LEFT JOIN same USING (period) LEFT JOIN both_ USING (period)
 """
+
+PROVISION_BRIDGE_SQL = f"""
+WITH clean AS ({INGEST_LOAN_SNAPSHOTS_SQL}),
+m AS (SELECT period, lag(period) OVER (ORDER BY period) AS before FROM (SELECT DISTINCT period FROM clean)),
+v AS (SELECT loan_id, period, balance::DOUBLE AS b, lgd AS l, (score1 + score2) / 2000 AS p, b * l * p AS v FROM clean),
+new AS (SELECT m.before, v.* FROM v JOIN m USING (period) WHERE m.before IS NOT NULL),
+old AS (SELECT m.period AS later, v.* FROM v JOIN m ON v.period = m.before),
+j AS (SELECT coalesce(n.period, o.later) AS period, n.loan_id IS NULL AS gone, o.loan_id IS NULL AS came,
+             n.v * o.v IS NOT NULL AS priced, coalesce(n.v, 0) AS v1, coalesce(o.v, 0) AS v0,
+             n.b AS b1, n.l AS l1, n.p AS p1, o.b AS b0, o.l AS l0, o.p AS p0
+      FROM new n FULL JOIN old o ON n.loan_id = o.loan_id AND n.period = o.later)
+SELECT period, sum(v0) / 1e6 AS opening_mm,
+       coalesce(sum(v1) FILTER (WHERE came), 0) / 1e6 AS new_mm, coalesce(-sum(v0) FILTER (WHERE gone), 0) / 1e6 AS gone_mm,
+       coalesce(sum((b1 - b0) * l0 * p0) FILTER (WHERE priced), 0) / 1e6 AS balance_mm,
+       coalesce(sum(b1 * (l1 - l0) * p0) FILTER (WHERE priced), 0) / 1e6 AS lgd_mm,
+       coalesce(sum(b1 * l1 * (p1 - p0)) FILTER (WHERE priced), 0) / 1e6 AS score_mm,
+       coalesce(sum(v1 - v0) FILTER (WHERE NOT (priced OR came OR gone)), 0) / 1e6 AS unpriced_mm,
+       sum(v1) / 1e6 AS closing_mm
+FROM j GROUP BY period
+"""
+
+BEHAVIOUR_TRAINING_TABLE_SQL = f"""
+WITH clean AS ({INGEST_LOAN_SNAPSHOTS_SQL}),
+o AS (SELECT * FROM clean
+      WHERE bad = 0 AND period <= (SELECT max(period) FROM clean) - INTERVAL {config.OUTCOME_LAG} MONTH)
+SELECT o.loan_id, o.period, any_value(o.product) AS product,
+       date_diff('month', min(h.period), o.period)::INT AS months_on_book,
+       count(*) FILTER (WHERE past)::INT AS months_seen, count(*) FILTER (WHERE past AND h.bad = 1)::INT AS past_bad,
+       avg(h.score1) FILTER (WHERE past) AS score1_mean, max(h.score1) FILTER (WHERE past) AS score1_max,
+       avg(h.score2) FILTER (WHERE past) AS score2_mean, max(h.score2) FILTER (WHERE past) AS score2_max,
+       avg(h.balance) FILTER (WHERE past) AS balance_mean,
+       (count(*) FILTER (WHERE h.bad = 1 AND h.period > o.period
+          AND h.period <= o.period + INTERVAL {config.OUTCOME_LAG} MONTH) > 0)::INT AS target
+FROM o JOIN (SELECT * FROM clean) h ON h.loan_id = o.loan_id,
+     LATERAL (SELECT h.period <= o.period AND h.period > o.period - INTERVAL {HISTORY_MONTHS} MONTH AS past)
+GROUP BY o.loan_id, o.period
+"""

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from scorewatch import config
 from scorewatch.operators import (
     binning,
+    branches,
+    categories,
     history,
     kpis,
     performance,
@@ -38,7 +40,8 @@ from scorewatch.operators.scorecard import (
 from scorewatch.plans import jobs
 from scorewatch.plans.reports import Monitor
 from scorewatch.session import checkpoint_root
-from scorewatch.sources import catalog, export, ingest, registry
+from scorewatch.sources import catalog, deliveries, export, ingest, registry
+from scorewatch.sources.tables import read_version, write_version
 
 SEED = 42
 DEFAULT_VARIABLE = "age"
@@ -104,6 +107,17 @@ def ingest_applicants(spark, data_dir):
     return res.table
 
 
+def delivery_reconciliation(spark, data_dir):
+    return deliveries.delivery_reconciliation(_panel(spark, data_dir))
+
+
+def harmonise_categories(spark, data_dir):
+    """The panel with one spelling per category, written by period and read back."""
+    panel = _panel(spark, data_dir)
+    path = write_version(categories.harmonise_categories(panel), output_root(spark, "harmonised_panel"), ["period"])
+    return read_version(spark, path, panel.schema)
+
+
 # -- selection ------------------------------------------------------------------
 
 
@@ -275,6 +289,21 @@ def restated_portfolio_kpis(spark, data_dir):
     return history.restated_portfolio_kpis(_panel(spark, data_dir))
 
 
+def provision_bridge(spark, data_dir):
+    return history.provision_bridge(_panel(spark, data_dir))
+
+
+def branch_default_ratio(spark, data_dir):
+    return branches.branch_default_ratio(_panel(spark, data_dir), _monitor(spark, data_dir).grade())
+
+
+def behaviour_training_table(spark, data_dir):
+    """Training rows of a behavioural scorecard, written and read back."""
+    table = history.behaviour_training_table(_panel(spark, data_dir))
+    path = write_version(table, output_root(spark, "behaviour_training_table"))
+    return read_version(spark, path, table.schema)
+
+
 def stress_provision(spark, data_dir):
     return recalibration.stress_provision(_panel(spark, data_dir), _scenarios(spark, data_dir))
 

@@ -3,10 +3,10 @@
 import pytest
 
 from compare import assert_same_rows, duck
-from scorewatch.operators import binning, history, kpis, performance, scorecard, selection, stability
+from scorewatch.operators import binning, branches, categories, history, kpis, performance, scorecard, selection, stability
 from scorewatch.plans import jobs, reports
 from scorewatch.plans import queries as q
-from scorewatch.sources import ingest
+from scorewatch.sources import deliveries, ingest
 
 CASES = {
     "load_portfolio": (q.load_portfolio, "SELECT * FROM loan_months"),
@@ -64,6 +64,11 @@ CASES = {
     "resolve_report_requests": (q.resolve_report_requests, jobs.RESOLVE_REPORT_REQUESTS_SQL),
     "ingest_loan_snapshots": (q.ingest_loan_snapshots, ingest.INGEST_LOAN_SNAPSHOTS_SQL),
     "ingest_applicants": (q.ingest_applicants, ingest.INGEST_APPLICANTS_SQL),
+    "delivery_reconciliation": (q.delivery_reconciliation, deliveries.DELIVERY_RECONCILIATION_SQL),
+    "harmonise_categories": (q.harmonise_categories, categories.HARMONISE_CATEGORIES_SQL),
+    "provision_bridge": (q.provision_bridge, history.PROVISION_BRIDGE_SQL),
+    "branch_default_ratio": (q.branch_default_ratio, branches.BRANCH_DEFAULT_RATIO_SQL),
+    "behaviour_training_table": (q.behaviour_training_table, history.BEHAVIOUR_TRAINING_TABLE_SQL),
     "profile_columns": (q.profile_columns, kpis.PROFILE_COLUMNS_SQL),
 }
 
