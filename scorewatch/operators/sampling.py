@@ -119,23 +119,26 @@ def development_sample(
     keyed uniform are taken. Fails when fewer than n rows qualify.
     """
     cand = df.where(condition)
+    have = cand.count()
+    if have < n:
+        raise SampleError(f"the segment has {have} rows, fewer than the {n} requested")
     if copies:
         cand = with_copy_number(cand, key)
         keys = [*key, "__row", "__copy"]
     else:
         keys = list(key)
-    have = cand.count()
-    if have < n:
-        raise SampleError(f"the segment has {have} rows, fewer than the {n} requested")
     cand = cand.withColumn("__u", keyed_uniform(seed, "development", *keys))
     if n <= small:
         # The n smallest uniforms lie below a threshold that keeps about
         # n + 6 sqrt(n) rows; filtering first means the final top-n merge
-        # sees about n rows however many partitions the segment has.
+        # sees about n rows however many partitions the segment has. They are
+        # stored, so that counting them does not number the segment's copies again.
         t = min(1.0, (n + 6 * n**0.5 + 50) / max(have, 1))
-        below = cand.where(F.col("__u") <= F.lit(t))
-        if t < 1.0 and below.count() < n:
-            below = cand
+        below = cand
+        if t < 1.0:
+            below = cand.where(F.col("__u") <= F.lit(t)).checkpoint()
+            if below.count() < n:
+                below = cand
         picked = below.orderBy("__u", *keys).limit(int(n))
     else:
         nb = _buckets(df, None)
