@@ -49,6 +49,19 @@ class Scope:
     params: DataFrame  # request_id, model, variable
 
 
+def distinct_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(requests, members): one request for each different set of parameters, and whom it stands for.
+
+    Order, repeats and nulls in a list of products make no difference.
+    ``members`` has every request_id with the ``__first`` that is computed.
+    """
+    products = F.sort_array(F.array_distinct(F.array_compact("products"))).alias("products")
+    keyed = requests.withColumn("__key", F.to_json(F.struct(products, "last_n", "model", "variable")))
+    first = keyed.groupBy("__key").agg(F.min(RID).alias("__first"))
+    members = keyed.select("__key", RID).join(first, "__key").select(RID, "__first")
+    return requests.join(first.select(F.col("__first").alias(RID)), RID, "left_semi"), members
+
+
 def request_scope(panel: DataFrame, requests: DataFrame) -> Scope:
     """Scope tables of valid requests (request_id, products, last_n, model, variable).
 
@@ -216,12 +229,12 @@ def dashboard_tables(
 ) -> dict[str, DataFrame]:
     """The fourteen report tables of all ``requests``, each keyed by request_id.
 
+    Requests with equal parameters are computed once and share the rows.
     When ``cached`` is a list, the per-request cell tables (small aggregates
     shared by several reports) are persisted and appended to it, so the
     caller can unpersist them after writing; a lost executor only makes Spark
     recompute them from the panel.
     """
-    scope = request_scope(mon.panel, requests)
     cards = mon.cards
 
     def keep(df: DataFrame) -> DataFrame:
@@ -231,6 +244,9 @@ def dashboard_tables(
         cached.append(df)
         return df
 
+    computed, members = distinct_requests(keep(requests))
+    computed, members = keep(computed), keep(members)
+    scope = request_scope(mon.panel, computed)
     money = keep(per_request(money_cells(mon.panel), scope))
     figures = _figures(money, [RID, "period"])
     sales = per_request(sales_grade_cells(mon.panel, mon.grade("score1")), scope)
@@ -298,4 +314,7 @@ def dashboard_tables(
         mon.variable_baseline, ["model", "variable"]
     ).select(RID, F.lit("development").alias("population"), "value", F.col("n_dev").alias("n"), F.col("p_dev").alias("p"))
     out["variable_distribution"] = vprod.unionByName(vdev)
-    return out
+    return {
+        name: table.withColumnRenamed(RID, "__first").join(members, "__first").select(*table.columns)
+        for name, table in out.items()
+    }

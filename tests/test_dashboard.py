@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewatch.plans import jobs
-from scorewatch.plans.dashboard import dashboard_tables
+from scorewatch.plans.dashboard import dashboard_tables, distinct_requests
 from scorewatch.plans.reports import Monitor
 from scorewatch.sources import catalog, schemas
 
@@ -27,6 +27,7 @@ def setup(spark, sf001):
             (2, None, "b", ["card", "Card", None], 3, "score2", "months_in_residence"),
             (3, None, "c", [], 12, "score1", "marital_status"),
             (4, None, "d", ["auto", "sme"], 1, "score1", "quant_add_cards"),
+            (5, None, "e", ["sme", None, "auto", "sme"], 1, "score1", "quant_add_cards"),  # as the one before
         ],
         schemas.REPORT_REQUESTS,
     )
@@ -46,6 +47,12 @@ def test_cells_equal_per_request_reports(spark, setup):
             assert _norm(got) == _norm([r.asDict() for r in df.collect()]), (name, p.request_id)
 
 
+def test_equal_requests_are_computed_once(setup):
+    computed, members = distinct_requests(setup[1])
+    assert sorted(r.request_id for r in computed.collect()) == [1, 2, 3, 4]
+    assert {tuple(r) for r in members.collect()} == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 4)}
+
+
 def test_resolved_requests_drive_the_refresh(spark, sf001, scratch):
     panel = catalog.load_portfolio(spark, f"{sf001}/loan_months.parquet")
     terms = catalog.load_scorecard_terms(spark, f"{sf001}/scorecard_terms.parquet")
