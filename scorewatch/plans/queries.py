@@ -23,12 +23,14 @@ from scorewatch.operators import (
     categories,
     history,
     kpis,
+    losses,
     performance,
     recalibration,
     sampling,
     screening,
     selection,
     stability,
+    subset,
 )
 from scorewatch.operators.scorecard import (
     fit_scorecard as _fit,
@@ -308,6 +310,10 @@ def stress_provision(spark, data_dir):
     return recalibration.stress_provision(_panel(spark, data_dir), _scenarios(spark, data_dir))
 
 
+def loss_distribution(spark, data_dir):
+    return losses.loss_distribution(_panel(spark, data_dir))
+
+
 # -- binning -----------------------------------------------------------------------
 
 
@@ -442,6 +448,13 @@ def refit_challenger(spark, data_dir):
     return jobs.refit_challenger(_applicants(spark, data_dir), _terms(spark, data_dir))
 
 
+def select_scorecard_predictors(spark, data_dir):
+    """Predictors of the next scorecard, numbers binned by the quartiles of all applicants."""
+    app = _applicants(spark, data_dir)
+    bins = binning.fit_quantile_bins(app, config.BINNED_APPLICANT_COLUMNS)
+    return subset.select_predictors(app, value_exprs={c: b.expr() for c, b in bins.items()})
+
+
 def recalibrate_scorecards(spark, data_dir):
     return jobs.recalibrate_scorecards(
         spark, _panel(spark, data_dir), _terms(spark, data_dir), output_root(spark, "recalibrated_cards")
