@@ -10,8 +10,6 @@ writes the same content again and is skipped when it already committed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewatch.functions.expressions import round_exact_ratio, round_half_even
 from scorewatch.operators.kpis import provision_expr
 from scorewatch.sources import schemas
-from scorewatch.sources.tables import _fs
+from scorewatch.streaming import batches
 
 KPI_COLUMNS = ("period", "n", "balance_mm", "sales_mm", "provision_mm", "risk_index")
 _MONEY = "decimal(20,0)"
@@ -53,28 +51,13 @@ def figures_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-def _committed(spark: SparkSession, root: str) -> list[str]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    Path = spark._jvm.org.apache.hadoop.fs.Path
-    names = [
-        st.getPath().getName()
-        for st in fs.listStatus(p)
-        if st.isDirectory()
-        and st.getPath().getName().startswith("v=b")
-        and fs.exists(Path(st.getPath(), "_SUCCESS"))
-    ]
-    return sorted(names)
-
-
 def read_kpis(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest committed figures table (empty before the first batch)."""
-    names = _committed(spark, table_root)
-    if not names:
+    _, folder = batches.newest(spark, table_root)
+    if folder is None:
         schema = "period date, n bigint, balance_mm double, sales_mm double, provision_mm double, risk_index double"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_root.rstrip('/')}/{names[-1]}").select(*KPI_COLUMNS)
+    return spark.read.parquet(folder).select(*KPI_COLUMNS)
 
 
 def stream_portfolio_kpis(
@@ -92,11 +75,8 @@ def stream_portfolio_kpis(
     sums = _sums(reader.load(landing))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        prefix = f"v=b{batch_id:012d}-"
-        if any(n.startswith(prefix) for n in _committed(batch.sparkSession, table_root)):
-            return
-        path = f"{table_root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}"
-        figures_from_sums(batch).coalesce(1).write.mode("errorifexists").parquet(path)
+        if batch_id > batches.newest(batch.sparkSession, table_root)[0]:
+            figures_from_sums(batch).repartition(1).write.parquet(batches.new_folder(table_root, batch_id))
 
     writer = (
         sums.writeStream.outputMode("complete")

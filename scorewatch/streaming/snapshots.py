@@ -1,27 +1,23 @@
 """Streaming ingestion of loan snapshot files into the clean panel.
 
 Arriving files are read with Structured Streaming. Every micro-batch is
-validated; bad rows go to the quarantine log and good rows to the version
-log, both partitioned by period and written under a folder named after the
-batch id. A batch that is replayed after a failure finds its committed
-folder and writes nothing, so no row is lost or doubled across restarts (the
-stream's checkpoint records which files each batch read).
-
-The panel is the upsert of the log on (loan_id, period): the latest version
-of each loan-month wins, an earlier-loaded row that arrives later changes
-nothing, and tied versions that differ are a conflict, exactly as in the
-batch ingest. The rule is applied when the panel is read (merge on read), so
-late rows months after their period only append to the log, and a reader of
-recent months prunes the log to those period partitions. :func:`compact`
-folds the log into a snapshot of the rows that can still win (every row at
-its loan-month's latest version, ties included), after which readers resolve
-only the snapshot and the batches written since.
+validated and then merged into the panel table by (loan_id, period): a later
+version replaces an earlier one, an earlier-loaded row that arrives later
+changes nothing, and tied versions that differ are a conflict, exactly as in
+the batch ingest.
+
+The table is kept by month. A batch rewrites only the months for which it has
+rows, into a folder of its own, and then lists where the current content of
+every month lies. That list commits the batch as a whole, so readers never see
+half of it, and a batch replayed after a failure finds itself listed.
+
+Below the table's folder lie ``panel`` (the months), ``current`` (the lists),
+``deliveries`` (all valid rows as delivered) and ``rejected`` (bad rows with
+their reason). The last two only grow; the quarantine is read from them.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,132 +25,78 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorewatch.sources import schemas
 from scorewatch.sources.ingest import latest_versions, snapshot_reason
-from scorewatch.sources.tables import _fs
-
-
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed batch folders of a log: batch id -> folder (first attempt wins)."""
-    fs, p = _fs(spark, root)
-    out: dict[int, str] = {}
-    if not fs.exists(p):
-        return out
-    Path = spark._jvm.org.apache.hadoop.fs.Path
-    for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("batch=")):
-            continue
-        if not fs.exists(Path(st.getPath(), "_SUCCESS")):
-            continue
-        bid = int(name[len("batch="):].split("-")[0])
-        out.setdefault(bid, f"{root.rstrip('/')}/{name}")
-    return out
-
-
-def _append_batch(df: DataFrame, root: str, batch_id: int, partition_by=("period",)) -> None:
-    spark = df.sparkSession
-    if batch_id in committed_batches(spark, root):
-        return
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(_batch_dir(root, batch_id))
+from scorewatch.sources.tables import write_folder
+from scorewatch.streaming import batches
+
+CLEAN, CONFLICT = "clean", "conflict"
+_STATUS = T.StructField("status", T.StringType())
+_REASON = T.StructField("reason", T.StringType())
 
 
-def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of a log (one attempt per batch id)."""
-    paths = list(committed_batches(spark, root).values())
-    if not paths:
+def _read(spark: SparkSession, root: str, folders: list[str], *more: T.StructField) -> DataFrame:
+    """Loan-months, and ``more`` columns, of some folders below ``root``."""
+    schema = T.StructType([*schemas.LOAN_MONTHS.fields, *more])
+    if not folders:
         return spark.createDataFrame([], schema)
-    full = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
-    df = spark.read.schema(full).option("basePath", root).parquet(*paths)
-    return df.select(*schema.fieldNames())
-
-
-def _snapshots(spark: SparkSession, table_root: str) -> tuple[str | None, int]:
-    """Newest committed compacted snapshot and the last batch id it includes."""
-    root = f"{table_root.rstrip('/')}/snapshot"
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None, -1
-    Path = spark._jvm.org.apache.hadoop.fs.Path
-    names = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(p)
-        if st.isDirectory()
-        and st.getPath().getName().startswith("upto=")
-        and fs.exists(Path(st.getPath(), "_SUCCESS"))
-    )
-    if not names:
-        return None, -1
-    return f"{root}/{names[-1]}", int(names[-1][len("upto="):].split("-")[0])
-
-
-def _candidates(spark: SparkSession, table_root: str) -> tuple[DataFrame, int]:
-    """Snapshot candidates plus every log batch after the snapshot."""
-    snap, upto = _snapshots(spark, table_root)
-    log_root = f"{table_root.rstrip('/')}/log"
-    batches = committed_batches(spark, log_root)  # one listing: what is read is what is counted
-    later = [p for bid, p in batches.items() if bid > upto]
-    schema = schemas.LOAN_MONTHS
-    parts = []
-    if snap is not None:
-        parts.append(spark.read.schema(schema).option("basePath", snap).parquet(snap).select(*schema.fieldNames()))
-    if later:
-        full = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
-        parts.append(spark.read.schema(full).option("basePath", log_root).parquet(*later).select(*schema.fieldNames()))
-    if not parts:
-        return spark.createDataFrame([], schema), upto
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    last = max([upto, *batches.keys()])
-    return out, last
-
-
-def compact(spark: SparkSession, table_root: str) -> str | None:
-    """Fold the log into a snapshot of the rows that can still win.
-
-    Per loan-month only the rows at its latest version are kept (distinct),
-    ties included, so the conflict rule still sees every tied version; an
-    older version can never win again and is dropped. Readers then resolve
-    the snapshot plus the batches written after it. Returns the snapshot
-    path, or None when there is nothing new.
-    """
-    rows, last = _candidates(spark, table_root)
-    _, upto = _snapshots(spark, table_root)
-    if last <= upto:
-        return None
-    key = ["loan_id", "period"]
-    v = F.struct("loaded_at", "source_file")
-    tops = rows.groupBy(*key).agg(F.max(v).alias("__top"))
-    keep = rows.join(tops, key).where(v == F.col("__top")).drop("__top").dropDuplicates()
-    path = f"{table_root.rstrip('/')}/snapshot/upto={last:012d}-{uuid.uuid4().hex[:8]}"
-    keep.select(*schemas.LOAN_MONTHS.fieldNames()).hint("rebalance", "period").write.mode(
-        "errorifexists"
-    ).partitionBy("period").parquet(path)
-    return path
-
-
-def panel_from_log(spark: SparkSession, table_root: str) -> tuple[DataFrame, DataFrame]:
-    """(panel, conflicts) resolved from the snapshot and the log after it."""
-    rows, _ = _candidates(spark, table_root)
-    return latest_versions(rows)
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+    return spark.read.schema(stored).option("basePath", root).parquet(*folders).select(*schema.fieldNames())
+
+
+def _append(rows: DataFrame, root: str, batch_id: int, partition_by=()) -> str:
+    """Writes a batch's rows unless an earlier attempt did; returns their folder."""
+    spark = rows.sparkSession
+    folder = batches.folder_of(spark, root, batch_id)
+    if folder is None:
+        folder = batches.new_folder(root, batch_id)
+        write_folder(rows, folder, partition_by)
+    return folder
+
+
+def _months(spark: SparkSession, table_root: str) -> tuple[int, dict[str, str]]:
+    """The last batch merged into the table, and the folder of each month's current content."""
+    last, folder = batches.newest(spark, f"{table_root}/current")
+    return last, {} if folder is None else {r.period: r.folder for r in spark.read.parquet(folder).collect()}
+
+
+def _merge(spark: SparkSession, table_root: str, delivered: str, batch_id: int) -> None:
+    """Merges a batch's valid rows, which lie in the folder ``delivered``, into the months they belong to."""
+    last, months = _months(spark, table_root)
+    if batch_id <= last:
+        return
+    new = _read(spark, f"{table_root}/deliveries", [delivered])
+    touched = [str(r.period) for r in new.select("period").distinct().collect()]
+    if touched:
+        # Of each loan-month the table holds the latest version, or all that tie for it.
+        held = _read(spark, f"{table_root}/panel", [months[m] for m in touched if m in months])
+        kept, conflicts = latest_versions(held.unionByName(new))
+        merged = kept.withColumn("status", F.lit(CLEAN)).unionByName(
+            conflicts.drop("reason").distinct().withColumn("status", F.lit(CONFLICT))
+        )
+        folder = batches.new_folder(f"{table_root}/panel", batch_id)
+        write_folder(merged, folder, ["period", "status"])
+        months |= {m: f"{folder}/period={m}" for m in touched}
+    listed = spark.createDataFrame(sorted(months.items()), "period string, folder string")
+    write_folder(listed.coalesce(1), batches.new_folder(f"{table_root}/current", batch_id))
+
+
+def _current(spark: SparkSession, table_root: str) -> DataFrame:
+    table_root = table_root.rstrip("/")
+    return _read(spark, f"{table_root}/panel", list(_months(spark, table_root)[1].values()), _STATUS)
 
 
 def read_panel(spark: SparkSession, table_root: str) -> DataFrame:
     """The current clean panel: one row per (loan_id, period)."""
-    return panel_from_log(spark, table_root)[0]
+    return _current(spark, table_root).where(F.col("status") == CLEAN).drop("status")
 
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
-    """Rejected rows (with reason) and the rows of conflicting loan-months."""
-    q_schema = T.StructType([*schemas.LOAN_MONTHS.fields, T.StructField("reason", T.StringType())])
-    bad = read_log(spark, f"{table_root.rstrip('/')}/quarantine", q_schema)
-    return bad.unionByName(panel_from_log(spark, table_root)[1])
+    """Rejected rows and all delivered rows of conflicting loan-months, each with its reason."""
+    table_root = table_root.rstrip("/")
+    rejected, deliveries = f"{table_root}/rejected", f"{table_root}/deliveries"
+    bad = _read(spark, rejected, batches.committed(spark, rejected), _REASON)
+    tied = _current(spark, table_root).where(F.col("status") == CONFLICT).select("loan_id", "period")
+    rows = _read(spark, deliveries, batches.committed(spark, deliveries)).join(tied, ["loan_id", "period"], "left_semi")
+    return bad.unionByName(rows.withColumn("reason", F.lit("conflicting versions")))
 
 
 def stream_loan_snapshots(
@@ -164,28 +106,24 @@ def stream_loan_snapshots(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start (or resume) the snapshot stream from ``landing`` into ``table_root``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running and picks up files as they arrive. With
-    ``compact_every`` = k, every k-th batch also folds the log into a new
-    snapshot (see :func:`compact`).
+    otherwise it keeps running and picks up files as they arrive.
     """
     reader = spark.readStream.schema(schemas.LOAN_MONTHS).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.load(landing)
-    log_root = f"{table_root.rstrip('/')}/log"
-    q_root = f"{table_root.rstrip('/')}/quarantine"
+    table_root = table_root.rstrip("/")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         checked = batch.withColumn("reason", snapshot_reason(batch))
-        _append_batch(checked.where(F.col("reason").isNotNull()), q_root, batch_id, ())
-        _append_batch(checked.where(F.col("reason").isNull()).drop("reason"), log_root, batch_id)
-        if compact_every and (batch_id + 1) % int(compact_every) == 0:
-            compact(batch.sparkSession, table_root)
+        _append(checked.where(F.col("reason").isNotNull()), f"{table_root}/rejected", batch_id)
+        good = checked.where(F.col("reason").isNull()).drop("reason")
+        delivered = _append(good, f"{table_root}/deliveries", batch_id, ["period"])
+        _merge(batch.sparkSession, table_root, delivered, batch_id)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,12 +1,11 @@
-"""Streams: upserts with late and out-of-order versions, resume, compaction, figures."""
+"""Streams: upserts with late and out-of-order versions, resume, replay, figures."""
 
 import datetime as dt
 
-
 from scorewatch.operators import kpis
 from scorewatch.sources import ingest, schemas
+from scorewatch.streaming import batches, snapshots
 from scorewatch.streaming import kpis as kpi_stream
-from scorewatch.streaming import snapshots
 
 JAN = dt.date(2024, 1, 1)
 T0 = dt.datetime(2024, 2, 1, 8, 0, 0, 250000)
@@ -38,18 +37,49 @@ def test_snapshot_stream_upserts_and_resumes(spark, scratch):
         row(6, later, 60, period=dt.date(2023, 5, 1)),  # months late for its period
         row(3, T0, 30),                          # an exact copy counts once
     ]
+    december = [row(7, T0, 70, period=dt.date(2023, 12, 1))]
+    first += december
     deliver(spark, landing, first)
     snapshots.stream_loan_snapshots(spark, landing, table, ckpt).awaitTermination()
-    assert snapshots.compact(spark, table) is not None
+    before = snapshots._months(spark, table)[1]
     deliver(spark, landing, second)
     snapshots.stream_loan_snapshots(spark, landing, table, ckpt).awaitTermination()  # resumes
     snapshots.stream_loan_snapshots(spark, landing, table, ckpt).awaitTermination()  # nothing new
     got = {r.loan_id: r.balance for r in snapshots.read_panel(spark, table).collect()}
-    assert got == {1: 11, 2: 20, 3: 30, 6: 60}
-    batch, _ = ingest.resolve_snapshots(spark.createDataFrame(first + second, schemas.LOAN_MONTHS))
-    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, snapshots.read_panel(spark, table).collect()))
+    assert got == {1: 11, 2: 20, 3: 30, 6: 60, 7: 70}
+    same_as_batch(spark, table, first + second)
     reasons = sorted((r.loan_id, r.reason) for r in snapshots.read_quarantine(spark, table).collect())
     assert reasons == [(4, "conflicting versions"), (4, "conflicting versions"), (5, "invalid bad code")]
+    last, after = snapshots._months(spark, table)
+    assert after["2023-12-01"] == before["2023-12-01"] and after["2024-01-01"] != before["2024-01-01"]  # only touched months
+    delivered = batches.folder_of(spark, f"{table}/deliveries", last)
+    snapshots._merge(spark, table, delivered, last)  # a replayed batch
+    assert snapshots._months(spark, table) == (last, after)
+
+
+def same_as_batch(spark, table, rows):
+    """Panel and quarantine of the stream hold what the batch ingest makes of all rows."""
+    plain = lambda df: sorted(map(repr, df.select(*sorted(df.columns)).collect()))
+    panel, quarantine = ingest.resolve_snapshots(spark.createDataFrame(rows, schemas.LOAN_MONTHS))
+    assert plain(snapshots.read_panel(spark, table)) == plain(panel)
+    assert plain(snapshots.read_quarantine(spark, table)) == plain(quarantine)
+
+
+def test_conflicts_come_and_go(spark, scratch):
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    later, last = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    waves = [
+        [row(1, T0, 10), row(1, T0, 10), row(2, T0, 20)],
+        [row(1, later, 11), row(1, later, 12), row(2, T0, 21)],  # both tie now; the older rows go along
+        [row(1, later, 11), row(2, last, 22)],  # the second is settled by a later version
+        [row(1, T0, 9), row(2, last, 23), row(3, None)],
+    ]
+    rows = []
+    for wave in waves:
+        deliver(spark, landing, wave)
+        rows += wave
+        snapshots.stream_loan_snapshots(spark, landing, table, ckpt).awaitTermination()
+        same_as_batch(spark, table, rows)
 
 
 def test_kpi_stream_counts_late_rows_once(spark, scratch):
