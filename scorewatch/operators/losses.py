@@ -48,7 +48,7 @@ def _simulated(loans: pd.DataFrame, correlation: float, seed: int) -> np.ndarray
     for r, limit in zip(loans.itertuples(), _thresholds(loans["scores"].to_numpy()), strict=True):
         bound = (limit - common) / own
         if r.n == 1:
-            loss += np.where(rng.standard_normal(DRAWS) < bound, r.total, 0.0)
+            loss += np.where(rng.standard_normal(DRAWS, np.float32) < bound, r.total, 0.0)
             continue
         k = rng.binomial(r.n, np.interp(bound, _GRID, _BELOW))
         mean = r.total / r.n
@@ -96,6 +96,8 @@ def loss_distribution(
             {"period": month["period"].iloc[0], "level": levels, "expected_mm": month["expected"].sum() / 1e6, "loss_mm": found}
         )
 
-    return of_one.unionByName(of_many.drop("alike")).groupBy("period").applyInPandas(
+    # The rows are few but the draws are not, so months are dealt out whatever their size in bytes.
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return of_one.unionByName(of_many.drop("alike")).repartition(tasks, "period").groupBy("period").applyInPandas(
         simulate, "period date, level double, expected_mm double, loss_mm double"
     )
