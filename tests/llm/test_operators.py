@@ -100,6 +100,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept, key=str) == sorted([(1, a), (3, b), (None, c), (None, b), (4, None)], key=str)
 
 
+def test_comparing_a_few_texts_shuffles_no_text(spark):
+    rows = spark.createDataFrame([(i, invented(i // 2, 40)) for i in range(400)], "doc long, text string")
+    pairs = spark.createDataFrame([(1, 0), (2, 0), (399, 398)], "a long, b long")
+    found = jaccard.similar(rows, pairs)
+    assert sorted(map(tuple, found.collect())) == [(1, 0), (399, 398)]
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_jaccard_groups_of_texts_around_the_threshold(spark, monkeypatch):
     """Many variants of one text, some similar enough and most not quite, crowd its tokens with groups."""
     monkeypatch.setattr(jaccard, "BLOCK_TOKENS", 4000)
