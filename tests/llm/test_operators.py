@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scorewatch.llm import bpe, embeddings, html, jaccard, langid, lines, mixing, passages, quality, urls
+from scorewatch.llm.stored import split_by_keys
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 DOCS = "doc_id long, text string, source string, rate double, component string"
@@ -100,6 +101,30 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept, key=str) == sorted([(1, a), (3, b), (None, c), (None, b), (4, None)], key=str)
 
 
+def test_texts_that_stay_are_not_shuffled(spark, scratch):
+    """Also where the list of near duplicates is too long to be broadcast."""
+    rows = [(i, invented(i if i % 10 else i + 1, 40)) for i in range(200)] + [(None, "no id")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+        assert "LeftAnti" not in left._jdf.queryExecution().optimizedPlan().toString()
+        kept = [r.doc_id for r in left.collect()]
+        assert len(kept) == 181 and set(kept) == {None, *(i for i in range(200) if i % 10 != 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_are_split_by_a_list_of_keys(spark):
+    rows = spark.createDataFrame([(i,) for i in [*range(-500, 500), None, None]], "k long")
+    listed = spark.createDataFrame([(i,) for i in [*range(-900, 900, 3), None]], "k long")
+    out, some = ([r.k for r in x.collect()] for x in split_by_keys(rows, listed, "k"))
+    assert len(out) + len(some) == 1002 and out.count(None) == 2
+    assert set(range(-498, 500, 3)) <= set(some) and len(some) < 340
+
+
 def test_comparing_a_few_texts_shuffles_no_text(spark):
     rows = spark.createDataFrame([(i, invented(i // 2, 40)) for i in range(400)], "doc long, text string")
     pairs = spark.createDataFrame([(1, 0), (2, 0), (399, 398)], "a long, b long")
