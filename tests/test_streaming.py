@@ -65,6 +65,31 @@ def same_as_batch(spark, table, rows):
     assert plain(snapshots.read_quarantine(spark, table)) == plain(quarantine)
 
 
+def test_rows_delivered_once_are_written_once(spark, scratch):
+    """Later batches write only the loan-months that they deliver again."""
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    later = T0 + dt.timedelta(days=1)
+    waves = [[row(i, T0) for i in range(100)], [row(i, later) for i in range(95, 200)], [row(i, T0) for i in range(200, 300)]]
+    for wave in waves:
+        deliver(spark, landing, wave)
+        snapshots.stream_loan_snapshots(spark, landing, table, ckpt).awaitTermination()
+    assert spark.read.parquet(*batches.committed(spark, f"{table}/panel")).count() == 5
+    same_as_batch(spark, table, sum(waves, []))
+
+
+def test_months_in_many_folders_are_written_anew(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLDERS", 2)
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    rows = []
+    for k in range(5):
+        wave = [row(k, T0, 1), row(k + 1, T0 + dt.timedelta(days=k % 3), 2), row(9, T0, k // 2)]
+        deliver(spark, landing, wave)
+        rows += wave
+        snapshots.stream_loan_snapshots(spark, landing, table, ckpt).awaitTermination()
+        same_as_batch(spark, table, rows)
+    assert all(len(m.rows) + len(m.settled) <= 2 for m in snapshots._months(spark, table)[1].values())
+
+
 def test_conflicts_come_and_go(spark, scratch):
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
     later, last = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
