@@ -209,6 +209,21 @@ def test_passages_of_a_drifting_family(spark, monkeypatch, crowded):
     assert all({r.other_id for r in rows} & {i - 1, i + 1} for i, rows in found.items())
 
 
+@pytest.mark.parametrize("crowded", [2, 100])
+def test_passages_link_all_different_texts(spark, monkeypatch, crowded):
+    """Edited copies of a passage are paired with each other, exact ones at least with one that stands for them."""
+    monkeypatch.setattr(passages, "CROWDED", crowded)
+    monkeypatch.setattr(passages, "BLOCK", 5)
+    words, kept = invented(500, 120).split(), []
+    for i in range(12):
+        # The first six hold the passage unchanged, each of the others with a word of its own.
+        kept.append([f"changed{i}" if i >= 6 and k == 10 * i - 5 else w for k, w in enumerate(words)])
+    texts = [" ".join([invented(510 + 2 * i, 60), *w, invented(511 + 2 * i, 60)]) for i, w in enumerate(kept)]
+    others = {i: {r.other_id for r in rows} for i, rows in _passages_of(spark, texts).items()}
+    assert all(others[i] >= set(range(6, 12)) - {i} for i in range(6, 12))
+    assert all(others[0] >= {i} and others[i] >= {0} for i in range(1, 12))
+
+
 def test_boilerplate_lines(docs, empty):
     text = {r.doc_id: r for r in lines.drop_boilerplate(docs).collect()}
     before = {r.doc_id: r.text for r in docs.collect()}
