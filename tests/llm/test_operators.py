@@ -66,6 +66,19 @@ def test_bpe_equals_the_library(docs, empty):
     assert bpe.token_digests(empty, "doc_id", "text", path).count() == 0
 
 
+def test_bpe_keeps_nothing_of_the_texts_it_has_seen():
+    """Texts of ever new words, made up for the test, leave the encoder as small as before."""
+    with open(bpe.default_vocabulary(), encoding="utf-8") as f:
+        ours = bpe.WordBpe(f.read())
+    ours.encode(invented(1, 2000))
+    tracemalloc.start()
+    for seed in range(2, 12):
+        ours.encode(invented(seed, 2000))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 200_000
+
+
 def _groups(keys, linked):
     group = {k: k for k in keys}
     for _ in keys:
