@@ -1,8 +1,10 @@
 """Token alignment against comparing byte by byte; all texts are made up for the tests."""
 
 import random
+import sys
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from scorewatch.llm import alignment
@@ -83,10 +85,33 @@ def test_links_of_random_ends():
         a, b = (sorted({size, *r.sample(range(1, size + 1), r.randint(0, size))}) for _ in range(2))
         if r.random() < 0.3:
             b = list(a)
-        left, right = (x.tolist() for x in alignment.linked(*alignment.align(a, b)))
+        left, right = (x.tolist() for x in alignment.linked(*alignment.align(np.array(a), np.array(b))))
         starts = lambda ends: [0, *ends]
         overlap = [
             (i, j) for i in range(len(a)) for j in range(len(b))
             if max(starts(a)[i], starts(b)[j]) < min(a[i], b[j])
         ]
         assert list(zip(left, right)) == overlap
+
+
+def test_no_step_in_python_for_each_token():
+    """Lists ten times as long are aligned in as many lines of Python."""
+    def lines(size):
+        r = random.Random(5)
+        a, b = (np.array(sorted({size, *r.sample(range(1, size), size // 2)})) for _ in range(2))
+        count = 0
+
+        def step(frame, event, arg):
+            nonlocal count
+            count += event == "line"
+            return step
+
+        before = sys.gettrace()
+        sys.settrace(step)
+        try:
+            alignment.linked(*alignment.align(a, b))
+        finally:
+            sys.settrace(before)
+        return count
+
+    assert lines(5000) == lines(500)
